@@ -102,11 +102,13 @@ LANDING_COLUMNS = ["extract_date", "owner", "repo", "full_name", "fetched_at", "
 
 
 def land(spark: SparkSession, tables_dir: str, landing_dir: str,
-         settings: RunSettings = DEFAULT, force: bool = False) -> DataFrame:
+         settings: RunSettings = DEFAULT, force: bool = False,
+         catalog: DataFrame | None = None) -> DataFrame:
     """Plan the month, land each saved payload under ``landing_dir`` and return what landed.
 
     Files already in ``landing_dir`` count as landed, so a run restarted after a stop skips
-    what the stopped run wrote.  The landing table holds ``path, body, landed_at`` like the
+    what the stopped run wrote.  ``catalog`` replaces the input catalog table (``line_no,
+    url``), for example with the catalog merged by discovery.  The landing table holds ``path, body, landed_at`` like the
     snapshot file listing, partitioned by ``extract_date``.
     """
     use_utc(spark)
@@ -116,7 +118,8 @@ def land(spark: SparkSession, tables_dir: str, landing_dir: str,
         files = files.unionByName(earlier)
     except AnalysisException:
         earlier = None
-    parsed = C.parse_repo_urls(_catalog(spark, tables_dir))
+    scanned = _catalog(spark, tables_dir) if catalog is None else _catalog_scan(catalog)
+    parsed = C.parse_repo_urls(scanned)
     plan = C.fetch_plan(parsed, files, settings.run_month, force=force)
     saved = C.saved_attempts(plan, read_table(spark, tables_dir, "fetch_outcomes"))
     rows = C.land_payloads(saved, settings.run_month).withColumn(

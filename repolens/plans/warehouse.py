@@ -26,9 +26,12 @@ class Warehouse:
     """The derived tables of one run over the input tables in ``tables_dir``."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT,
-                 work_dir: str | None = None):
+                 work_dir: str | None = None, history: DataFrame | None = None):
+        """``history`` replaces the in-run history (for example a stored history table read
+        with its ``source_path``)."""
         use_utc(spark)
         self.spark = spark
+        self._history = history
         self.tables_dir = tables_dir
         self.settings = settings
         self._work_dir = work_dir
@@ -49,6 +52,8 @@ class Warehouse:
 
     def history(self) -> DataFrame:
         """Newest fetch per repository and month over all files (keeps ``source_path``)."""
+        if self._history is not None:
+            return self._history
         return H.history_rows(self.staged().drop("landed_at"))
 
     def current(self) -> DataFrame:
