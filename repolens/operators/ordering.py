@@ -35,3 +35,34 @@ def number_rows(df: DataFrame, order: list[Column], name: str, partitions: int |
     return (ranged.join(F.broadcast(offsets), "_part")
             .withColumn(name, (F.col("_offset") + F.row_number().over(within)).cast("long"))
             .drop("_part", "_offset"))
+
+
+def max_before(df: DataFrame, order_col: str, value_col: str, name: str,
+               buckets: int | None = None) -> DataFrame:
+    """For each distinct ``order_col`` value: max of ``value_col`` over rows with a smaller one.
+
+    Rows are first reduced to one per order value (partial aggregation, so a value shared by
+    many rows costs nothing extra).  Order values are then cut into quantile buckets whose
+    bounds (at most ``buckets`` numbers) come from ``approxQuantile``; a window per bucket
+    gives the running max inside it and a window over the per-bucket maxima (one row per
+    bucket) gives the max of all earlier buckets.  Returns ``(order_col, name)``.
+    """
+    spark = df.sparkSession
+    n = buckets or shuffle_parallelism(spark)
+    per = df.groupBy(order_col).agg(F.max(value_col).alias("_m"))
+    key = F.unix_micros(F.col(order_col).cast("timestamp")) if dict(per.dtypes)[order_col].startswith(
+        "timestamp") else F.col(order_col).cast("double")
+    per = per.withColumn("_k", key.cast("double"))
+    probs = [i / n for i in range(1, n)]
+    bounds = sorted(set(per.approxQuantile("_k", probs, 0.001))) if probs else []
+    bound_arr = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else F.array().cast("array<double>")
+    per = per.withColumn("_b", F.size(F.filter(bound_arr, lambda b: b <= F.col("_k"))))
+    bucket_max = per.groupBy("_b").agg(F.max("_m").alias("_bm"))
+    earlier_buckets = bucket_max.select(
+        "_b", F.max("_bm").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_before_bucket"))
+    within = F.max("_m").over(Window.partitionBy("_b").orderBy("_k")
+                              .rowsBetween(Window.unboundedPreceding, -1))
+    return (per.withColumn("_within", within)
+            .join(F.broadcast(earlier_buckets), "_b", "left")
+            .select(order_col, F.greatest("_within", "_before_bucket").alias(name)))
