@@ -8,10 +8,12 @@ the Spark jobs.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "sql"
 SHARED = "snapshot_history"
+_SHARED_NAMES = re.compile(r"\b(staged|history|current_state|parsed|timed)\b")
 
 
 def _text(name: str) -> str:
@@ -25,10 +27,7 @@ def _body(sql: str) -> str:
 def statement(name: str) -> str:
     """The complete statement for query ``name``."""
     body = _body(_text(name))
-    if body.upper().startswith("WITH ") and "--standalone" not in _text(name):
-        return body
-    uses_shared = any(t in body for t in ("staged", "history", "current_state", "parsed", "timed"))
-    if not uses_shared:
+    if body.upper().startswith("WITH ") or not _SHARED_NAMES.search(body):
         return body
     return _text(SHARED).rstrip() + "\n" + body
 

@@ -4,12 +4,12 @@
 -- counts to 0, flags to false, topics to an empty list.
 WITH parsed AS (
     SELECT path, landed_at, body,
-           (NOT starts_with(body, chr(65279))) AND coalesce(json_valid(body), false)
-               AND json_type(body) = 'OBJECT' AS is_object
+           coalesce(json_type(CASE WHEN NOT starts_with(body, chr(65279)) AND json_valid(body)
+                                   THEN body END) = 'OBJECT', false) AS is_object
     FROM snapshot_files
 ),
 envelopes AS (
-    SELECT path, landed_at, CAST(body AS JSON) AS j
+    SELECT path, landed_at, CAST(CASE WHEN is_object THEN body END AS JSON) AS j
     FROM parsed
     WHERE is_object
 ),
@@ -73,6 +73,7 @@ staged AS (
         coalesce(json_extract_string(j, '$.data.license.name'), '') AS license_name,
         coalesce(json_extract_string(j, '$.data.license.spdx_id'), '') AS license_spdx_id,
         CASE WHEN json_type(j, '$.data.license.url') IS NULL THEN '' WHEN json_type(j, '$.data.license.url') = 'NULL' THEN NULL ELSE json_extract_string(j, '$.data.license.url') END AS license_url,
+        coalesce(try_cast(json_extract(j, '$.data.open_issues') AS BIGINT), 0) AS open_issues,
         path AS source_path,
         landed_at
     FROM timed

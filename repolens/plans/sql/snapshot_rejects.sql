@@ -1,8 +1,8 @@
 -- Files that staging drops, with the first reason that applies.
 , entities AS (
     SELECT path, body, is_object,
-           CASE WHEN is_object THEN json_extract_string(CAST(body AS JSON), '$._meta.entity') END AS entity,
-           CASE WHEN is_object THEN json_extract_string(CAST(body AS JSON), '$._meta.fetched_at') END AS fetched_text
+           json_extract_string(CASE WHEN is_object THEN body END, '$._meta.entity') AS entity,
+           json_extract_string(CASE WHEN is_object THEN body END, '$._meta.fetched_at') AS fetched_text
     FROM parsed
 )
 SELECT p.path, p.landed_at,
