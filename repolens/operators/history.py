@@ -13,12 +13,14 @@ leaves one row per map task instead of all of them.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from repolens import schemas as S
+from repolens.sources import files
 
 def newest_first() -> list:
     """Newest fetch first, ties by the greater source path."""
@@ -125,17 +127,17 @@ class HistoryTable:
         self._write(newer)
         return mark
 
-    def merge(self, staged: DataFrame) -> None:
-        """Keyed merge: append each key's incoming winner when it beats the stored winner.
+    def append_new(self, staged: DataFrame) -> None:
+        """Append-only load: each key's incoming winner is appended when it beats the stored
+        winner (greater fetch time, or equal with a greater source path).
 
-        An incoming row wins when its fetch time is greater, or equal with a greater source
-        path.  Replaying a batch appends nothing, and the order of batches does not matter.
-        Only the month partitions present in the batch are read back.
+        Reloading the same files appends nothing; superseded rows stay stored and resolve on
+        read.  Only the month partitions present in the batch are read back.
         """
         batch = history_rows(staged)
         stored = self.stored()
         if stored is not None:
-            months = [r[0] for r in batch.select("meta_snapshot_month").distinct().collect()]
+            months = self._months(batch)
             if not months:
                 return
             best = (history_rows(stored.where(F.col("meta_snapshot_month").isin(months)))
@@ -146,3 +148,38 @@ class HistoryTable:
                     | ((ts == F.col("_s_ts")) & (path > F.col("_s_path"))))
             batch = batch.join(best, S.HISTORY_KEY, "left").where(wins).drop("_s_ts", "_s_path")
         self._write(batch)
+
+    def merge(self, staged: DataFrame) -> None:
+        """Keyed merge: the month partitions touched by the batch are rewritten with one row
+        per key, the newest of stored and incoming rows.
+
+        The merged partitions are first written to a staging folder made for this merge (so
+        the table is never read and overwritten by the same job), then swapped in with a
+        dynamic partition overwrite; other months are untouched.  Replaying a batch, or
+        merging batches in another order, gives the same table.
+        """
+        batch = history_rows(staged.drop("landed_at") if "landed_at" in staged.columns else staged)
+        stored = self.stored()
+        if stored is None:
+            self._write(batch)
+            return
+        months = self._months(batch)
+        if not months:
+            return
+        touched = stored.where(F.col("meta_snapshot_month").isin(months))
+        both = touched.unionByName(batch, allowMissingColumns=True)
+        for f in touched.schema.fields:
+            if f.name not in S.HISTORY_COLUMNS and f.name != S.SOURCE_PATH:
+                both = both.withColumn(f.name, F.coalesce(F.col(f.name), _default_for(f.dataType)))
+        merged = history_rows(both)
+        staging_dir = f"{self.path}_merge_{uuid.uuid4().hex[:12]}"
+        merged.write.mode("overwrite").partitionBy("meta_snapshot_month").parquet(staging_dir)
+        (self.spark.read.parquet(staging_dir).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("meta_snapshot_month")
+         .parquet(self.path))
+        files.delete_own(self.spark, staging_dir)
+
+    @staticmethod
+    def _months(batch: DataFrame) -> list:
+        """Distinct snapshot months of a batch (a handful of values)."""
+        return [r[0] for r in batch.select("meta_snapshot_month").distinct().collect()]

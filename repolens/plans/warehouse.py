@@ -99,7 +99,7 @@ def history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every snapshot file into a fresh history table and read it back (newest wins)."""
     wh = _wh(spark, tables_dir)
     table = H.HistoryTable(spark, f"{wh.work_dir}/history")
-    table.merge(wh.staged())
+    table.append_new(wh.staged())
     return table.read()
 
 
