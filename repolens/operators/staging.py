@@ -37,7 +37,10 @@ def parse_envelopes(files: DataFrame, full: bool = False, added: dict | None = N
     """Parse file bodies: adds ``env`` (the parsed envelope) and ``reject_reason``."""
     parsed = F.from_json("body", S.envelope_schema(full, added),
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": S.CORRUPT})
-    df = files.withColumn("env", parsed)
+    # The parse sits inside a one-row generator: filters on its fields stay above it, so
+    # Catalyst cannot push them down and inline ``from_json`` once per referenced field.
+    others = [c for c in files.columns]
+    df = files.select(*others, F.inline(F.array(F.struct(parsed.alias("env")))))
     fetched = parse_utc_timestamp(F.col("env._meta.fetched_at"))
     reason = (F.when(~_is_json_object(F.col("body"), F.col("env")), F.lit(INVALID_JSON))
               .when(~F.coalesce(F.col("env._meta.entity") == "repository", F.lit(False)),

@@ -30,6 +30,10 @@ def build_session(master: str | None = None, app_name: str = "repolens",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Raw snapshot tables are small on disk but expand about 16x when their JSON is
+        # parsed; a lower open cost lets Spark split a small table across all cores, while
+        # splits of large tables stay capped by spark.sql.files.maxPartitionBytes.
+        "spark.sql.files.openCostInBytes": str(1 << 20),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
