@@ -43,6 +43,25 @@ def current_rows(history: DataFrame) -> DataFrame:
     return newest_per_key(history, ["meta_full_name"], newest_first())
 
 
+def name_changes(history: DataFrame) -> DataFrame:
+    """Repositories (by API id) seen under more than one name in the history.
+
+    One row per id and spelling: first and last fetch under that spelling, its snapshot
+    count, and how many spellings the id has.  Rows are aggregated per (id, name) first, so
+    the window per id sees only a repository's few spellings.
+    """
+    names = (history.where(F.col("id") != 0)
+             .groupBy("id", "meta_full_name")
+             .agg(F.min("meta_fetched_at").alias("first_fetched_at"),
+                  F.max("meta_fetched_at").alias("last_fetched_at"),
+                  F.count(F.lit(1)).alias("snapshots")))
+    per_id = Window.partitionBy("id")
+    return (names.withColumn("names_for_id", F.count(F.lit(1)).over(per_id))
+            .where(F.col("names_for_id") > 1)
+            .select("id", "meta_full_name", "first_fetched_at", "last_fetched_at", "snapshots",
+                    "names_for_id"))
+
+
 def public_history(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """The 54 history columns in table order (plus ``extra``), without lineage columns."""
     return df.select(*S.HISTORY_COLUMNS, *(extra or []))

@@ -147,6 +147,11 @@ def current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.public_history(_wh(spark, tables_dir).current())
 
 
+def repo_owner_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repositories whose owner or name spelling changed between snapshots (renames, case)."""
+    return H.name_changes(_wh(spark, tables_dir).history()).orderBy("id", "first_fetched_at")
+
+
 def repo_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current-state mart in consumer column order, written as a table."""
     wh = _wh(spark, tables_dir)
