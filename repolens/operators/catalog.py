@@ -107,8 +107,8 @@ def ingest_report(parsed: DataFrame, plan: DataFrame, outcomes: DataFrame) -> Da
     fetched = F.col("action") == "fetch"
     agg = rows.agg(F.count(F.lit(1)).alias("total"),
                    F.count_if(fetched & F.col("_saved").isNull()).alias("failed"))
-    n_saved = saved.agg(F.count(F.lit(1)).alias("saved"))
-    return (agg.crossJoin(n_saved)
+    n_saved = saved.agg(F.count(F.lit(1))).scalar()
+    return (agg.select("*", n_saved.alias("saved"))
             .select(F.col("total").cast("long"), F.col("saved").cast("long"),
                     (F.col("total") - F.col("saved")).cast("long").alias("skipped"),
                     F.col("failed").cast("long")))

@@ -102,6 +102,7 @@ def discovery_filter(candidates: DataFrame, phrase: str, as_of: dt.date, k: int,
 def discovery_report(found: DataFrame, added: DataFrame) -> DataFrame:
     """One row: URLs found, added to the catalog, and already present."""
     f = found.agg(F.count(F.lit(1)).alias("found"))
-    a = added.agg(F.count(F.lit(1)).alias("added"))
-    return f.crossJoin(a).select(F.col("found").cast("long"), F.col("added").cast("long"),
+    n_added = added.agg(F.count(F.lit(1))).scalar()
+    return f.select("found", n_added.alias("added")).select(
+        F.col("found").cast("long"), F.col("added").cast("long"),
                                  (F.col("found") - F.col("added")).cast("long").alias("existed"))

@@ -177,8 +177,8 @@ def topic_summary(exploded: DataFrame) -> DataFrame:
 def site_kpis(current: DataFrame, as_of: dt.date) -> DataFrame:
     """Exactly one row of headline figures over the current state.
 
-    Each distinct count is its own two-phase aggregation over one column, and the one-row
-    results are joined as scalars (no ``Expand`` over the whole current state).
+    Each distinct count is its own two-phase aggregation over one column, attached as a
+    scalar subquery (no ``Expand`` of the whole current state, no join).
     """
     zero = F.lit(0).cast("long")
     base = current.agg(
@@ -189,10 +189,11 @@ def site_kpis(current: DataFrame, as_of: dt.date) -> DataFrame:
         F.count_if(is_active(F.col("pushed_at"), as_of)).alias("active_repo_count"),
         F.count_if(F.col("archived")).alias("archived_repo_count"))
     owners = current.agg(F.count_distinct(
-        owner_group(F.col("organization_login"), F.col("owner_login"))).alias("owner_count"))
-    languages = current.agg(F.count_distinct(language_bucket(F.col("language"))).alias("language_count"))
-    topics = explode_topics(current).agg(F.count_distinct("topic").alias("topic_count"))
-    row = base.crossJoin(owners).crossJoin(languages).crossJoin(topics)
+        owner_group(F.col("organization_login"), F.col("owner_login")))).scalar()
+    languages = current.agg(F.count_distinct(language_bucket(F.col("language")))).scalar()
+    topics = explode_topics(current).agg(F.count_distinct("topic")).scalar()
+    row = base.select("*", owners.alias("owner_count"), languages.alias("language_count"),
+                      topics.alias("topic_count"))
     return row.select(
         F.to_date("generated_at").alias("snapshot_date"), "generated_at",
         F.col("repo_count").cast("long"), F.col("owner_count").cast("long"),

@@ -96,10 +96,11 @@ def write_release_files(spark: SparkSession, tables: dict[str, DataFrame], folde
     fsys.write_single_file(meta.coalesce(1), folder, S.BUILD_META_FILE, "text")
     manifest = R.release_manifest(spark, folder)
     files = manifest.agg(F.collect_list(F.struct(*manifest.columns)).alias("files"))
-    doc = files.crossJoin(record.select("snapshot_date")).select(F.to_json(F.struct(
+    snapshot_date = record.select(F.col("snapshot_date").cast("string")).scalar()
+    doc = files.select(F.to_json(F.struct(
         F.lit(dataset_version).alias("dataset_version"),
         F.lit(generated_at.strftime("%Y-%m-%dT%H:%M:%SZ")).alias("generated_at"),
-        F.col("snapshot_date").cast("string").alias("snapshot_date"), F.col("files"))).alias("value"))
+        snapshot_date.alias("snapshot_date"), F.col("files"))).alias("value"))
     fsys.write_single_file(doc.coalesce(1), folder, S.MANIFEST_FILE, "text")
     return manifest
 
@@ -161,8 +162,10 @@ def overview_cards(spark: SparkSession, tables_dir: str, settings: RunSettings =
     kpis = M.site_kpis(wh.current(), settings.as_of).drop("generated_at")
     releases = read_table(spark, tables_dir, "releases")
     fresh = (R.site_freshness(R.current_build(releases), settings.freshness_now)
-             .select("build_id", "hours_since_generated", "is_fresh"))
-    return kpis.crossJoin(fresh)
+             .select(F.struct("build_id", "hours_since_generated", "is_fresh").alias("f")).scalar())
+    return kpis.select("*", fresh["build_id"].alias("build_id"),
+                       fresh["hours_since_generated"].alias("hours_since_generated"),
+                       fresh["is_fresh"].alias("is_fresh"))
 
 
 # -- write, audit, promote ----------------------------------------------------------------------

@@ -315,8 +315,7 @@ def kpi_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _wh(spark, tables_dir)
     cur, as_of = wh.current(), wh.settings.as_of
     kpis = M.site_kpis(cur, as_of).select(
-        F.col("repo_count").alias("kpi_repo_count"), F.col("total_stars").alias("kpi_total_stars"),
-        F.col("total_forks").alias("kpi_total_forks"))
+        F.struct("repo_count", "total_stars", "total_forks").alias("k")).scalar()
     zero = F.lit(0).cast("long")
 
     def totals(summary: DataFrame, source: str) -> DataFrame:
@@ -327,7 +326,9 @@ def kpi_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     sums = totals(M.language_summary(cur, as_of), "language_summary").unionByName(
         totals(M.owner_summary(cur, as_of), "owner_summary"))
-    out = sums.crossJoin(kpis)
+    out = sums.select("*", kpis["repo_count"].alias("kpi_repo_count"),
+                      kpis["total_stars"].alias("kpi_total_stars"),
+                      kpis["total_forks"].alias("kpi_total_forks"))
     agrees = ((F.col("repo_count") == F.col("kpi_repo_count"))
               & (F.col("total_stars") == F.col("kpi_total_stars"))
               & (F.col("total_forks") == F.col("kpi_total_forks")))
