@@ -84,7 +84,11 @@ def ranking_inputs(current: DataFrame, as_of: dt.date, extra: list[str] | None =
 
 def popularity_ranking(current: DataFrame, as_of: dt.date) -> DataFrame:
     """Global rank 1..n by rounded score desc, stars desc, name asc (distributed numbering)."""
-    ranked = number_rows(ranking_inputs(current, as_of), rank_order(), "popularity_rank")
+    return ranked_projection(number_rows(ranking_inputs(current, as_of), rank_order(), "popularity_rank"))
+
+
+def ranked_projection(ranked: DataFrame) -> DataFrame:
+    """The ranking mart's columns from numbered ranking inputs."""
     return ranked.select(
         F.col("popularity_rank").cast("int").alias("popularity_rank"), "meta_full_name",
         "meta_owner", "meta_repo", "meta_fetched_at", "language", "archived", "fork",

@@ -293,6 +293,19 @@ def noop_check(releases: DataFrame, release_files: DataFrame) -> DataFrame:
     return out.select("build_id", is_noop.alias("is_noop"))
 
 
+def read_build_meta(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed read of a release's ``build_meta.json`` (one row)."""
+    text = spark.read.text(f"{folder.rstrip('/')}/{S.BUILD_META_FILE}", wholetext=True)
+    schema = T.StructType([T.StructField(f.name, T.StringType()) if f.name in (
+        "generated_at", "snapshot_date", "source_run_date") else f for f in S.RELEASE_SCHEMA.fields])
+    rec = text.select(F.from_json("value", schema).alias("r")).select("r.*")
+    return rec.select(
+        "build_id", parse_utc_timestamp(F.col("generated_at")).alias("generated_at"),
+        F.to_date("snapshot_date").alias("snapshot_date"),
+        F.to_date("source_run_date").alias("source_run_date"), "dbt_test_passed",
+        "datasets_dir", "dataset_version", "exporter_version")
+
+
 def site_freshness(releases: DataFrame, now: dt.datetime, fresh_hours: int = FRESH_HOURS) -> DataFrame:
     """Hours since generation (hour boundaries crossed), days since snapshot, freshness."""
     now_ts = lit_timestamp(now)

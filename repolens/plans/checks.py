@@ -9,23 +9,34 @@ from pyspark.sql import functions as F
 from repolens.operators import history as H
 from repolens.operators import marts as M
 from repolens.operators import quality as Q
+from repolens.operators.ordering import number_rows
 from repolens.plans.warehouse import Warehouse
 
 
 def _models(wh: Warehouse, names: set[str]) -> dict[str, DataFrame]:
     as_of = wh.settings.as_of
+    if names & {"history", "repo_trend_monthly"}:
+        wh.share_history()
     cur = wh.current()
+    ranked = None
+
+    def ranking():
+        nonlocal ranked
+        if ranked is None:
+            ranked = number_rows(M.ranking_inputs(cur, as_of, extra=["html_url", "description"]),
+                                 M.rank_order(), "popularity_rank")
+        return ranked
     builders = {
         "history": lambda: H.public_history(wh.history()),
         "current_state": lambda: H.public_history(cur),
         "repo_latest": lambda: M.repo_latest(cur),
         "repo_health": lambda: M.repo_health(cur, as_of),
-        "popularity_ranking": lambda: M.popularity_ranking(cur, as_of),
+        "popularity_ranking": lambda: M.ranked_projection(ranking()),
         "language_summary": lambda: M.language_summary(cur, as_of),
         "owner_summary": lambda: M.owner_summary(cur, as_of),
         "topic_summary": lambda: M.topic_summary(M.explode_topics(cur)),
         "site_kpis": lambda: M.site_kpis(cur, as_of),
-        "repo_top": lambda: M.repo_top(cur, as_of),
+        "repo_top": lambda: M.repo_top_rows(ranking()),
         "repo_trend_monthly": lambda: wh.trend(),
         "publish_language_summary": lambda: M.publish_summary(M.language_summary(cur, as_of), "language"),
         "publish_owner_summary": lambda: M.publish_summary(M.owner_summary(cur, as_of), "owner_group"),

@@ -41,7 +41,7 @@ def contract_format(spark: SparkSession, tables_dir: str) -> DataFrame:
     """repo_top rendered as the text cells of its CSV file."""
     wh = Warehouse(spark, tables_dir)
     contract = S.CONTRACTS["repo_top"]
-    top = M.repo_top(wh.current(), wh.settings.as_of)
+    top = M.repo_top(wh.current(shared=False), wh.settings.as_of)
     return R.contract_format(top.orderBy(*R.sort_columns(contract)), contract)
 
 
@@ -67,7 +67,7 @@ def published_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = Warehouse(spark, tables_dir)
     contract = S.CONTRACTS["repo_top"]
     folder = new_work_dir(spark, "export")
-    R.export_csv(M.repo_top(wh.current(), wh.settings.as_of), contract, folder)
+    R.export_csv(M.repo_top(wh.current(shared=False), wh.settings.as_of), contract, folder)
     return R.read_published(spark, folder, contract).orderBy(*R.sort_columns(contract))
 
 

@@ -29,6 +29,7 @@ def refresh_marts(wh: Warehouse, out_dir: str | None = None) -> dict[str, DataFr
     """Write current state, marts and publish tables under ``out_dir``; return them read back."""
     out = (out_dir or f"{wh.work_dir}/tables").rstrip("/")
     as_of = wh.settings.as_of
+    wh.share_history()
     cur = wh.current()
     t: dict[str, DataFrame] = {"history": H.public_history(wh.history()),
                                "current_state": H.public_history(cur)}
@@ -42,11 +43,7 @@ def refresh_marts(wh: Warehouse, out_dir: str | None = None) -> dict[str, DataFr
     ranked = put("ranked", number_rows(
         M.ranking_inputs(cur, as_of, extra=["html_url", "description"]), M.rank_order(),
         "popularity_rank"))
-    t["popularity_ranking"] = ranked.select(
-        F.col("popularity_rank").cast("int").alias("popularity_rank"), "meta_full_name",
-        "meta_owner", "meta_repo", "meta_fetched_at", "language", "archived", "fork",
-        "stargazers_count", "forks_count", "watchers_count", "days_since_push",
-        "repo_popularity_score")
+    t["popularity_ranking"] = M.ranked_projection(ranked)
     lang = put("language_summary", M.language_summary(cur, as_of))
     owners = put("owner_summary", M.owner_summary(cur, as_of))
     topics = put("topic_summary", M.topic_summary(M.explode_topics(cur)))

@@ -50,14 +50,27 @@ class Warehouse:
         """Valid snapshot rows with their source path and landing time."""
         return staging.stage(self.files(), keep_lineage=True)
 
+    def share_history(self) -> DataFrame:
+        """Write the history once for jobs that read it several times (trend and current
+        state), so the raw JSON is parsed once per run."""
+        if self._history is None:
+            self._history = materialize(self.history(), f"{self.work_dir}/history")
+        return self._history
+
     def history(self) -> DataFrame:
         """Newest fetch per repository and month over all files (keeps ``source_path``)."""
         if self._history is not None:
             return self._history
         return H.history_rows(self.staged().drop("landed_at"))
 
-    def current(self) -> DataFrame:
-        """Newest history row per repository name, written once per run."""
+    def current(self, shared: bool = True) -> DataFrame:
+        """Newest history row per repository name.
+
+        ``shared`` (for jobs that scan it several times) writes it once per run and reads it
+        back; a job that reads it once takes the plan as is.
+        """
+        if not shared:
+            return self._current if self._current is not None else H.current_rows(self.history())
         if self._current is None:
             rows = H.current_rows(self.history())
             self._current = materialize(rows, f"{self.work_dir}/current_state")
@@ -144,7 +157,7 @@ def evolve_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest snapshot of each repository across all months (54 columns)."""
-    return H.public_history(_wh(spark, tables_dir).current())
+    return H.public_history(_wh(spark, tables_dir).current(shared=False))
 
 
 def repo_owner_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,44 +168,44 @@ def repo_owner_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repo_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current-state mart in consumer column order, written as a table."""
     wh = _wh(spark, tables_dir)
-    return materialize(M.repo_latest(wh.current()), f"{wh.work_dir}/repo_latest")
+    return materialize(M.repo_latest(wh.current(shared=False)), f"{wh.work_dir}/repo_latest")
 
 
 def repo_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ages, maturity, popularity and freshness of every current repository."""
     wh = _wh(spark, tables_dir)
-    return materialize(M.repo_health(wh.current(), wh.settings.as_of), f"{wh.work_dir}/repo_health")
+    return materialize(M.repo_health(wh.current(shared=False), wh.settings.as_of), f"{wh.work_dir}/repo_health")
 
 
 def popularity_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Global popularity rank of every current repository."""
     wh = _wh(spark, tables_dir)
-    return M.popularity_ranking(wh.current(), wh.settings.as_of)
+    return M.popularity_ranking(wh.current(shared=False), wh.settings.as_of)
 
 
 def explode_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per topic occurrence of each current repository."""
-    return M.explode_topics(_wh(spark, tables_dir).current())
+    return M.explode_topics(_wh(spark, tables_dir).current(shared=False))
 
 
 def language_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-language counts, totals, means, upper median, archived and stale counts."""
     wh = _wh(spark, tables_dir)
-    return materialize(M.language_summary(wh.current(), wh.settings.as_of),
+    return materialize(M.language_summary(wh.current(shared=False), wh.settings.as_of),
                        f"{wh.work_dir}/language_summary")
 
 
 def owner_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-owner-group counts, totals, archived and active counts and distinct languages."""
     wh = _wh(spark, tables_dir)
-    return materialize(M.owner_summary(wh.current(), wh.settings.as_of),
+    return materialize(M.owner_summary(wh.current(shared=False), wh.settings.as_of),
                        f"{wh.work_dir}/owner_summary")
 
 
 def topic_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-topic occurrence and distinct counts, star totals, mean and upper median."""
     wh = _wh(spark, tables_dir)
-    return materialize(M.topic_summary(M.explode_topics(wh.current())),
+    return materialize(M.topic_summary(M.explode_topics(wh.current(shared=False))),
                        f"{wh.work_dir}/topic_summary")
 
 
@@ -205,7 +218,7 @@ def site_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repo_top(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published ranking of every current repository, sorted for export."""
     wh = _wh(spark, tables_dir)
-    return M.repo_top(wh.current(), wh.settings.as_of).orderBy(
+    return M.repo_top(wh.current(shared=False), wh.settings.as_of).orderBy(
         F.col("snapshot_date").desc(), "popularity_rank", "repo_full_name")
 
 
@@ -216,17 +229,17 @@ def repo_trend_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_language_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _wh(spark, tables_dir)
-    return M.publish_summary(M.language_summary(wh.current(), wh.settings.as_of), "language")
+    return M.publish_summary(M.language_summary(wh.current(shared=False), wh.settings.as_of), "language")
 
 
 def publish_owner_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _wh(spark, tables_dir)
-    return M.publish_summary(M.owner_summary(wh.current(), wh.settings.as_of), "owner_group")
+    return M.publish_summary(M.owner_summary(wh.current(shared=False), wh.settings.as_of), "owner_group")
 
 
 def publish_topic_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _wh(spark, tables_dir)
-    return M.publish_summary(M.topic_summary(M.explode_topics(wh.current())), "topic")
+    return M.publish_summary(M.topic_summary(M.explode_topics(wh.current(shared=False))), "topic")
 
 
 # -- dashboard queries --------------------------------------------------------------------------
@@ -247,7 +260,7 @@ TOP_REPO_COLUMNS = ["popularity_rank", "repo_full_name", "primary_language", "st
 
 def _top_repos(spark: SparkSession, tables_dir: str, k: int) -> DataFrame:
     wh = _wh(spark, tables_dir)
-    top = M.top_ranked(wh.current(), wh.settings.as_of, k, extra=["html_url", "description"])
+    top = M.top_ranked(wh.current(shared=False), wh.settings.as_of, k, extra=["html_url", "description"])
     return M.repo_top_rows(top)
 
 
@@ -269,7 +282,7 @@ def top_repos_by_stars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 15 repositories with the most stars (ties by name)."""
     k = DEFAULT.top_k["top_repos_by_stars"]
     order = [F.col("stargazers_count").desc(), F.col("meta_full_name").asc()]
-    top = _wh(spark, tables_dir).current().select("meta_full_name", "stargazers_count").orderBy(*order).limit(k)
+    top = _wh(spark, tables_dir).current(shared=False).select("meta_full_name", "stargazers_count").orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank_by_stars"),
                       F.col("meta_full_name").alias("repo_full_name"), "stargazers_count")
 

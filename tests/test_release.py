@@ -102,3 +102,22 @@ def test_budget_caps(spark):
            R.budget_check(spark.createDataFrame(files, S.RELEASE_FILE_SCHEMA)).collect()}
     assert out == {("repo_top.csv", "bytes"): (5242881, 5242880), ("site_kpis.csv", "rows"): (11, 10),
                    ("*", "total"): (35242891, 26214400)}
+
+
+def test_release_of_odd_tables_round_trips(spark, odd):
+    from repolens.plans.publish import site_release
+    from repolens.plans.refresh import refresh_marts
+    from repolens.plans.warehouse import Warehouse
+
+    out = site_release(spark, odd).first()
+    folder = out.datasets_dir
+    meta = R.read_build_meta(spark, folder).first()
+    assert meta.build_id == out.build_id and meta.snapshot_date == out.snapshot_date
+    assert out.contracts_ok and out.complete
+    manifest = {r.path: r for r in R.release_manifest(spark, folder).collect()}
+    assert sorted(manifest) == S.EXPECTED_RELEASE_FILES
+    tables = refresh_marts(Warehouse(spark, odd))
+    for c in S.CONTRACTS.values():
+        assert manifest[c.file_name].row_count == tables[c.table].count()
+        back = R.read_published(spark, folder, c)
+        assert back.count() == tables[c.table].count()
