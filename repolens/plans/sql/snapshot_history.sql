@@ -14,7 +14,7 @@ envelopes AS (
     WHERE is_object
 ),
 timed AS (
-    SELECT *, CASE WHEN regexp_matches(json_extract_string(j, '$._meta.fetched_at'), '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$') THEN timezone('UTC', try_cast(json_extract_string(j, '$._meta.fetched_at') AS TIMESTAMPTZ)) END AS fetched_at
+    SELECT *, CASE WHEN regexp_matches(json_extract_string(j, '$._meta.fetched_at'), '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$') THEN timezone('UTC', try_cast(CASE WHEN regexp_matches(json_extract_string(j, '$._meta.fetched_at'), '(Z|[+-]\d{2}(:?\d{2})?)$') THEN json_extract_string(j, '$._meta.fetched_at') ELSE json_extract_string(j, '$._meta.fetched_at') || 'Z' END AS TIMESTAMPTZ)) END AS fetched_at
     FROM envelopes
 ),
 staged AS (
@@ -34,9 +34,9 @@ staged AS (
         coalesce(json_extract_string(j, '$.data.html_url'), '') AS html_url,
         coalesce(json_extract_string(j, '$.data.description'), '') AS description,
         coalesce(try_cast(json_extract(j, '$.data.fork') AS BOOLEAN), false) AS fork,
-        CASE WHEN regexp_matches(json_extract_string(j, '$.data.created_at'), '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$') THEN timezone('UTC', try_cast(json_extract_string(j, '$.data.created_at') AS TIMESTAMPTZ)) END AS created_at,
-        CASE WHEN regexp_matches(json_extract_string(j, '$.data.updated_at'), '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$') THEN timezone('UTC', try_cast(json_extract_string(j, '$.data.updated_at') AS TIMESTAMPTZ)) END AS updated_at,
-        CASE WHEN regexp_matches(json_extract_string(j, '$.data.pushed_at'), '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$') THEN timezone('UTC', try_cast(json_extract_string(j, '$.data.pushed_at') AS TIMESTAMPTZ)) END AS pushed_at,
+        CASE WHEN regexp_matches(json_extract_string(j, '$.data.created_at'), '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$') THEN timezone('UTC', try_cast(CASE WHEN regexp_matches(json_extract_string(j, '$.data.created_at'), '(Z|[+-]\d{2}(:?\d{2})?)$') THEN json_extract_string(j, '$.data.created_at') ELSE json_extract_string(j, '$.data.created_at') || 'Z' END AS TIMESTAMPTZ)) END AS created_at,
+        CASE WHEN regexp_matches(json_extract_string(j, '$.data.updated_at'), '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$') THEN timezone('UTC', try_cast(CASE WHEN regexp_matches(json_extract_string(j, '$.data.updated_at'), '(Z|[+-]\d{2}(:?\d{2})?)$') THEN json_extract_string(j, '$.data.updated_at') ELSE json_extract_string(j, '$.data.updated_at') || 'Z' END AS TIMESTAMPTZ)) END AS updated_at,
+        CASE WHEN regexp_matches(json_extract_string(j, '$.data.pushed_at'), '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$') THEN timezone('UTC', try_cast(CASE WHEN regexp_matches(json_extract_string(j, '$.data.pushed_at'), '(Z|[+-]\d{2}(:?\d{2})?)$') THEN json_extract_string(j, '$.data.pushed_at') ELSE json_extract_string(j, '$.data.pushed_at') || 'Z' END AS TIMESTAMPTZ)) END AS pushed_at,
         coalesce(json_extract_string(j, '$.data.homepage'), '') AS homepage,
         coalesce(try_cast(json_extract(j, '$.data.size') AS BIGINT), 0) AS size,
         coalesce(try_cast(json_extract(j, '$.data.stargazers_count') AS BIGINT), 0) AS stargazers_count,

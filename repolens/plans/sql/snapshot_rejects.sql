@@ -13,4 +13,4 @@ FROM parsed p
 JOIN (SELECT DISTINCT * FROM entities) e ON e.path = p.path AND e.body = p.body
 WHERE NOT e.is_object OR coalesce(e.entity <> 'repository', true)
    OR NOT coalesce(regexp_matches(e.fetched_text, '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$'), false)
-   OR try_cast(e.fetched_text AS TIMESTAMPTZ) IS NULL
+   OR try_cast(CASE WHEN regexp_matches(e.fetched_text, '(Z|[+-]\d{2}(:?\d{2})?)$') THEN e.fetched_text ELSE e.fetched_text || 'Z' END AS TIMESTAMPTZ) IS NULL
