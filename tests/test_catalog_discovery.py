@@ -84,3 +84,13 @@ def test_search_paging_rules(spark):
     assert got == [(1, 0, "r1"), (1, 1, "r2"), (2, 0, "r3"), (6, 1, "r9")]
     found = D.distinct_hits(hits).orderBy("seen_order").collect()
     assert [r.seen_order for r in found] == [1, 2, 3, 4]
+
+
+def test_read_catalog_csv_keeps_file_order(spark, tmp_path):
+    from repolens.sources.catalog import read_catalog_csv
+    lines = ["url", "https://github.com/o/b", "  https://github.com/o/a\t", "", "https://github.com/o/c"]
+    path = tmp_path / "catalog.csv"
+    path.write_bytes(("\r\n".join(lines[:3]) + "\n" + "\n".join(lines[3:]) + "\n").encode())
+    got = [(r.line_no, r.url) for r in catalog_scan(read_catalog_csv(spark, str(path))).orderBy("line_no").collect()]
+    # Blank lines are not data lines.
+    assert got == [(1, "https://github.com/o/b"), (2, "https://github.com/o/a"), (3, "https://github.com/o/c")]
