@@ -1,9 +1,10 @@
 """Monthly repository history: newest fetch per key, current state, and the stored table.
 
-The history is a Parquet table partitioned by ``meta_snapshot_month``.  Loads append rows;
-reads keep the newest fetch per ``(meta_snapshot_month, meta_owner, meta_repo)`` (ties by the
-greater source path), so repeated and late files resolve on read and a compacted and an
-uncompacted table read the same.
+The history is a Parquet table partitioned by ``meta_snapshot_month``.  Three load rules are
+offered: append-only (a key's incoming winner is appended when it beats the stored one), the
+high-water mark (only rows newer than everything stored), and a keyed merge that rewrites the
+touched month partitions.  Reads keep the newest fetch per ``(meta_snapshot_month, meta_owner,
+meta_repo)`` (ties by the greater source path), so every rule reads back one row per key.
 
 "Newest per key" is a ``row_number() == 1`` window.  Spark plans it with a partial
 ``WindowGroupLimit`` before the shuffle, so a repository holding a large share of all rows
@@ -190,9 +191,25 @@ class HistoryTable:
         for f in touched.schema.fields:
             if f.name not in S.HISTORY_COLUMNS and f.name != S.SOURCE_PATH:
                 both = both.withColumn(f.name, F.coalesce(F.col(f.name), _default_for(f.dataType)))
-        merged = history_rows(both)
-        staging_dir = f"{self.path}_merge_{uuid.uuid4().hex[:12]}"
-        merged.write.mode("overwrite").partitionBy("meta_snapshot_month").parquet(staging_dir)
+        self._rewrite(history_rows(both))
+
+    def compact(self, months: list | None = None) -> None:
+        """Rewrite month partitions (all, or ``months``) to one row per key.
+
+        Append-only loads keep superseded rows; compaction drops them without changing what
+        the table reads as.  Uses the same staging copy and partition swap as ``merge``.
+        """
+        stored = self.stored()
+        if stored is None:
+            return
+        if months is None:
+            months = self._months(stored)
+        if months:
+            self._rewrite(history_rows(stored.where(F.col("meta_snapshot_month").isin(months))))
+
+    def _rewrite(self, rows: DataFrame) -> None:
+        staging_dir = f"{self.path}_rewrite_{uuid.uuid4().hex[:12]}"
+        rows.write.mode("overwrite").partitionBy("meta_snapshot_month").parquet(staging_dir)
         (self.spark.read.parquet(staging_dir).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("meta_snapshot_month")
          .parquet(self.path))

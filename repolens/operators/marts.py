@@ -152,7 +152,8 @@ def language_summary(current: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def owner_summary(current: DataFrame, as_of: dt.date) -> DataFrame:
-    return (current.groupBy(owner_group(F.col("organization_login"), F.col("owner_login")).alias("owner_group"))
+    group = owner_group(F.col("organization_login"), F.col("owner_login")).alias("owner_group")
+    return (current.groupBy(group)
             .agg(F.count(F.lit(1)).alias("repo_count"),
                  F.sum("stargazers_count").alias("total_stars"),
                  F.avg("stargazers_count").alias("avg_stars"),

@@ -19,12 +19,15 @@ def number_rows(df: DataFrame, order: list[Column], name: str, partitions: int |
     """Add column ``name`` = position (1-based, bigint) of each row in ``order``.
 
     ``order`` must be a total order (its last columns unique) for the numbering to be
-    deterministic.
+    deterministic.  ``partitions`` fixes the number of ranges; by default the session's
+    shuffle partitions are used and adaptive execution may merge small ones.
     """
     spark = df.sparkSession
     shared_root(spark)
-    n = partitions or shuffle_parallelism(spark)
-    ranged = (df.repartitionByRange(n, *order)
+    # Without a fixed count, adaptive execution may merge neighbouring ranges; merged ranges
+    # are still contiguous, so partition ids stay in order.
+    ranged_input = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ranged = (ranged_input
               .withColumn("_part", F.spark_partition_id())
               .checkpoint(eager=True))
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

@@ -108,8 +108,8 @@ def land(spark: SparkSession, tables_dir: str, landing_dir: str,
 
     Files already in ``landing_dir`` count as landed, so a run restarted after a stop skips
     what the stopped run wrote.  ``catalog`` replaces the input catalog table (``line_no,
-    url``), for example with the catalog merged by discovery.  The landing table holds ``path, body, landed_at`` like the
-    snapshot file listing, partitioned by ``extract_date``.
+    url``), for example with the catalog merged by discovery.  The landing table holds
+    ``path, body, landed_at`` like the snapshot file listing, partitioned by ``extract_date``.
     """
     use_utc(spark)
     files = snapshot_files(spark, tables_dir)

@@ -203,8 +203,10 @@ def publish_release(spark: SparkSession, tables: dict[str, DataFrame], settings:
     complete = R.release_completeness(record.select("build_id"), files).first()["complete"]
     empty = fail_on_empty and manifest.where(F.col("row_count") == 0).limit(1).count() > 0
 
-    prev_rel = previous_releases if previous_releases is not None else spark.createDataFrame([], S.RELEASE_SCHEMA)
-    prev_files = previous_files if previous_files is not None else spark.createDataFrame([], S.RELEASE_FILE_SCHEMA)
+    prev_rel = (previous_releases if previous_releases is not None
+                else spark.createDataFrame([], S.RELEASE_SCHEMA))
+    prev_files = (previous_files if previous_files is not None
+                  else spark.createDataFrame([], S.RELEASE_FILE_SCHEMA))
     all_rel = prev_rel.select(*S.RELEASE_SCHEMA.names).unionByName(record)
     all_files = prev_files.select(*S.RELEASE_FILE_SCHEMA.names).unionByName(files)
     growth_ok = R.growth_check(all_rel, all_files).where(

@@ -174,7 +174,8 @@ def repo_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repo_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ages, maturity, popularity and freshness of every current repository."""
     wh = _wh(spark, tables_dir)
-    return materialize(M.repo_health(wh.current(shared=False), wh.settings.as_of), f"{wh.work_dir}/repo_health")
+    health = M.repo_health(wh.current(shared=False), wh.settings.as_of)
+    return materialize(health, f"{wh.work_dir}/repo_health")
 
 
 def popularity_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -282,7 +283,8 @@ def top_repos_by_stars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 15 repositories with the most stars (ties by name)."""
     k = DEFAULT.top_k["top_repos_by_stars"]
     order = [F.col("stargazers_count").desc(), F.col("meta_full_name").asc()]
-    top = _wh(spark, tables_dir).current(shared=False).select("meta_full_name", "stargazers_count").orderBy(*order).limit(k)
+    current = _wh(spark, tables_dir).current(shared=False)
+    top = current.select("meta_full_name", "stargazers_count").orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank_by_stars"),
                       F.col("meta_full_name").alias("repo_full_name"), "stargazers_count")
 

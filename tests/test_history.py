@@ -58,6 +58,18 @@ def test_append_new_reload_adds_nothing(spark):
     assert table.stored().count() == before == 2
 
 
+def test_compaction_keeps_what_the_table_reads(spark):
+    table = H.HistoryTable(spark, new_work_dir(spark, "t-compact") + "/h")
+    files = _three(spark)
+    table.append_new(staging.stage(files.where("path = 'a/1.json'"), keep_lineage=True))
+    table.append_new(staging.stage(files, keep_lineage=True))
+    before = sorted(map(tuple, table.read().collect()))
+    assert table.stored().count() == 3
+    table.compact()
+    assert table.stored().count() == 2
+    assert sorted(map(tuple, table.read().collect())) == before
+
+
 def test_merge_is_idempotent_and_order_free(spark):
     files = _three(spark)
     late = files.where("path = 'a/1.json'")

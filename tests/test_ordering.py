@@ -17,9 +17,10 @@ def test_number_rows_matches_sorting(spark):
             for i in range(700)]
     df = spark.createDataFrame(rows, "name string, score double, stars int")
     order = [F.col("score").desc(), F.col("stars").desc(), F.col("name").asc()]
-    got = {r.name: r.rank for r in number_rows(df, order, "rank", partitions=5).collect()}
     want = sorted(rows, key=lambda r: (-r[1], -r[2], r[0]))
-    assert got == {r[0]: i + 1 for i, r in enumerate(want)}
+    for partitions in (5, None):
+        got = {r.name: r.rank for r in number_rows(df, order, "rank", partitions=partitions).collect()}
+        assert got == {r[0]: i + 1 for i, r in enumerate(want)}
 
 
 def test_max_before_matches_brute_force(spark):
