@@ -121,3 +121,36 @@ def test_release_of_odd_tables_round_trips(spark, odd):
         assert manifest[c.file_name].row_count == tables[c.table].count()
         back = R.read_published(spark, folder, c)
         assert back.count() == tables[c.table].count()
+
+
+def test_manifest_and_safety_scan_match_python(spark, odd):
+    import csv
+    import hashlib
+    import io
+    import os
+
+    from repolens.plans.publish import export_datasets
+    from repolens.plans.refresh import refresh_marts
+    from repolens.plans.warehouse import Warehouse
+
+    folder = new_work_dir(spark, "t-scan")
+    export_datasets(refresh_marts(Warehouse(spark, odd)), folder)
+    manifest = {r.path: r for r in R.release_manifest(spark, folder).collect()}
+    findings = {(r.dataset, r.kind, r.detail): r.hits for r in
+                R.public_safety_scan(spark, folder, list(S.CONTRACTS.values())).collect()}
+    want_findings = {}
+    for c in S.CONTRACTS.values():
+        raw = open(os.path.join(folder, c.file_name), "rb").read()
+        rows = list(csv.reader(io.StringIO(raw.decode("utf-8"), newline="")))
+        m = manifest[c.file_name]
+        assert m.sha256 == hashlib.sha256(raw).hexdigest() and m.size_bytes == len(raw)
+        assert m.row_count == len(rows) - 1 and m.content_type == "text/csv"
+        header, cells = rows[0], [x for r in rows[1:] for x in r]
+        for name in header:
+            if name not in R.PUBLIC_COLUMNS:
+                want_findings[(c.name, "column", name)] = 1
+        for p in R.FORBIDDEN_PATTERNS:
+            hits = sum(p.lower() in x.lower() for x in cells + header)
+            if hits:
+                want_findings[(c.name, "pattern", p)] = hits
+    assert findings == want_findings

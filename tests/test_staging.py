@@ -58,3 +58,37 @@ def test_normalize_has_135_columns(spark):
     out = staging.normalize(_files(spark))
     assert len(out.columns) == 135
     assert len(set(out.columns)) == 135
+
+
+def test_normalize_agrees_with_python_and_staging(spark, odd):
+    from pyspark.sql import functions as F
+
+    from repolens.sources.snapshots import snapshot_files
+
+    files = snapshot_files(spark, odd)
+    norm = staging.normalize(files.orderBy("path").limit(300))
+    rows = norm.select("meta_full_name", "forks", "watchers", "mirror_url", "owner_login",
+                       "license_node_id", "owner_json", "web_commit_signoff_required").collect()
+    bodies = [r.body for r in files.orderBy("path").limit(300).collect()]
+    checked = 0
+    for r, body in zip(rows, bodies):
+        try:
+            doc = json.loads(body)
+        except ValueError:
+            continue
+        if not isinstance(doc, dict) or not isinstance(doc.get("data"), dict):
+            continue
+        data = doc["data"]
+        assert r.forks == (data.get("forks") or 0)
+        assert r.mirror_url == data.get("mirror_url")
+        assert r.owner_login == ((data.get("owner") or {}).get("login") or "")
+        assert r.license_node_id == ((data.get("license") or {}).get("node_id") or "")
+        if isinstance(data.get("owner"), dict):
+            assert json.loads(r.owner_json) == {k: v for k, v in data["owner"].items()
+                                                if k in json.loads(r.owner_json)}
+        checked += 1
+    assert checked > 200
+    staged = staging.stage(files).select("meta_full_name", "forks_count")
+    joined = staging.normalize(files).where(F.col("meta_fetched_at").isNotNull()).select(
+        "meta_full_name", "forks_count")
+    assert staged.exceptAll(joined).count() == 0
