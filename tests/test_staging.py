@@ -92,3 +92,21 @@ def test_normalize_agrees_with_python_and_staging(spark, odd):
     joined = staging.normalize(files).where(F.col("meta_fetched_at").isNotNull()).select(
         "meta_full_name", "forks_count")
     assert staged.exceptAll(joined).count() == 0
+
+
+def test_landing_folder_of_json_files(spark, tmp_path):
+    from helpers import envelope
+
+    from repolens.sources.snapshots import read_landing_text
+
+    body = envelope("007", "x", "2026-03-05T10:00:00Z")
+    rel = "extract_date=2026-03-01/owner=007/repo=x/007__x__20260305T100000Z.json"
+    target = tmp_path / rel
+    target.parent.mkdir(parents=True)
+    target.write_text(body)
+    (tmp_path / "extract_date=2026-03-01" / "notes.txt").write_text("not a snapshot")
+    files = read_landing_text(spark, str(tmp_path))
+    rows = files.collect()
+    assert [(r.path, r.body) for r in rows] == [(rel, body)]
+    staged = staging.stage(files).first()
+    assert staged.meta_owner == "007" and staged.owner_login == "007"
