@@ -130,6 +130,40 @@ class HistoryTable:
         return (df.where(F.col("meta_snapshot_month") == F.lit(latest))
                 .agg(F.max("meta_fetched_at")).first()[0])
 
+    # -- load log -----------------------------------------------------------------------------
+    @property
+    def _log_path(self) -> str:
+        # A folder starting with '_' is not read as part of the table.
+        return f"{self.path}/_loads"
+
+    def landed_through(self) -> dt.datetime | None:
+        """Latest landing time of the files already considered by a recorded load."""
+        try:
+            log = self.spark.read.parquet(self._log_path)
+        except AnalysisException:
+            return None
+        return log.agg(F.max("landed_through")).first()[0]
+
+    def new_files(self, files: DataFrame) -> DataFrame:
+        """Files that landed after the last recorded load (all files before the first).
+
+        Files considered by an earlier load either were loaded or can no longer change the
+        history, because every load rule is idempotent; skipping them keeps a monthly load
+        proportional to the newly landed files.  The filter reaches the Parquet scan.
+        """
+        since = self.landed_through()
+        if since is None:
+            return files
+        return files.where(F.col("landed_at") > F.lit(since).cast("timestamp_ntz"))
+
+    def record_load(self, files: DataFrame) -> None:
+        """Record that ``files`` have been loaded (after the load itself has committed)."""
+        row = files.agg(F.max("landed_at").alias("landed_through"),
+                        F.count(F.lit(1)).alias("files"))
+        row = row.where(F.col("landed_through").isNotNull()).withColumn(
+            "recorded_at", F.current_timestamp().cast("timestamp_ntz"))
+        row.write.mode("append").parquet(self._log_path)
+
     # -- writing ------------------------------------------------------------------------------
     def _write(self, rows: DataFrame) -> None:
         if "landed_at" in rows.columns:

@@ -29,8 +29,13 @@ from repolens.sources.tables import read_table
 
 def run_month(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT,
               root: str | None = None, discover: bool = True, force: bool = False,
-              merge_history: bool = False, dry_run: bool = False) -> DataFrame:
-    """Run one month end to end; returns ``(step, metric, value)`` rows describing the run."""
+              merge_history: bool = False, dry_run: bool = False,
+              history_path: str | None = None) -> DataFrame:
+    """Run one month end to end; returns ``(step, metric, value)`` rows describing the run.
+
+    ``history_path`` names a history table kept across runs (a fresh one under the run folder
+    by default); only files landed since its last recorded load are staged.
+    """
     use_utc(spark)
     root = (root or new_work_dir(spark, "monthly")).rstrip("/")
     metrics: list[tuple[str, str, int]] = []
@@ -50,13 +55,15 @@ def run_month(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFA
     counts = C.ingest_report(parsed, plan, read_table(spark, tables_dir, "fetch_outcomes")).first()
     metrics += [("fetch", k, int(counts[k])) for k in ("total", "saved", "skipped", "failed")]
 
-    files = snapshot_files(spark, tables_dir).unionByName(landed.select("path", "body", "landed_at"))
-    table = HistoryTable(spark, f"{root}/history")
+    all_files = snapshot_files(spark, tables_dir).unionByName(landed.select("path", "body", "landed_at"))
+    table = HistoryTable(spark, history_path or f"{root}/history")
+    files = table.new_files(all_files)
     staged = staging.stage(files, keep_lineage=True)
     if merge_history:
         table.merge(staged)
     else:
         table.append_newer_than_mark(staged)
+    table.record_load(files)
     history = table.read(lineage=True)
     metrics.append(("history", "rows", history.count()))
 
@@ -68,6 +75,8 @@ def run_month(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFA
                               read_table(spark, tables_dir, "releases").distinct(),
                               read_table(spark, tables_dir, "release_files").distinct(),
                               dry_run=dry_run).first()
+    report = spark.read.parquet(f"{root}/site/builds/{release['build_id']}_checks")
+    metrics.append(("release", "failed_checks", report.where(~F.col("passed")).count()))
     for flag in ("checks_passed", "contracts_ok", "within_budget", "complete", "growth_ok",
                  "is_noop", "promoted"):
         metrics.append(("release", flag, int(bool(release[flag]))))

@@ -93,3 +93,21 @@ def test_evolution_adds_column_with_default(spark):
     out = table.read().select(*S.HISTORY_COLUMNS, *table.extra_columns())
     assert out.columns == S.HISTORY_COLUMNS + ["open_issues"]
     assert dict((r.meta_repo, r.open_issues) for r in out.collect()) == {"r": 0, "s": 7}
+
+
+def test_load_log_skips_files_already_loaded(spark):
+    table = H.HistoryTable(spark, new_work_dir(spark, "t-log") + "/h")
+    files = _three(spark)
+    assert table.new_files(files).count() == 3
+    first = files.where("landed_at < '2026-04-01'")
+    table.append_newer_than_mark(staging.stage(table.new_files(first), keep_lineage=True))
+    table.record_load(first)
+    new = table.new_files(files)
+    assert [r.path for r in new.collect()] == ["a/3.json"]
+    table.append_newer_than_mark(staging.stage(new, keep_lineage=True))
+    table.record_load(new)
+    assert table.new_files(files).count() == 0
+    assert sorted(r.stargazers_count for r in table.read().collect()) == [2, 3]
+    # The load log inside the table folder is not read as table rows.
+    raw = spark.read.parquet(table.path)
+    assert raw.count() == 3 and "landed_through" not in raw.columns
