@@ -86,6 +86,7 @@ class HistoryTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._stored: DataFrame | None = None
 
     # -- reading ------------------------------------------------------------------------------
     def stored(self) -> DataFrame | None:
@@ -94,6 +95,10 @@ class HistoryTable:
         Schemas of appended batches are merged, so columns added later read as their type's
         default (0, '', false, empty list) in older rows.
         """
+        # Merging schemas reads every file footer (a distributed job); the result is kept
+        # until the next write to the table.
+        if self._stored is not None:
+            return self._stored
         try:
             df = self.spark.read.option("mergeSchema", "true").parquet(self.path)
         except AnalysisException:
@@ -102,7 +107,8 @@ class HistoryTable:
         extras = [f for f in df.schema.fields if f.name not in known]
         cols = [F.col(c) for c in S.HISTORY_COLUMNS]
         cols += [F.coalesce(F.col(f.name), _default_for(f.dataType)).alias(f.name) for f in extras]
-        return df.select(*cols, F.col(S.SOURCE_PATH))
+        self._stored = df.select(*cols, F.col(S.SOURCE_PATH))
+        return self._stored
 
     def extra_columns(self) -> list[str]:
         df = self.stored()
@@ -169,6 +175,7 @@ class HistoryTable:
         if "landed_at" in rows.columns:
             rows = rows.drop("landed_at")
         rows.write.mode("append").partitionBy("meta_snapshot_month").parquet(self.path)
+        self._stored = None
 
     def append_newer_than_mark(self, staged: DataFrame) -> dt.datetime:
         """High-water-mark load: append staged rows strictly newer than every stored row.
@@ -247,6 +254,7 @@ class HistoryTable:
         (self.spark.read.parquet(staging_dir).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("meta_snapshot_month")
          .parquet(self.path))
+        self._stored = None
         files.delete_own(self.spark, staging_dir)
 
     @staticmethod
