@@ -65,3 +65,17 @@ def test_refresh_and_gate(spark, odd):
     failed = {(r.model, r.check_type) for r in quality_report(broken, wh.settings.as_of).collect() if not r.passed}
     assert {("current_state", "unique"), ("current_state", "not_null"),
             ("repo_trend_monthly", "expression")} <= failed
+
+
+def test_every_check_kind_has_a_failing_case(spark, odd):
+    wh = Warehouse(spark, odd)
+    tables = refresh_marts(wh)
+    broken = dict(tables)
+    broken["history"] = tables["history"].withColumn("visibility", F.lit("secret"))
+    broken["repo_health"] = tables["repo_health"].withColumn("repo_maturity_score", F.lit(-1))
+    broken["owner_summary"] = tables["owner_summary"].withColumn("active_repo_count", F.col("repo_count") + 1)
+    failed = {(r.model, r.check_type, r.target) for r in
+              quality_report(broken, wh.settings.as_of).collect() if not r.passed}
+    assert ("history", "accepted_values", "visibility") in failed
+    assert ("marts", "invariant", "health_maturity_ge_0") in failed
+    assert ("marts", "invariant", "owner_active_le_total") in failed
