@@ -37,6 +37,13 @@ class Warehouse:
         self._work_dir = work_dir
         self._current: DataFrame | None = None
 
+    @classmethod
+    def from_history_table(cls, spark: SparkSession, tables_dir: str, history_path: str,
+                           settings: RunSettings = DEFAULT) -> "Warehouse":
+        """Marts over a stored history table instead of the raw files (no JSON parsing)."""
+        history = H.HistoryTable(spark, history_path).read(lineage=True)
+        return cls(spark, tables_dir, settings, history=history)
+
     @property
     def work_dir(self) -> str:
         if self._work_dir is None:
