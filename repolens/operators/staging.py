@@ -33,9 +33,13 @@ def _is_json_object(body: Column, parsed: Column) -> Column:
             .otherwise(F.json_object_keys(body).isNotNull()))
 
 
-def parse_envelopes(files: DataFrame, full: bool = False, added: dict | None = None) -> DataFrame:
-    """Parse file bodies: adds ``env`` (the parsed envelope) and ``reject_reason``."""
-    parsed = F.from_json("body", S.envelope_schema(full, added),
+def parse_envelopes(files: DataFrame, full: bool = False, added: dict | None = None,
+                    columns: list[str] | None = None) -> DataFrame:
+    """Parse file bodies: adds ``env`` (the parsed envelope) and ``reject_reason``.
+
+    ``columns`` limits the parsed ``data`` fields to those the named history columns need.
+    """
+    parsed = F.from_json("body", S.envelope_schema(full, added, columns),
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": S.CORRUPT})
     # The parse sits inside a one-row generator: filters on its fields stay above it, so
     # Catalyst cannot push them down and inline ``from_json`` once per referenced field.
@@ -72,7 +76,7 @@ def _default(dtype) -> Column:
     return F.lit(None).cast(dtype)
 
 
-def _history_columns() -> list[Column]:
+def _history_columns(columns: list[str] | None = None) -> list[Column]:
     meta, data = "env._meta", "env.data"
     lic = F.col(f"{data}.license")
     cols = {
@@ -93,7 +97,10 @@ def _history_columns() -> list[Column]:
         cols[f"{prefix}_id"] = _count(F.col(f"{data}.{prefix}.id"))
         cols[f"{prefix}_site_admin"] = _flag(F.col(f"{data}.{prefix}.site_admin"))
     out = []
+    wanted = None if columns is None else set(columns) | set(S.HISTORY_CORE)
     for name, dtype in S.HISTORY_FIELDS:
+        if wanted is not None and name not in wanted:
+            continue
         if name in cols:
             expr = cols[name]
         elif name in S.DATA_TIMES:
@@ -108,16 +115,18 @@ def _history_columns() -> list[Column]:
     return out
 
 
-def stage(files: DataFrame, keep_lineage: bool = False, added: dict | None = None) -> DataFrame:
+def stage(files: DataFrame, keep_lineage: bool = False, added: dict | None = None,
+          columns: list[str] | None = None) -> DataFrame:
     """Typed 54-column snapshot rows of the valid files; repeats stay repeated.
 
     ``keep_lineage`` adds ``source_path`` and ``landed_at``.  ``added`` maps further fields of
     the ``data`` object to their types; they follow the 54 columns, with their type's default
-    when absent.
+    when absent.  ``columns`` keeps only those history columns (plus key, name and fetch
+    time) and parses only the JSON fields they need.
     """
     added = added or {}
-    df = parse_envelopes(files, added=added).where(F.col(REASON).isNull())
-    cols = _history_columns()
+    df = parse_envelopes(files, added=added, columns=columns).where(F.col(REASON).isNull())
+    cols = _history_columns(columns)
     for name, dtype in added.items():
         cols.append(F.coalesce(F.col(f"env.data.{name}").cast(dtype), _default(dtype)).alias(name))
     if keep_lineage:

@@ -19,7 +19,7 @@ from repolens.operators import marts as M
 from repolens.operators import quality as Q
 from repolens.operators import release as R
 from repolens.plans.refresh import gate_passed, quality_report, refresh_marts
-from repolens.plans.warehouse import Warehouse
+from repolens.plans.warehouse import KPI_COLUMNS, RANK_COLUMNS, Warehouse
 from repolens.session import new_work_dir, use_utc
 from repolens.settings import DEFAULT, RunSettings
 from repolens.sources import files as fsys
@@ -39,7 +39,7 @@ def contract_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def contract_format(spark: SparkSession, tables_dir: str) -> DataFrame:
     """repo_top rendered as the text cells of its CSV file."""
-    wh = Warehouse(spark, tables_dir)
+    wh = Warehouse(spark, tables_dir, columns=RANK_COLUMNS)
     contract = S.CONTRACTS["repo_top"]
     top = M.repo_top(wh.current(shared=False), wh.settings.as_of)
     return R.contract_format(top.orderBy(*R.sort_columns(contract)), contract)
@@ -64,7 +64,7 @@ def csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def published_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write repo_top as CSV and read it back typed, sorted as published."""
-    wh = Warehouse(spark, tables_dir)
+    wh = Warehouse(spark, tables_dir, columns=RANK_COLUMNS)
     contract = S.CONTRACTS["repo_top"]
     folder = new_work_dir(spark, "export")
     R.export_csv(M.repo_top(wh.current(shared=False), wh.settings.as_of), contract, folder)
@@ -158,7 +158,7 @@ def current_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def overview_cards(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
     """Headline KPIs beside the freshness of the current build (one row)."""
-    wh = Warehouse(spark, tables_dir, settings)
+    wh = Warehouse(spark, tables_dir, settings, columns=KPI_COLUMNS)
     kpis = M.site_kpis(wh.current(), settings.as_of).drop("generated_at")
     releases = read_table(spark, tables_dir, "releases")
     fresh = (R.site_freshness(R.current_build(releases), settings.freshness_now)

@@ -22,15 +22,35 @@ from repolens.sources.snapshots import snapshot_files
 from repolens.sources.tables import materialize
 
 
+# History columns each family of jobs reads, so staging parses only those JSON fields.
+TREND_COLUMNS = ["language", "stargazers_count", "forks_count", "watchers_count",
+                 "open_issues_count"]
+LANGUAGE_COLUMNS = TREND_COLUMNS + ["archived", "pushed_at"]
+OWNER_COLUMNS = LANGUAGE_COLUMNS + ["organization_login", "owner_login"]
+TOPIC_COLUMNS = ["topics", "archived", "stargazers_count", "forks_count", "watchers_count"]
+KPI_COLUMNS = ["organization_login", "owner_login", "language", "topics", "stargazers_count",
+               "watchers_count", "forks_count", "pushed_at", "archived"]
+RANK_COLUMNS = ["language", "archived", "fork", "stargazers_count", "forks_count",
+                "watchers_count", "pushed_at", "html_url", "description"]
+HEALTH_COLUMNS = ["owner_login", "organization_login", "language", "license_name", "archived",
+                  "disabled", "fork", "stargazers_count", "forks_count", "watchers_count",
+                  "subscribers_count", "network_count", "open_issues_count", "created_at",
+                  "updated_at", "pushed_at", "homepage", "has_issues", "has_discussions",
+                  "has_wiki", "has_pages", "allow_forking"]
+
+
 class Warehouse:
     """The derived tables of one run over the input tables in ``tables_dir``."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT,
-                 work_dir: str | None = None, history: DataFrame | None = None):
+                 work_dir: str | None = None, history: DataFrame | None = None,
+                 columns: list[str] | None = None):
         """``history`` replaces the in-run history (for example a stored history table read
-        with its ``source_path``)."""
+        with its ``source_path``); ``columns`` limits staged rows to the history columns a
+        job reads (all 54 by default)."""
         use_utc(spark)
         self.spark = spark
+        self.columns = columns
         self._history = history
         self.tables_dir = tables_dir
         self.settings = settings
@@ -55,7 +75,7 @@ class Warehouse:
 
     def staged(self) -> DataFrame:
         """Valid snapshot rows with their source path and landing time."""
-        return staging.stage(self.files(), keep_lineage=True)
+        return staging.stage(self.files(), keep_lineage=True, columns=self.columns)
 
     def share_history(self) -> DataFrame:
         """Write the history once for jobs that read it several times (trend and current
@@ -87,8 +107,8 @@ class Warehouse:
         return M.repo_trend_monthly(self.history())
 
 
-def _wh(spark: SparkSession, tables_dir: str) -> Warehouse:
-    return Warehouse(spark, tables_dir)
+def _wh(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> Warehouse:
+    return Warehouse(spark, tables_dir, columns=columns)
 
 
 # -- raw files and staging ----------------------------------------------------------------------
@@ -169,7 +189,7 @@ def current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repo_owner_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repositories whose owner or name spelling changed between snapshots (renames, case)."""
-    return H.name_changes(_wh(spark, tables_dir).history()).orderBy("id", "first_fetched_at")
+    return H.name_changes(_wh(spark, tables_dir, ["id"]).history()).orderBy("id", "first_fetched_at")
 
 
 def repo_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,73 +200,73 @@ def repo_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repo_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ages, maturity, popularity and freshness of every current repository."""
-    wh = _wh(spark, tables_dir)
+    wh = _wh(spark, tables_dir, HEALTH_COLUMNS)
     health = M.repo_health(wh.current(shared=False), wh.settings.as_of)
     return materialize(health, f"{wh.work_dir}/repo_health")
 
 
 def popularity_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Global popularity rank of every current repository."""
-    wh = _wh(spark, tables_dir)
+    wh = _wh(spark, tables_dir, RANK_COLUMNS)
     return M.popularity_ranking(wh.current(shared=False), wh.settings.as_of)
 
 
 def explode_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per topic occurrence of each current repository."""
-    return M.explode_topics(_wh(spark, tables_dir).current(shared=False))
+    return M.explode_topics(_wh(spark, tables_dir, TOPIC_COLUMNS).current(shared=False))
 
 
 def language_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-language counts, totals, means, upper median, archived and stale counts."""
-    wh = _wh(spark, tables_dir)
+    wh = _wh(spark, tables_dir, LANGUAGE_COLUMNS)
     return materialize(M.language_summary(wh.current(shared=False), wh.settings.as_of),
                        f"{wh.work_dir}/language_summary")
 
 
 def owner_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-owner-group counts, totals, archived and active counts and distinct languages."""
-    wh = _wh(spark, tables_dir)
+    wh = _wh(spark, tables_dir, OWNER_COLUMNS)
     return materialize(M.owner_summary(wh.current(shared=False), wh.settings.as_of),
                        f"{wh.work_dir}/owner_summary")
 
 
 def topic_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-topic occurrence and distinct counts, star totals, mean and upper median."""
-    wh = _wh(spark, tables_dir)
+    wh = _wh(spark, tables_dir, TOPIC_COLUMNS)
     return materialize(M.topic_summary(M.explode_topics(wh.current(shared=False))),
                        f"{wh.work_dir}/topic_summary")
 
 
 def site_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row of headline KPIs over the current state."""
-    wh = _wh(spark, tables_dir)
+    wh = _wh(spark, tables_dir, KPI_COLUMNS)
     return M.site_kpis(wh.current(), wh.settings.as_of).orderBy(F.col("snapshot_date").desc())
 
 
 def repo_top(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published ranking of every current repository, sorted for export."""
-    wh = _wh(spark, tables_dir)
+    wh = _wh(spark, tables_dir, RANK_COLUMNS)
     return M.repo_top(wh.current(shared=False), wh.settings.as_of).orderBy(
         F.col("snapshot_date").desc(), "popularity_rank", "repo_full_name")
 
 
 def repo_trend_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest snapshot of each repository in each month, with score; sorted for export."""
-    return _wh(spark, tables_dir).trend().orderBy("snapshot_month", "repo_full_name")
+    return _wh(spark, tables_dir, TREND_COLUMNS).trend().orderBy("snapshot_month", "repo_full_name")
 
 
 def publish_language_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = _wh(spark, tables_dir)
+    wh = _wh(spark, tables_dir, LANGUAGE_COLUMNS)
     return M.publish_summary(M.language_summary(wh.current(shared=False), wh.settings.as_of), "language")
 
 
 def publish_owner_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = _wh(spark, tables_dir)
+    wh = _wh(spark, tables_dir, OWNER_COLUMNS)
     return M.publish_summary(M.owner_summary(wh.current(shared=False), wh.settings.as_of), "owner_group")
 
 
 def publish_topic_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = _wh(spark, tables_dir)
+    wh = _wh(spark, tables_dir, TOPIC_COLUMNS)
     return M.publish_summary(M.topic_summary(M.explode_topics(wh.current(shared=False))), "topic")
 
 
@@ -254,12 +274,12 @@ def publish_topic_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per snapshot month: sums of stars, forks, watchers and open issues."""
-    return M.monthly_totals(_wh(spark, tables_dir).trend(), with_issues=True)
+    return M.monthly_totals(_wh(spark, tables_dir, TREND_COLUMNS).trend(), with_issues=True)
 
 
 def overview_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per snapshot month: sums of stars, forks and watchers."""
-    return M.monthly_totals(_wh(spark, tables_dir).trend(), with_issues=False)
+    return M.monthly_totals(_wh(spark, tables_dir, TREND_COLUMNS).trend(), with_issues=False)
 
 
 TOP_REPO_COLUMNS = ["popularity_rank", "repo_full_name", "primary_language", "stargazers_count",
@@ -267,7 +287,7 @@ TOP_REPO_COLUMNS = ["popularity_rank", "repo_full_name", "primary_language", "st
 
 
 def _top_repos(spark: SparkSession, tables_dir: str, k: int) -> DataFrame:
-    wh = _wh(spark, tables_dir)
+    wh = _wh(spark, tables_dir, RANK_COLUMNS)
     top = M.top_ranked(wh.current(shared=False), wh.settings.as_of, k, extra=["html_url", "description"])
     return M.repo_top_rows(top)
 
@@ -290,7 +310,7 @@ def top_repos_by_stars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 15 repositories with the most stars (ties by name)."""
     k = DEFAULT.top_k["top_repos_by_stars"]
     order = [F.col("stargazers_count").desc(), F.col("meta_full_name").asc()]
-    current = _wh(spark, tables_dir).current(shared=False)
+    current = _wh(spark, tables_dir, ["stargazers_count"]).current(shared=False)
     top = current.select("meta_full_name", "stargazers_count").orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank_by_stars"),
                       F.col("meta_full_name").alias("repo_full_name"), "stargazers_count")
@@ -325,7 +345,7 @@ def top_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recent_repo_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     k = DEFAULT.top_k["recent_repo_trends"]
-    return (_wh(spark, tables_dir).trend()
+    return (_wh(spark, tables_dir, TREND_COLUMNS).trend()
             .select("snapshot_month", "repo_full_name", "primary_language", "stargazers_count",
                     "forks_count", "watchers_count", "open_issues_count", "repo_popularity_score")
             .orderBy(F.col("snapshot_month").desc(), F.col("repo_full_name").asc())
@@ -334,7 +354,7 @@ def recent_repo_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kpi_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language and owner summary totals against the headline KPIs (two rows)."""
-    wh = _wh(spark, tables_dir)
+    wh = _wh(spark, tables_dir, OWNER_COLUMNS + KPI_COLUMNS)
     cur, as_of = wh.current(), wh.settings.as_of
     kpis = M.site_kpis(cur, as_of).select(
         F.struct("repo_count", "total_stars", "total_forks").alias("k")).scalar()

@@ -87,7 +87,23 @@ def _account_struct() -> T.StructType:
         + [T.StructField(n, STR) for n in ACCOUNT_STRINGS])
 
 
-def envelope_schema(full: bool = False, added: dict | None = None) -> T.StructType:
+# History columns every staged row carries: the key, the name and the fetch time.
+HISTORY_CORE = ["meta_snapshot_month", "meta_fetched_at", "meta_owner", "meta_repo",
+                "meta_full_name"]
+
+
+def data_field_of(column: str) -> str | None:
+    """The top-level ``data`` field a history column is read from (None for meta columns)."""
+    if column.startswith("meta_"):
+        return None
+    for prefix in ("owner_", "organization_", "license_"):
+        if column.startswith(prefix):
+            return prefix[:-1]
+    return column
+
+
+def envelope_schema(full: bool = False, added: dict | None = None,
+                    columns: list[str] | None = None) -> T.StructType:
     """Schema used to parse a snapshot file body.
 
     ``full`` reads every field of the normalized view; otherwise only what history needs.
@@ -103,17 +119,21 @@ def envelope_schema(full: bool = False, added: dict | None = None) -> T.StructTy
                        + [T.StructField(n, STR) for n in DATA_STRINGS + DATA_NULLABLE_STRINGS]
                        + [T.StructField("custom_properties", T.MapType(STR, STR))])
     else:
-        used = {n for n, _ in HISTORY_FIELDS}
+        used = {n for n, _ in HISTORY_FIELDS} if columns is None else {
+            data_field_of(c) for c in columns}
         data_fields = ([T.StructField(n, LONG) for n in DATA_LONGS if n in used]
                        + [T.StructField(n, BOOL) for n in DATA_BOOLS if n in used]
                        + [T.StructField(n, STR) for n in DATA_TIMES]
                        + [T.StructField("topics", TOPICS)]
                        + [T.StructField(n, STR) for n in DATA_STRINGS if n in used])
+    if not full and columns is not None:
+        data_fields = [f for f in data_fields if f.name in used]
     present = {f.name for f in data_fields}
     data_fields += [T.StructField(n, t) for n, t in (added or {}).items() if n not in present]
-    data_fields += [T.StructField("owner", _account_struct()),
-                    T.StructField("organization", _account_struct()),
-                    T.StructField("license", T.MapType(STR, STR))]
+    objects = [T.StructField("owner", _account_struct()),
+               T.StructField("organization", _account_struct()),
+               T.StructField("license", T.MapType(STR, STR))]
+    data_fields += [f for f in objects if full or columns is None or f.name in used]
     return T.StructType([T.StructField("_meta", meta),
                          T.StructField("data", T.StructType(data_fields)),
                          T.StructField(CORRUPT, STR)])
