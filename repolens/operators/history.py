@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -195,7 +196,15 @@ class HistoryTable:
         Reloading the same files appends nothing; superseded rows stay stored and resolve on
         read.  Only the month partitions present in the batch are read back.
         """
-        batch = history_rows(staged)
+        # The batch is used twice (its months, then its rows): keep it so the raw files are
+        # parsed once.
+        batch = history_rows(staged).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._append_winners(batch)
+        finally:
+            batch.unpersist()
+
+    def _append_winners(self, batch: DataFrame) -> None:
         stored = self.stored()
         if stored is not None:
             months = self._months(batch)
@@ -220,6 +229,13 @@ class HistoryTable:
         merging batches in another order, gives the same table.
         """
         batch = history_rows(staged.drop("landed_at") if "landed_at" in staged.columns else staged)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._merge_winners(batch)
+        finally:
+            batch.unpersist()
+
+    def _merge_winners(self, batch: DataFrame) -> None:
         stored = self.stored()
         if stored is None:
             self._write(batch)
