@@ -238,3 +238,24 @@ def monthly_totals(trend: DataFrame, with_issues: bool = True) -> DataFrame:
     if with_issues:
         aggs.append(F.sum("open_issues_count").alias("total_open_issues"))
     return trend.groupBy("snapshot_month").agg(*aggs).orderBy("snapshot_month")
+
+
+def star_growth_leaders(trend: DataFrame, k: int = 10) -> DataFrame:
+    """Per snapshot month, the ``k`` repositories whose stars grew most since their previous
+    snapshot month (ties by name); repositories seen for the first time have no growth.
+
+    ``lag`` runs per repository (a handful of months each); the per-month top-k is a
+    ``row_number() <= k`` filter, planned with a partial limit before the shuffle.
+    """
+    per_repo = Window.partitionBy("repo_full_name").orderBy("snapshot_month")
+    growth = trend.select(
+        "snapshot_month", "repo_full_name", "stargazers_count",
+        F.lag("snapshot_month").over(per_repo).alias("previous_month"),
+        (F.col("stargazers_count") - F.lag("stargazers_count").over(per_repo)).alias("star_growth"))
+    per_month = Window.partitionBy("snapshot_month").orderBy(F.col("star_growth").desc(),
+                                                             F.col("repo_full_name").asc())
+    ranked = growth.where(F.col("star_growth").isNotNull()).withColumn(
+        "growth_rank", F.row_number().over(per_month))
+    return ranked.where(F.col("growth_rank") <= k).select(
+        "snapshot_month", F.col("growth_rank").cast("int"), "repo_full_name", "previous_month",
+        "stargazers_count", "star_growth")

@@ -187,6 +187,12 @@ def current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.public_history(_wh(spark, tables_dir).current(shared=False))
 
 
+def star_growth_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, the 10 repositories whose stars grew most since their previous month."""
+    trend = _wh(spark, tables_dir, TREND_COLUMNS).trend()
+    return M.star_growth_leaders(trend, 10).orderBy("snapshot_month", "growth_rank")
+
+
 def repo_owner_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repositories whose owner or name spelling changed between snapshots (renames, case)."""
     return H.name_changes(_wh(spark, tables_dir, ["id"]).history()).orderBy("id", "first_fetched_at")
