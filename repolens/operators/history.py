@@ -196,6 +196,9 @@ class HistoryTable:
         Reloading the same files appends nothing; superseded rows stay stored and resolve on
         read.  Only the month partitions present in the batch are read back.
         """
+        if self.stored() is None:
+            self._write(history_rows(staged))
+            return
         # The batch is used twice (its months, then its rows): keep it so the raw files are
         # parsed once.
         batch = history_rows(staged).persist(StorageLevel.MEMORY_AND_DISK)
@@ -229,6 +232,9 @@ class HistoryTable:
         merging batches in another order, gives the same table.
         """
         batch = history_rows(staged.drop("landed_at") if "landed_at" in staged.columns else staged)
+        if self.stored() is None:
+            self._write(batch)
+            return
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self._merge_winners(batch)
