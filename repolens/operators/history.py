@@ -156,12 +156,14 @@ class HistoryTable:
 
         Files considered by an earlier load either were loaded or can no longer change the
         history, because every load rule is idempotent; skipping them keeps a monthly load
-        proportional to the newly landed files.  The filter reaches the Parquet scan.
+        proportional to the newly landed files.  Files stamped exactly at the recorded time
+        are staged again (harmless, for the same reason), so one landing at that instant after
+        the load is not missed.  The filter reaches the Parquet scan.
         """
         since = self.landed_through()
         if since is None:
             return files
-        return files.where(F.col("landed_at") > F.lit(since).cast("timestamp_ntz"))
+        return files.where(F.col("landed_at") >= F.lit(since).cast("timestamp_ntz"))
 
     def record_load(self, files: DataFrame) -> None:
         """Record that ``files`` have been loaded (after the load itself has committed)."""

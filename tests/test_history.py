@@ -103,10 +103,11 @@ def test_load_log_skips_files_already_loaded(spark):
     table.append_newer_than_mark(staging.stage(table.new_files(first), keep_lineage=True))
     table.record_load(first)
     new = table.new_files(files)
-    assert [r.path for r in new.collect()] == ["a/3.json"]
+    # The file at the recorded landing time is staged again; loading it again adds nothing.
+    assert sorted(r.path for r in new.collect()) == ["a/2.json", "a/3.json"]
     table.append_newer_than_mark(staging.stage(new, keep_lineage=True))
     table.record_load(new)
-    assert table.new_files(files).count() == 0
+    assert [r.path for r in table.new_files(files).collect()] == ["a/3.json"]
     assert sorted(r.stargazers_count for r in table.read().collect()) == [2, 3]
     # The load log inside the table folder is not read as table rows.
     raw = spark.read.parquet(table.path)
