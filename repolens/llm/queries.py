@@ -5,10 +5,13 @@ Each function takes the session and the folder of input tables and returns a Dat
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolens.llm import exact_dedup, license_scan, line_dedup, secret_scan
+from repolens.llm import exact_dedup, license_scan, line_dedup, ngram_join, packing, secret_scan
+from repolens.llm.frames import stored
 from repolens.sources.tables import read_table
 
 
@@ -47,3 +50,20 @@ def secrets(spark: SparkSession, tables: str) -> DataFrame:
     return found.select("doc_id", *map(count, base),
                         F.sha2(text_of(F.filter(spans, lambda x: x["kind"].isin(base))), 256).alias("base_sha256"),
                         text_of(spans).alias("spans"))
+
+
+def packed_sequences(spark: SparkSession, tables: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each document's tokens lie in training sequences of 2048 tokens.
+
+    ``tokenizer`` is a tokenizer file; without it, the byte-level one in ``TOKENIZER_DIR`` is used.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.token_pieces(read_table(spark, tables, "documents"), tokenizer)
+    placed = packing.place_pieces(stored(
+        pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "token-pieces"))
+    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Classes of documents that share four fifths of their five-word runs."""
+    return ngram_join.similarity_classes(read_table(spark, tables, "documents"))
