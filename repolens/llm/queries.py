@@ -10,7 +10,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolens.llm import exact_dedup, license_scan, line_dedup, ngram_join, packing, secret_scan
+from repolens.llm import (
+    decontamination,
+    exact_dedup,
+    license_scan,
+    line_dedup,
+    ngram_join,
+    packing,
+    quality,
+    secret_scan,
+    suffix_model,
+    warc,
+)
 from repolens.llm.frames import stored
 from repolens.sources.tables import read_table
 
@@ -67,3 +78,25 @@ def packed_sequences(spark: SparkSession, tables: str, tokenizer: str | None = N
 def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Classes of documents that share four fifths of their five-word runs."""
     return ngram_join.similarity_classes(read_table(spark, tables, "documents"))
+
+
+def text_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely each document's text is under a model of the other documents' words."""
+    return suffix_model.score_documents(read_table(spark, tables, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that hold a benchmark item or a long excerpt of one, up to small edits."""
+    return decontamination.find_passages(read_table(spark, tables, "documents"),
+                                         read_table(spark, tables, "benchmark"))
+
+
+def quality_grades(spark: SparkSession, tables: str) -> DataFrame:
+    """Grades of all documents, learned from the judgements on some of them."""
+    return quality.grade_documents(read_table(spark, tables, "documents"),
+                                   quality.ratings_of(read_table(spark, tables, "labels")), top=2, select=2)
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Web pages after a round trip through WARC archives."""
+    return warc.archive_round_trip(read_table(spark, tables, "pages"))
