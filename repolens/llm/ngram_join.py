@@ -9,7 +9,9 @@
 4. The Jaccard similarity of the remaining pairs is computed from their full shingle sets.
 
 Buckets are compared in blocks of at most about ``BLOCK`` documents a side, so a large bucket is
-spread over many tasks and no pair of it is left out.  Only pairs that pass step 3 become rows.
+spread over many tasks and no pair of it is left out.  A block reports for each document how many
+links it found and the smallest id that these lead to.  So every link counts, but a group of n
+near copies gives rows in proportion to n and not to its square.
 """
 
 from __future__ import annotations
@@ -96,9 +98,31 @@ def signature(hashes: np.ndarray) -> np.ndarray:
     return least.astype(np.uint16)
 
 
-def jaccard(a: np.ndarray, b: np.ndarray) -> float:
-    shared = len(np.intersect1d(a, b, assume_unique=True))
-    return shared / max(1, len(a) + len(b) - shared)
+def jaccard(i: np.ndarray, j: np.ndarray, texts: list[str]) -> np.ndarray:
+    """The similarity of each pair of row numbers, from the rows' whole shingle sets."""
+    rows, at = np.unique(np.concatenate((i, j)), return_inverse=True)
+    sets = [shingles(plain_words(texts[row])) for row in rows]
+    sizes = np.array([len(x) for x in sets])
+    i, j = at[:len(i)], at[len(i):]
+    shared = np.zeros(len(i), np.int64)
+    order = np.argsort(i, kind="stable")
+    for same in np.split(order, np.flatnonzero(np.diff(i[order])) + 1):
+        own = sets[i[same[0]]]
+        others = np.concatenate([sets[k] for k in j[same]])
+        found = own[np.minimum(np.searchsorted(own, others), len(own) - 1)] == others
+        shared[same] = np.add.reduceat(found, np.cumsum(sizes[j[same]]) - sizes[j[same]], dtype=np.int64)
+    return shared / (sizes[i] + sizes[j] - shared)
+
+
+def smallest_linked(count: int, ids: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """For each of ``count`` rows, the smallest id that it reaches over the links i - j."""
+    least = ids.copy()
+    while True:
+        before = least.copy()
+        np.minimum.at(least, i, before[j])
+        np.minimum.at(least, j, before[i])
+        if (least == before).all():
+            return least
 
 
 @cache
@@ -173,20 +197,27 @@ def _compare(threshold: float):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows arrive sorted by block; a block may go on in the next batch."""
         def found(table: pa.Table) -> pa.RecordBatch:
-            key, low, high, ids, sizes, band, part = (
-                table[c].to_numpy() for c in ("key", "low", "high", "id", "size", "band", "part"))
+            key, low, high, ids, sizes, copies, band, part = (table[c].to_numpy() for c in (
+                "key", "low", "high", "id", "size", "copies", "band", "part"))
             values = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(-1, VALUES)
             bands = values.view(np.uint64)
             new = (key[1:] != key[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])
             cuts = np.concatenate(([0], np.flatnonzero(new) + 1, [len(ids)]))
-            out = [np.empty((2, 0), np.int64)]
+            pairs = [np.empty((2, 0), np.int64)]
             for i, j in _row_pairs(cuts, part != low, (low == high)[cuts[:-1]]):
                 i, j = similar_pairs(i, j, sizes, values, threshold)
                 # Two documents can share several bands; the first one reports the pair.
                 first = (bands[i] == bands[j]).argmax(axis=1) == band[i]
-                out.append(np.sort(np.stack((ids[i[first]], ids[j[first]])), axis=0))
-            a, b = np.concatenate(out, axis=1)
-            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+                pairs.append(np.stack((i[first], j[first])))
+            i, j = np.concatenate(pairs, axis=1)
+            if len(i):
+                near = jaccard(i, j, table["text"].to_pylist()) >= threshold
+                i, j = i[near], j[near]
+            links = np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))
+            linked = links > 0
+            least = smallest_linked(len(ids), ids, i, j)
+            return pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(links[linked].astype(np.int64)),
+                                               pa.array(least[linked])], ["id", "links", "least"])
 
         rest = None
         for batch in batches:
@@ -204,83 +235,47 @@ def _compare(threshold: float):
     return compare
 
 
-def _verify(threshold: float):
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: tuple = (None, None)
-        for batch in batches:
-            a, b, similarity = [], [], []
-            for x, y, text_x, text_y in text_rows([batch]):
-                if known[0] != x:
-                    known = x, shingles(plain_words(text_x))
-                value = jaccard(known[1], shingles(plain_words(text_y)))
-                if value >= threshold:
-                    a.append(x)
-                    b.append(y)
-                    similarity.append(value)
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()),
-                                              pa.array(similarity, pa.float64())], ["a", "b", "similarity"])
-
-    return verify
-
-
-def similar_documents(docs: DataFrame, threshold: float = SIMILARITY) -> tuple[DataFrame, DataFrame]:
-    """Pairs of similar documents among ``docs`` (``doc_id, text``), and who they stand for.
-
-    The first result has a row ``a, b, similarity`` for each pair of different representatives
-    that reaches the threshold, the second a row ``doc_id, representative, copies`` per document.
-    Documents with the same words in the same order share a representative, the smallest id of
-    them; so do texts without words.
+def similarity_classes(docs: DataFrame, threshold: float = SIMILARITY, id_col: str = "doc_id",
+                       text_col: str = "text") -> DataFrame:
+    """One row per document: ``doc_id, class_id, n_links``.
+
+    A class holds the documents that are linked directly or through others, and is named by its
+    smallest id; ``n_links`` counts the documents that reach the threshold with this one.  Null
+    texts count as empty, texts without words are copies of each other, and an id that occurs
+    with several texts is compared by one of them.
     """
-    features = stored(docs.select("doc_id", "text").mapInArrow(
+    rows = docs.select(docs[id_col].cast("long").alias("doc_id"), whole_text(docs[text_col]).alias("text"))
+    features = stored(rows.mapInArrow(
         _features, "doc_id long, words binary, size int, signature binary"), "shingle-signatures")
     groups = stored(features.groupBy("words").agg(F.min("doc_id").alias("representative"),
                                                   F.count(F.lit(1)).alias("copies")), "same-words")
-    members = features.join(groups, "words").select("doc_id", "representative", "copies")
-    chosen = stored(features.join(groups.where("representative is not null"), "words")
+    chosen = stored(features.join(groups, "words")
                     .where((F.col("doc_id") == F.col("representative")) & (F.col("size") > 0))
-                    .select("doc_id", "size", "signature").dropDuplicates(["doc_id"]), "representatives")
+                    .select(F.col("doc_id").alias("id"), "size", "signature", "copies")
+                    .dropDuplicates(["id"]), "representatives")
 
     band = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(
         F.substring("signature", i * (2 * ROWS) + 1, F.lit(2 * ROWS)), i))).alias("band", "key")
-    buckets = chosen.select(F.col("doc_id").alias("id"), band)
+    buckets = chosen.select("id", band)
     shared = (buckets.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
               .select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("parts")))
     part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    blocks = (buckets.join(shared, "key").withColumn("part", part)
-              .select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-              .select("id", "band", "key", "part", F.least("part", "other").alias("low"),
-                      F.greatest("part", "other").alias("high")))
+    blocks = stored(buckets.join(shared, "key").withColumn("part", part)
+                    .select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+                    .select("id", "band", "key", "part", F.least("part", "other").alias("low"),
+                            F.greatest("part", "other").alias("high")), "signature-blocks")
     at = ["key", "low", "high"]
-    candidates = stored(
-        blocks.join(chosen.withColumnRenamed("doc_id", "id"), "id").repartition(*at)
-        .sortWithinPartitions(*at).mapInArrow(_compare(threshold), "a long, b long"), "candidate-pairs")
-
-    involved = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = stored(docs.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
-    pairs = (candidates.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
-             .select("a", "b", "text_a", "text_b")
-             .mapInArrow(_verify(threshold), "a long, b long, similarity double"))
-    return stored(pairs, "similar-pairs"), members
-
-
-def similarity_classes(docs: DataFrame, threshold: float = SIMILARITY, id_col: str = "doc_id",
-                       text_col: str = "text") -> DataFrame:
-    """One row per document: ``doc_id, class_id, n_links``.
-
-    A class holds the documents that are linked directly or through others, and is named by its
-    smallest id; ``n_links`` counts the documents that reach the threshold with this one.  Null
-    texts count as empty, texts without words are copies of each other, and an id that occurs
-    with several texts is compared by one of them.
-    """
-    rows = docs.select(docs[id_col].cast("long").alias("doc_id"), whole_text(docs[text_col]).alias("text"))
-    pairs, members = similar_documents(rows, threshold)
-    both = pairs.select("a", "b").union(pairs.select("b", "a"))
-    sizes = members.where(F.col("doc_id") == F.col("representative")).select(
-        F.col("representative").alias("b"), "copies").distinct()
-    links = both.join(sizes, "b").groupBy("a").agg(F.sum("copies").alias("others"))
-    classes = links.join(connected_components(pairs.select("a", "b")), links["a"] == F.col("node"))
-    named = classes.select(F.col("a").alias("representative"), "others", "component")
-    return members.join(named, "representative", "left").select(
+    # A merge join at any size: the texts are dealt out by id once, whatever the number of blocks.
+    texts = rows.join(blocks.select(F.col("id").alias("doc_id")).distinct().hint("merge"), "doc_id", "left_semi")
+    compared = (blocks.join(chosen, "id")
+                .join(texts.dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "id").hint("merge"), "id")
+                .repartition(*at).sortWithinPartitions(*at))
+    links = stored(compared.mapInArrow(_compare(threshold), "id long, links long, least long"), "links")
+
+    named = (links.groupBy("id").agg(F.sum("links").alias("others"))
+             .join(connected_components(links.select("id", "least")).toDF("id", "component"), "id", "left")
+             .withColumnRenamed("id", "representative"))
+    return features.join(groups, "words").join(named, "representative", "left").select(
         "doc_id", F.coalesce("component", "representative").alias("class_id"),
         (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
 
