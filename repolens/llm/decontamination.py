@@ -18,8 +18,10 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repolens.llm.frames import stored, text_rows, whole_text
@@ -151,42 +153,55 @@ class Passages:
             yield int(self.items[w]), start, stop, wrong
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """Benchmark items that documents hold: ``doc_id, item_id, start, stop, edits``.
+def passage_blocks(benchmark: DataFrame, item_col: str = "item_id", text_col: str = "text") -> Iterator[Broadcast]:
+    """The benchmark's passages in broadcasts of about ``BLOCK_CHARS`` characters each.
 
-    One row per document and item; the span covers all windows of the item that were found, in
-    code points, and ``edits`` adds up their edits.  Null texts count as empty.  Items of fewer
-    than ``LEAST_CHARS`` characters are too short to tell a copy from chance and are not searched.
+    Items of fewer than ``LEAST_CHARS`` characters are too short to tell a copy from chance and
+    are left out.
     """
-    schema = "doc_id long, item_id long, start long, stop long, edits long"
     items = stored(benchmark.select(benchmark[item_col].cast("long").alias("item_id"),
-                                    whole_text(benchmark[item_text_col]).alias("text"))
+                                    whole_text(benchmark[text_col]).alias("text"))
                    .where(F.length("text") >= LEAST_CHARS).distinct(), "benchmark-items")
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = -(-total // BLOCK_CHARS) or 1
-    texts = docs.select(docs[id_col].cast("long").alias("doc_id"), whole_text(docs[text_col]).alias("text"))
-
-    def search(block: int) -> DataFrame:
+    blocks = -(-total // BLOCK_CHARS)
+    for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        index = docs.sparkSession.sparkContext.broadcast(
+        yield benchmark.sparkSession.sparkContext.broadcast(
             Passages.of([(r.item_id, r.text) for r in part.toLocalIterator()]))
 
+
+def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Benchmark items that documents hold: ``doc_id, item_id, start, stop, edits``.
+
+    One row per document and item; the span covers all windows of the item that were found, in
+    code points, and ``edits`` adds up their edits.  Null texts count as empty.
+    """
+    schema = "doc_id long, item_id long, start long, stop long, edits long"
+    texts = docs.select(docs[id_col].cast("long").alias("doc_id"), whole_text(docs[text_col]).alias("text"))
+
+    def search(block: Broadcast) -> DataFrame:
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 rows = [(doc_id, *found) for doc_id, text in text_rows([batch])
-                        for found in index.value.find(text)]
+                        for found in block.value.find(text)]
                 columns = list(zip(*rows, strict=True)) or [[]] * 5
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
                                                  ["doc_id", "item_id", "start", "stop", "edits"])
 
         return texts.mapInArrow(find, schema)
 
-    return (reduce(DataFrame.union, map(search, range(blocks))).groupBy("doc_id", "item_id")
+    none = docs.sparkSession.createDataFrame([], schema)
+    return (reduce(DataFrame.union, map(search, passage_blocks(benchmark)), none).groupBy("doc_id", "item_id")
             .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.sum("edits").alias("edits")))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark passage, with all columns."""
-    leaks = stored(find_passages(docs, benchmark).select("doc_id").distinct(), "contaminated")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    def clean(block: Broadcast) -> Column:
+        @F.pandas_udf("boolean")
+        def holds_none(texts: pd.Series) -> pd.Series:
+            return pd.Series([next(block.value.find(t), None) is None for t in texts], dtype=bool)
+
+        return holds_none(whole_text(docs["text"]))
+
+    return reduce(DataFrame.where, map(clean, passage_blocks(benchmark)), docs)

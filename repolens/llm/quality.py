@@ -18,8 +18,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repolens.llm.frames import stored, text_rows, whole_text
@@ -29,6 +30,7 @@ SLOTS = 1 << 18
 PENALTY = 2e-4
 ROUNDS = 200
 REMEMBERED = 500_000
+LEAST_CHANCE = 0.5
 MARKS = re.compile(r"[^\w\s]{2,}|[|<>{}\[\]\\~^=*#$%&@_]")
 
 
@@ -125,17 +127,13 @@ def fit_grades(slots: list[np.ndarray], grades: np.ndarray, top: int) -> GradeMo
     return GradeModel(weights, t)
 
 
-def grade_documents(docs: DataFrame, ratings: DataFrame, top: int, select: int, least_chance: float = 0.5,
-                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document: ``doc_id, expected_grade, chance, kept``.
+def fit_on_ratings(docs: DataFrame, ratings: DataFrame, top: int, id_col: str = "doc_id",
+                   text_col: str = "text") -> GradeModel:
+    """Fit the model on the rated documents.
 
     ``ratings`` has ``doc_id, grade`` with grades from 0 to ``top``; rows with nulls are ignored
-    and, where they are many, the ``SAMPLE`` with the smallest id hashes are used.  ``chance`` is
-    the probability of grade ``select`` or better, and a document is kept if it is at least
-    ``least_chance``.  A null text counts as empty.
+    and, where they are many, the ``SAMPLE`` with the smallest id hashes are used.
     """
-    texts = docs.select(docs[id_col].cast("long").alias("doc_id"), whole_text(docs[text_col]).alias("text"))
-
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(grade, features(text)) for text, grade in text_rows([batch])]
@@ -146,22 +144,36 @@ def grade_documents(docs: DataFrame, ratings: DataFrame, top: int, select: int,
     chosen = (ratings.where(F.col("doc_id").isNotNull() & F.col("grade").between(0, top))
               .select("doc_id", F.col("grade").cast("int").alias("grade"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE))
+    texts = docs.select(docs[id_col].cast("long").alias("doc_id"), whole_text(docs[text_col]).alias("text"))
     # Both the join and the collected features are bounded by SAMPLE.
     examples = (texts.join(F.broadcast(stored(chosen, "rated-sample")), "doc_id").select("text", "grade")
                 .mapInArrow(extract, "grade int, slots binary").collect())
-    model = fit_grades([np.frombuffer(r.slots, np.int32) for r in examples],
-                       np.array([r.grade for r in examples], np.int64), top)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return fit_grades([np.frombuffer(r.slots, np.int32) for r in examples],
+                      np.array([r.grade for r in examples], np.int64), top)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chances = [shared.value.at_least(features(text)) for _, text in text_rows([batch])]
-            reached = np.array([c[select - 1] for c in chances], float)
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([float(c.sum()) for c in chances], pa.float64()), pa.array(reached),
-                 pa.array(reached >= least_chance)], ["doc_id", "expected_grade", "chance", "kept"])
 
-    return texts.mapInArrow(score, "doc_id long, expected_grade double, chance double, kept boolean")
+def grades(text: Column, model: GradeModel, select: int) -> Column:
+    """A struct of the text's ``expected_grade`` and its ``chance`` of grade ``select`` or better."""
+    shared = SparkSession.active().sparkContext.broadcast(model)
+
+    @F.pandas_udf("expected_grade double, chance double")
+    def grade(texts: pd.Series) -> pd.DataFrame:
+        chances = np.array([shared.value.at_least(features(t)) for t in texts]).reshape(len(texts), -1)
+        return pd.DataFrame({"expected_grade": chances.sum(axis=1), "chance": chances[:, select - 1]})
+
+    return grade(whole_text(text))
+
+
+def grade_documents(docs: DataFrame, ratings: DataFrame, top: int, select: int, least_chance: float = LEAST_CHANCE,
+                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per document: ``doc_id, expected_grade, chance, kept``.
+
+    ``chance`` is the probability of grade ``select`` or better, and a document is kept if it is at
+    least ``least_chance``.  A null text counts as empty.  Without ratings all grades are guesses.
+    """
+    model = fit_on_ratings(docs, ratings, top, id_col, text_col)
+    graded = docs.select(docs[id_col].alias("doc_id"), grades(docs[text_col], model, select).alias("g"))
+    return graded.select("doc_id", "g.*", (F.col("g.chance") >= least_chance).alias("kept"))
 
 
 def ratings_of(labels: DataFrame) -> DataFrame:
@@ -171,6 +183,5 @@ def ratings_of(labels: DataFrame) -> DataFrame:
 
 def drop_low_grades(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without documents that are probably poor or toxic, with all columns."""
-    graded = grade_documents(docs, ratings_of(labels), top=2, select=2)
-    low = stored(graded.where(~F.col("kept")).select("doc_id").distinct(), "low-grades")
-    return docs.join(low, "doc_id", "left_anti").select(*docs.columns)
+    model = fit_on_ratings(docs, ratings_of(labels), top=2)
+    return docs.where(grades(docs["text"], model, select=2)["chance"] >= LEAST_CHANCE)
