@@ -42,7 +42,8 @@ def parse_utc_timestamp(text: Column) -> Column:
     An offset is applied (``+02:00`` shifts to UTC); text without one is read as UTC.  Needs a
     UTC session time zone, which every job sets.
     """
-    return F.when(text.rlike(ISO_DATETIME), F.try_to_timestamp(text)).cast("timestamp_ntz")
+    with_seconds = F.regexp_replace(text, r"^(.{10}[T ]\d{2}:\d{2})(?!:)", "$1:00")
+    return F.when(text.rlike(ISO_DATETIME), F.try_to_timestamp(with_seconds)).cast("timestamp_ntz")
 
 
 def days_since(ts: Column, as_of: dt.date) -> Column:

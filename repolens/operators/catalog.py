@@ -26,9 +26,8 @@ def _authority(url: Column) -> Column:
 
 
 def _path_segments(url: Column) -> Column:
-    """Non-empty '/'-separated parts of the path; query, fragment and ';params' ignored."""
+    """Non-empty '/'-separated parts of the path; query and fragment ignored."""
     path = F.regexp_extract(url, _SCHEME + r"[^/?#]*([^?#]*)", 1)
-    path = F.regexp_replace(path, r";[^/]*$", "")
     return F.filter(F.split(path, "/"), lambda s: s != "")
 
 

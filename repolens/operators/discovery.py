@@ -10,33 +10,28 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from repolens.operators.ordering import number_rows
+from repolens.operators.staging import is_one_object, one_object
 
 SEARCH_BODY_SCHEMA = T.StructType([
     T.StructField("total_count", T.LongType()),
     T.StructField("incomplete_results", T.BooleanType()),
     T.StructField("items", T.ArrayType(T.StructType([T.StructField("html_url", T.StringType())]))),
-    T.StructField("_corrupt_record", T.StringType()),
 ])
 
 
-def _object_body(body: Column, parsed: Column) -> Column:
-    return (F.when(body.isNull() | parsed.isNull(), F.lit(False))
-            .when(parsed["_corrupt_record"].isNull(), F.lit(True))
-            .otherwise(F.json_object_keys(body).isNotNull()))
-
-
 def search_hits(responses: DataFrame) -> DataFrame:
     """One row per counted item with a non-empty ``html_url``: response, page, position, url."""
-    parsed = F.from_json("body", SEARCH_BODY_SCHEMA,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    pages = responses.withColumn("_b", parsed)
+    # The one-row generator keeps the parse from being repeated for each field that is read.
+    parsed = one_object(F.col("body"), SEARCH_BODY_SCHEMA)
+    pages = (responses.select("*", F.inline(F.array(F.struct(parsed.alias("_bodies")))))
+             .withColumn("_b", F.get("_bodies", F.lit(0))))
     n_items = F.coalesce(F.size("_b.items"), F.lit(-1))
-    ok = F.coalesce(F.col("http_status") == 200, F.lit(False)) & _object_body(F.col("body"), F.col("_b"))
+    ok = F.coalesce(F.col("http_status") == 200, F.lit(False)) & is_one_object(F.col("_bodies"))
     pages = pages.withColumn("_counts", ok & (n_items > 0)).withColumn(
         "_terminal", ~F.col("_counts") | (n_items < F.col("per_page")))
     group = ["search_run", "query"]

@@ -19,7 +19,7 @@ import uuid
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import types as T
 
 from repolens import schemas as S
 from repolens.sources import files
@@ -45,14 +45,14 @@ def current_rows(history: DataFrame) -> DataFrame:
     return newest_per_key(history, ["meta_full_name"], newest_first())
 
 
-def name_changes(history: DataFrame) -> DataFrame:
-    """Repositories (by API id) seen under more than one name in the history.
+def name_changes(snapshots: DataFrame) -> DataFrame:
+    """Repositories (by API id) seen under more than one name in ``snapshots``.
 
     One row per id and spelling: first and last fetch under that spelling, its snapshot
     count, and how many spellings the id has.  Rows are aggregated per (id, name) first, so
     the window per id sees only a repository's few spellings.
     """
-    names = (history.where(F.col("id") != 0)
+    names = (snapshots.where(F.col("id") != 0)
              .groupBy("id", "meta_full_name")
              .agg(F.min("meta_fetched_at").alias("first_fetched_at"),
                   F.max("meta_fetched_at").alias("last_fetched_at"),
@@ -100,10 +100,9 @@ class HistoryTable:
         # until the next write to the table.
         if self._stored is not None:
             return self._stored
-        try:
-            df = self.spark.read.option("mergeSchema", "true").parquet(self.path)
-        except AnalysisException:
+        if not files.has_partitions(self.spark, self.path, "meta_snapshot_month"):
             return None
+        df = self.spark.read.option("mergeSchema", "true").parquet(self.path)
         known = set(S.HISTORY_COLUMNS) | {S.SOURCE_PATH}
         extras = [f for f in df.schema.fields if f.name not in known]
         cols = [F.col(c) for c in S.HISTORY_COLUMNS]
@@ -119,10 +118,11 @@ class HistoryTable:
         return [c for c in df.columns if c not in known]
 
     def read(self, lineage: bool = False) -> DataFrame:
-        """Newest row per key; ``lineage`` keeps ``source_path``."""
+        """Newest row per key, none before the first load; ``lineage`` keeps ``source_path``."""
         df = self.stored()
         if df is None:
-            raise FileNotFoundError(f"no history at {self.path}")
+            schema = T.StructType([*S.HISTORY_SCHEMA.fields, T.StructField(S.SOURCE_PATH, T.StringType())])
+            df = self.spark.createDataFrame([], schema)
         rows = history_rows(df)
         return rows if lineage else rows.drop(S.SOURCE_PATH)
 
@@ -143,40 +143,30 @@ class HistoryTable:
         # A folder starting with '_' is not read as part of the table.
         return f"{self.path}/_loads"
 
-    def landed_through(self) -> dt.datetime | None:
-        """Latest landing time of the files already considered by a recorded load."""
-        try:
-            log = self.spark.read.parquet(self._log_path)
-        except AnalysisException:
-            return None
-        return log.agg(F.max("landed_through")).first()[0]
+    def loaded_paths(self) -> DataFrame:
+        """``path`` of every file that a recorded load has considered."""
+        if not files.exists(self.spark, self._log_path):
+            return self.spark.createDataFrame([], "path string")
+        return self.spark.read.schema("path string").parquet(self._log_path)
 
-    def new_files(self, files: DataFrame) -> DataFrame:
-        """Files that landed after the last recorded load (all files before the first).
+    def new_files(self, landed: DataFrame) -> DataFrame:
+        """The files that no recorded load has considered, whenever they landed.
 
-        Files considered by an earlier load either were loaded or can no longer change the
-        history, because every load rule is idempotent; skipping them keeps a monthly load
-        proportional to the newly landed files.  Files stamped exactly at the recorded time
-        are staged again (harmless, for the same reason), so one landing at that instant after
-        the load is not missed.  The filter reaches the Parquet scan.
+        A file considered before was loaded or can no longer change the history, because every
+        load rule is idempotent.  Skipping it keeps a monthly load proportional to the new files.
         """
-        since = self.landed_through()
-        if since is None:
-            return files
-        return files.where(F.col("landed_at") >= F.lit(since).cast("timestamp_ntz"))
-
-    def record_load(self, files: DataFrame) -> None:
-        """Record that ``files`` have been loaded (after the load itself has committed)."""
-        row = files.agg(F.max("landed_at").alias("landed_through"),
-                        F.count(F.lit(1)).alias("files"))
-        row = row.where(F.col("landed_through").isNotNull()).withColumn(
-            "recorded_at", F.current_timestamp().cast("timestamp_ntz"))
-        row.write.mode("append").parquet(self._log_path)
+        return landed.join(self.loaded_paths(), "path", "left_anti").select(*landed.columns)
+
+    def record_load(self, landed: DataFrame) -> None:
+        """Record that ``landed`` has been loaded (after the load itself has committed)."""
+        landed.select("path").distinct().write.mode("append").parquet(self._log_path)
 
     # -- writing ------------------------------------------------------------------------------
     def _write(self, rows: DataFrame) -> None:
         if "landed_at" in rows.columns:
             rows = rows.drop("landed_at")
+        # Each month's rows meet in as few tasks as their size allows, which keeps files large.
+        rows = rows.hint("rebalance", F.col("meta_snapshot_month"))
         rows.write.mode("append").partitionBy("meta_snapshot_month").parquet(self.path)
         self._stored = None
 
@@ -274,7 +264,8 @@ class HistoryTable:
 
     def _rewrite(self, rows: DataFrame) -> None:
         staging_dir = f"{self.path}_rewrite_{uuid.uuid4().hex[:12]}"
-        rows.write.mode("overwrite").partitionBy("meta_snapshot_month").parquet(staging_dir)
+        (rows.hint("rebalance", F.col("meta_snapshot_month")).write.mode("overwrite")
+         .partitionBy("meta_snapshot_month").parquet(staging_dir))
         (self.spark.read.parquet(staging_dir).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("meta_snapshot_month")
          .parquet(self.path))

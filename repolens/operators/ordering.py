@@ -2,9 +2,9 @@
 
 A window with ``orderBy`` and no ``partitionBy`` moves every row to a single partition.  Here
 the rows are instead range-partitioned on the order (balanced by sampling, so a value shared by
-many rows is split by the tie-breaking columns), the partition of each row is pinned by a
-checkpoint, per-partition counts (one row per partition) give each partition its offset, and a
-window per partition numbers the rows inside it.
+many rows is split by the tie-breaking columns), every range is
+sorted and pinned by a checkpoint, and per-partition counts (one row per partition) give each
+partition the offset to add to its rows' places.
 """
 
 from __future__ import annotations
@@ -27,17 +27,19 @@ def number_rows(df: DataFrame, order: list[Column], name: str, partitions: int |
     # Without a fixed count, adaptive execution may merge neighbouring ranges; merged ranges
     # are still contiguous, so partition ids stay in order.
     ranged_input = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
-    ranged = (ranged_input
-              .withColumn("_part", F.spark_partition_id())
-              .checkpoint(eager=True))
+    # An increasing id holds the partition above its lower 33 bits and the row's place in them.
+    ranged = (ranged_input.sortWithinPartitions(*order)
+              .withColumn("_id", F.monotonically_increasing_id())
+              .checkpoint(eager=True)
+              .withColumn("_part", F.shiftright("_id", 33)))
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a single-partition window over at most ``n`` rows.
     offsets = counts.select(
         "_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
-    within = Window.partitionBy("_part").orderBy(*order)
+    place = F.col("_id").bitwiseAND((1 << 33) - 1) + 1
     return (ranged.join(F.broadcast(offsets), "_part")
-            .withColumn(name, (F.col("_offset") + F.row_number().over(within)).cast("long"))
-            .drop("_part", "_offset"))
+            .withColumn(name, (F.col("_offset") + place).cast("long"))
+            .drop("_part", "_offset", "_id"))
 
 
 def max_before(df: DataFrame, order_col: str, value_col: str, name: str,

@@ -85,9 +85,12 @@ def _total(counts: list[Column]) -> Column:
 def _double_text(c: Column) -> Column:
     """Decimal text of a double that reads back as the same double (no exponent)."""
     plain = (F.abs(c) < 1e7) & ((F.abs(c) >= 1e-3) | (c == 0))
-    fixed = F.regexp_replace(F.regexp_replace(c.cast("decimal(38,12)").cast("string"), "0+$", ""),
-                             r"\.$", ".0")
-    return F.when(plain, c.cast("string")).otherwise(fixed)
+
+    def digits(kind: str) -> Column:
+        return F.regexp_replace(F.regexp_replace(c.try_cast(kind).cast("string"), "0+$", ""), r"\.$", ".0")
+
+    return (F.when(plain, c.cast("string")).when(F.abs(c) < 1e-3, digits("decimal(38,30)"))
+            .otherwise(digits("decimal(38,12)")))
 
 
 def format_cell(c: Column, ctype: T.DataType) -> Column:
@@ -119,37 +122,31 @@ def sort_columns(contract: S.Contract) -> list[Column]:
 
 # -- CSV export and read-back -------------------------------------------------------------------
 
-def export_csv(df: DataFrame, contract: S.Contract, folder: str, max_part_rows: int = 1_000_000) -> int:
-    """Write ``df`` as ``folder/<dataset>.csv`` in contract order and sort; return its rows.
+def export_csv(df: DataFrame, contract: S.Contract, folder: str) -> int:
+    """Write ``df`` as the file ``folder/<dataset>.csv`` in contract order and sort; return its rows.
 
-    Within the row cap (at most a few MiB) the dataset is one file written by one task.  A
-    dataset over its cap is still written whole, never truncated, as a folder of sorted part
-    files written in parallel; the budget check then reports it.
+    The dataset is always one whole file, written by one task that sorts on disk if it has to.
+    Row and byte caps are for the audit: a dataset over its cap is reported there, not cut here.
     """
-    rows = df.count()
     cells = [format_cell(F.col(n), t).alias(n) for n, t in contract.columns]
-    if rows <= contract.max_rows:
-        ordered = df.repartition(1).sortWithinPartitions(*sort_columns(contract)).select(*cells)
-        fsys.write_single_file(ordered, folder, contract.file_name, "csv", CSV_WRITE_OPTIONS)
-    else:
-        ordered = df.orderBy(*sort_columns(contract)).select(*cells)
-        (ordered.write.mode("overwrite").options(**CSV_WRITE_OPTIONS)
-         .option("maxRecordsPerFile", max_part_rows).csv(f"{folder.rstrip('/')}/{contract.file_name}"))
-    return rows
+    ordered = df.repartition(1).sortWithinPartitions(*sort_columns(contract)).select(*cells)
+    fsys.write_single_file(ordered, folder, contract.file_name, "csv", CSV_WRITE_OPTIONS)
+    return df.count()
 
 
 def read_published(spark: SparkSession, folder: str, contract: S.Contract) -> DataFrame:
     """Typed read-back of a published dataset, as the dashboard loads it.
 
     Cells are read as text (failing on malformed rows), then cast strictly to the contract
-    types.  An empty optional cell (such as a description) reads as NULL.
+    types; a value of another type or an empty required cell fails.  An empty optional cell (such
+    as a description) reads as NULL.
     """
     text_schema = T.StructType([T.StructField(n, T.StringType()) for n in contract.column_names])
     raw = spark.read.options(**CSV_READ_OPTIONS).schema(text_schema).csv(
         f"{folder.rstrip('/')}/{contract.file_name}")
     cols = []
     for name, ctype in contract.columns:
-        c = F.col(name)
+        c = F.coalesce(F.col(name), F.lit(""))
         kind = ctype.typeName()
         if kind in ("timestamp", "timestamp_ntz"):
             v = parse_utc_timestamp(c)
@@ -157,9 +154,13 @@ def read_published(spark: SparkSession, folder: str, contract: S.Contract) -> Da
             v = c
         else:
             v = c.cast(ctype)
-        if name in contract.optional or kind != "string":
-            v = F.when(c == "", F.lit(None).cast(ctype)).otherwise(v)
-        cols.append(v.cast(ctype).alias(name))
+        v = v.cast(ctype)
+        wrong = F.raise_error(F.concat(F.lit(f"{contract.file_name}: {name} cannot be "), c)).cast(ctype)
+        if name in contract.optional:
+            v = F.when(c == "", F.lit(None).cast(ctype)).when(v.isNull(), wrong).otherwise(v)
+        else:
+            v = F.when((c == "") | v.isNull(), wrong).otherwise(v)
+        cols.append(v.alias(name))
     return raw.select(*cols)
 
 

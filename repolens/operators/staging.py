@@ -12,25 +12,26 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from repolens import schemas as S
 from repolens.functions.columns import parse_utc_timestamp
 
-BOM = "\ufeff"
 REASON = "reject_reason"
 INVALID_JSON, NOT_REPOSITORY, NO_FETCH_TIME = "invalid_json", "not_repository", "no_fetch_time"
 
 
-def _is_json_object(body: Column, parsed: Column) -> Column:
-    """True when ``body`` is one JSON object.
+def one_object(body: Column, schema: T.StructType) -> Column:
+    """``body`` parsed as a list of the objects in it; use it with ``is_one_object``.
 
-    ``from_json`` flags syntax errors and type mismatches alike in the corrupt-record field; a
-    second, key-only parse settles the (rare) flagged rows, so clean rows are parsed once.
+    Reading the text between square brackets makes the parser reach its end, so text after the
+    object, a second object or a cut-off one is noticed.  Fields of a wrong type read as null.
     """
-    return (F.when(body.startswith(BOM), F.lit(False))
-            .when(parsed.isNull(), F.lit(False))
-            .when(parsed[S.CORRUPT].isNull(), F.lit(True))
-            .otherwise(F.json_object_keys(body).isNotNull()))
+    return F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(schema))
+
+
+def is_one_object(parsed: Column) -> Column:
+    return F.coalesce((F.size(parsed) == 1) & F.get(parsed, F.lit(0)).isNotNull(), F.lit(False))
 
 
 def parse_envelopes(files: DataFrame, full: bool = False, added: dict | None = None,
@@ -39,14 +40,14 @@ def parse_envelopes(files: DataFrame, full: bool = False, added: dict | None = N
 
     ``columns`` limits the parsed ``data`` fields to those the named history columns need.
     """
-    parsed = F.from_json("body", S.envelope_schema(full, added, columns),
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": S.CORRUPT})
+    parsed = one_object(F.col("body"), S.envelope_schema(full, added, columns))
     # The parse sits inside a one-row generator: filters on its fields stay above it, so
     # Catalyst cannot push them down and inline ``from_json`` once per referenced field.
     others = [c for c in files.columns]
-    df = files.select(*others, F.inline(F.array(F.struct(parsed.alias("env")))))
+    df = (files.select(*others, F.inline(F.array(F.struct(parsed.alias("envs")))))
+          .withColumn("env", F.get("envs", F.lit(0))))
     fetched = parse_utc_timestamp(F.col("env._meta.fetched_at"))
-    reason = (F.when(~_is_json_object(F.col("body"), F.col("env")), F.lit(INVALID_JSON))
+    reason = (F.when(~is_one_object(F.col("envs")), F.lit(INVALID_JSON))
               .when(~F.coalesce(F.col("env._meta.entity") == "repository", F.lit(False)),
                     F.lit(NOT_REPOSITORY))
               .when(fetched.isNull(), F.lit(NO_FETCH_TIME)))
@@ -165,10 +166,13 @@ def normalize(files: DataFrame) -> DataFrame:
     for name in S.DATA_STRINGS:
         cols.append(_text(F.col(f"{data}.{name}")).alias(name))
     for name in S.DATA_NULLABLE_STRINGS:
-        cols.append(F.col(f"{data}.{name}").alias(name))
+        # Null only for an explicit JSON null; an absent field is empty text.
+        absent = ~F.coalesce(F.array_contains(F.json_object_keys(F.get_json_object("body", "$.data")), name),
+                             F.lit(False))
+        cols.append(F.when(absent, F.lit("")).otherwise(F.col(f"{data}.{name}")).alias(name))
     for name in S.DATA_RAW_OBJECTS:
-        obj = F.col(f"{data}.{name}")
-        cols.append(F.coalesce(F.to_json(obj), F.lit("")).alias(f"{name}_json"))
+        # The object as received, with keys that no column has and with nulls.
+        cols.append(F.coalesce(F.get_json_object("body", f"$.data.{name}"), F.lit("")).alias(f"{name}_json"))
     for prefix in ["owner", "organization"]:
         for name in S.ACCOUNT_LONGS:
             cols.append(_count(F.col(f"{data}.{prefix}.{name}")).alias(f"{prefix}_{name}"))

@@ -9,15 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from repolens.operators import catalog as C
 from repolens.operators import discovery as D
 from repolens.session import new_work_dir, use_utc
 from repolens.settings import DEFAULT, RunSettings
 from repolens.sources.catalog import catalog_scan as _catalog_scan
+from repolens.sources.files import exists, has_partitions
 from repolens.sources.snapshots import snapshot_files
-from repolens.sources.tables import read_table
+from repolens.sources.tables import materialize, read_table
 
 
 def _catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,15 +65,20 @@ def discovery_refresh(spark: SparkSession, tables_dir: str, settings: RunSetting
     """Merge newly found URLs into the catalog and write the merged catalog.
 
     Existing entries come first in line order, added URLs follow in first-seen order.  The
-    merged catalog is written as ``(line_no, url)`` to ``catalog_out`` (a fresh work folder
-    by default); running discovery again on it adds nothing.
+    catalog is kept as ``(line_no, url)`` in ``catalog_out`` (a fresh work folder by default): the
+    first run copies the input catalog there, and later ones append what is new.  The counts found,
+    added and existed are written beside it, in ``<catalog_out>_report``.
     """
     use_utc(spark)
-    existing = _catalog(spark, tables_dir)
-    found = D.distinct_hits(_hits(spark, tables_dir))
-    merged = D.merged_catalog(existing, D.new_urls(found, existing))
     out = catalog_out or new_work_dir(spark, "catalog") + "/url_catalog.parquet"
-    merged.select(F.col("entry_no").alias("line_no"), "url").write.mode("overwrite").parquet(out)
+    kept = exists(spark, out)
+    existing = _catalog_scan(spark.read.parquet(out)) if kept else _catalog(spark, tables_dir)
+    found = D.distinct_hits(_hits(spark, tables_dir))
+    added = D.new_urls(found, existing)
+    merged = materialize(D.merged_catalog(existing, added), new_work_dir(spark, "merged-catalog"))
+    materialize(D.discovery_report(found, added), f"{out}_report")
+    entries = merged.select(F.col("entry_no").alias("line_no"), "url", "origin")
+    (entries.where("origin = 'added'") if kept else entries).drop("origin").write.mode("append").parquet(out)
     return merged
 
 
@@ -110,21 +115,24 @@ def land(spark: SparkSession, tables_dir: str, landing_dir: str,
     what the stopped run wrote.  ``catalog`` replaces the input catalog table (``line_no,
     url``), for example with the catalog merged by discovery.  The landing table holds
     ``path, body, landed_at`` like the snapshot file listing, partitioned by ``extract_date``.
+    The run's counters (total, saved, skipped, failed) are written to ``<landing_dir>_report``.
     """
     use_utc(spark)
     files = snapshot_files(spark, tables_dir)
-    try:
-        earlier = spark.read.parquet(landing_dir).select("path", "body", "landed_at")
-        files = files.unionByName(earlier)
-    except AnalysisException:
-        earlier = None
+    if has_partitions(spark, landing_dir, "extract_date"):
+        files = files.unionByName(spark.read.parquet(landing_dir).select("path", "body", "landed_at"))
     scanned = _catalog(spark, tables_dir) if catalog is None else _catalog_scan(catalog)
     parsed = C.parse_repo_urls(scanned)
     plan = C.fetch_plan(parsed, files, settings.run_month, force=force)
-    saved = C.saved_attempts(plan, read_table(spark, tables_dir, "fetch_outcomes"))
+    outcomes = read_table(spark, tables_dir, "fetch_outcomes")
+    saved = C.saved_attempts(plan, outcomes)
+    # Counted before anything lands, from the plan that this run follows.
+    materialize(C.ingest_report(parsed, plan, outcomes), f"{landing_dir}_report")
     rows = C.land_payloads(saved, settings.run_month).withColumn(
         "landed_at", F.current_timestamp().cast("timestamp_ntz"))
     rows.write.mode("append").partitionBy("extract_date").parquet(landing_dir)
+    if not has_partitions(spark, landing_dir, "extract_date"):
+        return rows
     landed = spark.read.parquet(landing_dir)
     # Partition discovery reads the folder value as a date; the column is text.
     return landed.withColumn("extract_date", F.col("extract_date").cast("string"))

@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolens.operators import catalog as C
-from repolens.operators import discovery as D
 from repolens.operators import staging
 from repolens.operators.history import HistoryTable
 from repolens.plans.ingest import discovery_refresh, land
@@ -22,7 +20,6 @@ from repolens.plans.refresh import refresh_marts
 from repolens.plans.warehouse import Warehouse
 from repolens.session import new_work_dir, use_utc
 from repolens.settings import DEFAULT, RunSettings
-from repolens.sources.catalog import catalog_scan
 from repolens.sources.snapshots import snapshot_files
 from repolens.sources.tables import read_table
 
@@ -34,7 +31,7 @@ def run_month(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFA
     """Run one month end to end; returns ``(step, metric, value)`` rows describing the run.
 
     ``history_path`` names a history table kept across runs (a fresh one under the run folder
-    by default); only files landed since its last recorded load are staged.
+    by default); only files that no recorded load has considered are staged.
     """
     use_utc(spark)
     root = (root or new_work_dir(spark, "monthly")).rstrip("/")
@@ -42,17 +39,13 @@ def run_month(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFA
 
     catalog = read_table(spark, tables_dir, "url_catalog")
     if discover:
-        existing = catalog_scan(catalog)
-        found = D.distinct_hits(D.search_hits(read_table(spark, tables_dir, "search_responses")))
-        report = D.discovery_report(found, D.new_urls(found, existing)).first()
-        metrics += [("discovery", k, int(report[k])) for k in ("found", "added", "existed")]
         discovery_refresh(spark, tables_dir, settings, catalog_out=f"{root}/url_catalog")
+        report = spark.read.parquet(f"{root}/url_catalog_report").first()
+        metrics += [("discovery", k, int(report[k])) for k in ("found", "added", "existed")]
         catalog = spark.read.parquet(f"{root}/url_catalog")
 
     landed = land(spark, tables_dir, f"{root}/landing", settings, force=force, catalog=catalog)
-    parsed = C.parse_repo_urls(catalog_scan(catalog))
-    plan = C.fetch_plan(parsed, snapshot_files(spark, tables_dir), settings.run_month, force)
-    counts = C.ingest_report(parsed, plan, read_table(spark, tables_dir, "fetch_outcomes")).first()
+    counts = spark.read.parquet(f"{root}/landing_report").first()
     metrics += [("fetch", k, int(counts[k])) for k in ("total", "saved", "skipped", "failed")]
 
     all_files = snapshot_files(spark, tables_dir).unionByName(landed.select("path", "body", "landed_at"))

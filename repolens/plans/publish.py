@@ -94,7 +94,8 @@ def write_release_files(spark: SparkSession, tables: dict[str, DataFrame], folde
         if c in ("generated_at", "snapshot_date", "source_run_date") else F.col(c)
         for c in record.columns])).alias("value"))
     fsys.write_single_file(meta.coalesce(1), folder, S.BUILD_META_FILE, "text")
-    manifest = R.release_manifest(spark, folder)
+    # Written once beside the build: every audit reads this list and not the files again.
+    manifest = materialize(R.release_manifest(spark, folder), f"{folder}_files")
     files = manifest.agg(F.collect_list(F.struct(*manifest.columns)).alias("files"))
     snapshot_date = record.select(F.col("snapshot_date").cast("string")).scalar()
     doc = files.select(F.to_json(F.struct(
@@ -111,7 +112,8 @@ def release_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_work_dir(spark, "release")
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     record = build_record(spark, now.strftime("%Y%m%dT%H%M%SZ"), now, t["site_kpis"],
-                          wh.settings.run_month, True, folder, wh.settings)
+                          wh.settings.run_month, gate_passed(quality_report(t, wh.settings.as_of)), folder,
+                          wh.settings)
     return write_release_files(spark, t, folder, record, now, wh.settings.dataset_version)
 
 
@@ -180,8 +182,8 @@ def publish_release(spark: SparkSession, tables: dict[str, DataFrame], settings:
     The build goes to ``releases_root/builds/<build_id>``.  Audits: all data checks, the six
     export contracts, budget caps, the expected file set and growth against the previous
     build; the no-op flag is reported only, and the safety scan blocks only on request.
-    Promotion appends the build record to ``releases_root/releases`` and its manifest to
-    ``releases_root/release_files``.  Returns the build record with the audit outcome.
+    Promotion appends the manifest to ``releases_root/release_files`` and then the build record
+    to ``releases_root/releases``.  Returns the build record with the audit outcome.
     """
     use_utc(spark)
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
@@ -198,7 +200,8 @@ def publish_release(spark: SparkSession, tables: dict[str, DataFrame], settings:
     contracts_ok = all(r["ok"] for r in Q.union_all(
         [R.contract_check(tables[c.table], c) for c in S.CONTRACTS.values()]).collect())
     files = manifest.select(F.lit(build_id).alias("build_id"), *manifest.columns)
-    over_budget = R.budget_check(files).limit(1).count() > 0
+    over_budget = (R.budget_check(files).limit(1).count() > 0
+                   or fsys.size_of(spark, f"{folder}/{S.MANIFEST_FILE}") > S.MANIFEST_MAX_BYTES)
     meta_ok = manifest.where(F.col("path") == S.BUILD_META_FILE).count() == 1
     complete = R.release_completeness(record.select("build_id"), files).first()["complete"]
     empty = fail_on_empty and manifest.where(F.col("row_count") == 0).limit(1).count() > 0
@@ -219,8 +222,10 @@ def publish_release(spark: SparkSession, tables: dict[str, DataFrame], settings:
     promote = (passed and contracts_ok and not over_budget and meta_ok and complete
                and growth_ok and not empty and safe and not dry_run)
     if promote:
-        record.write.mode("append").parquet(f"{releases_root.rstrip('/')}/releases")
+        # The record makes the build current, so it comes last: a stop in between leaves a list of
+        # files that no release names.
         files.write.mode("append").parquet(f"{releases_root.rstrip('/')}/release_files")
+        record.write.mode("append").parquet(f"{releases_root.rstrip('/')}/releases")
     flags = {"checks_passed": passed, "contracts_ok": contracts_ok, "within_budget": not over_budget,
              "complete": bool(complete and meta_ok), "growth_ok": growth_ok,
              "is_noop": bool(noop), "promoted": promote}

@@ -16,7 +16,7 @@ from repolens.operators import history as H
 from repolens.operators import marts as M
 from repolens.operators import quality as Q
 from repolens.operators.ordering import number_rows
-from repolens.plans.warehouse import Warehouse
+from repolens.plans.warehouse import Warehouse, publish_order
 from repolens.sources.tables import materialize
 
 MART_TABLES = ["repo_latest", "repo_health", "popularity_ranking", "language_summary",
@@ -43,16 +43,19 @@ def refresh_marts(wh: Warehouse, out_dir: str | None = None) -> dict[str, DataFr
     ranked = put("ranked", number_rows(
         M.ranking_inputs(cur, as_of, extra=["html_url", "description"]), M.rank_order(),
         "popularity_rank"))
-    t["popularity_ranking"] = M.ranked_projection(ranked)
+    put("popularity_ranking", M.ranked_projection(ranked))
     lang = put("language_summary", M.language_summary(cur, as_of))
     owners = put("owner_summary", M.owner_summary(cur, as_of))
     topics = put("topic_summary", M.topic_summary(M.explode_topics(cur)))
-    put("site_kpis", M.site_kpis(cur, as_of))
-    t["repo_top"] = M.repo_top_rows(ranked)
-    put("repo_trend_monthly", wh.trend())
-    t["publish_language_summary"] = M.publish_summary(lang, "language")
-    t["publish_owner_summary"] = M.publish_summary(owners, "owner_group")
-    t["publish_topic_summary"] = M.publish_summary(topics, "topic")
+    for name, rows in {
+        "site_kpis": M.site_kpis(cur, as_of),
+        "repo_top": M.repo_top_rows(ranked),
+        "repo_trend_monthly": wh.trend(),
+        "publish_language_summary": M.publish_summary(lang, "language"),
+        "publish_owner_summary": M.publish_summary(owners, "owner_group"),
+        "publish_topic_summary": M.publish_summary(topics, "topic"),
+    }.items():
+        put(name, rows.orderBy(*publish_order(name)))
     return t
 
 

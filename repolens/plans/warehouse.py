@@ -15,6 +15,7 @@ from repolens import schemas as S
 from repolens.operators import history as H
 from repolens.operators import marts as M
 from repolens.operators import staging
+from repolens.operators.release import sort_columns
 from repolens.session import new_work_dir, use_utc
 from repolens.settings import DEFAULT, RunSettings
 from repolens.sources.snapshots import raw_snapshot_scan as _raw_scan
@@ -195,7 +196,8 @@ def star_growth_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repo_owner_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repositories whose owner or name spelling changed between snapshots (renames, case)."""
-    return H.name_changes(_wh(spark, tables_dir, ["id"]).history()).orderBy("id", "first_fetched_at")
+    snapshots = _wh(spark, tables_dir, ["id"]).staged().dropDuplicates([S.SOURCE_PATH])
+    return H.name_changes(snapshots).orderBy("id", "first_fetched_at")
 
 
 def repo_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -243,37 +245,51 @@ def topic_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
                        f"{wh.work_dir}/topic_summary")
 
 
+def publish_order(table: str) -> list:
+    """The sort order in which a publish table is written and exported."""
+    return sort_columns(next(c for c in S.CONTRACTS.values() if c.table == table))
+
+
+def _published(wh: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """Write a publish table in its order and return it read back in that order."""
+    order = publish_order(name)
+    return materialize(rows.orderBy(*order), f"{wh.work_dir}/{name}").orderBy(*order)
+
+
 def site_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row of headline KPIs over the current state."""
     wh = _wh(spark, tables_dir, KPI_COLUMNS)
-    return M.site_kpis(wh.current(), wh.settings.as_of).orderBy(F.col("snapshot_date").desc())
+    return _published(wh, "site_kpis", M.site_kpis(wh.current(), wh.settings.as_of))
 
 
 def repo_top(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published ranking of every current repository, sorted for export."""
     wh = _wh(spark, tables_dir, RANK_COLUMNS)
-    return M.repo_top(wh.current(shared=False), wh.settings.as_of).orderBy(
-        F.col("snapshot_date").desc(), "popularity_rank", "repo_full_name")
+    return _published(wh, "repo_top", M.repo_top(wh.current(shared=False), wh.settings.as_of))
 
 
 def repo_trend_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest snapshot of each repository in each month, with score; sorted for export."""
-    return _wh(spark, tables_dir, TREND_COLUMNS).trend().orderBy("snapshot_month", "repo_full_name")
+    wh = _wh(spark, tables_dir, TREND_COLUMNS)
+    return _published(wh, "repo_trend_monthly", wh.trend())
 
 
 def publish_language_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _wh(spark, tables_dir, LANGUAGE_COLUMNS)
-    return M.publish_summary(M.language_summary(wh.current(shared=False), wh.settings.as_of), "language")
+    rows = M.language_summary(wh.current(shared=False), wh.settings.as_of)
+    return _published(wh, "publish_language_summary", M.publish_summary(rows, "language"))
 
 
 def publish_owner_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _wh(spark, tables_dir, OWNER_COLUMNS)
-    return M.publish_summary(M.owner_summary(wh.current(shared=False), wh.settings.as_of), "owner_group")
+    rows = M.owner_summary(wh.current(shared=False), wh.settings.as_of)
+    return _published(wh, "publish_owner_summary", M.publish_summary(rows, "owner_group"))
 
 
 def publish_topic_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _wh(spark, tables_dir, TOPIC_COLUMNS)
-    return M.publish_summary(M.topic_summary(M.explode_topics(wh.current(shared=False))), "topic")
+    rows = M.topic_summary(M.explode_topics(wh.current(shared=False)))
+    return _published(wh, "publish_topic_summary", M.publish_summary(rows, "topic"))
 
 
 # -- dashboard queries --------------------------------------------------------------------------

@@ -77,7 +77,6 @@ ACCOUNT_STRINGS = ["login", "type", "html_url", "node_id", "gravatar_id", "user_
 LICENSE_STRINGS = ["key", "name", "spdx_id", "node_id", "url"]
 META_STRINGS = ["entity", "owner", "repo", "full_name", "run_date", "fetched_at"]
 
-CORRUPT = "_corrupt_record"
 
 
 def _account_struct() -> T.StructType:
@@ -135,8 +134,7 @@ def envelope_schema(full: bool = False, added: dict | None = None,
                T.StructField("license", T.MapType(STR, STR))]
     data_fields += [f for f in objects if full or columns is None or f.name in used]
     return T.StructType([T.StructField("_meta", meta),
-                         T.StructField("data", T.StructType(data_fields)),
-                         T.StructField(CORRUPT, STR)])
+                         T.StructField("data", T.StructType(data_fields))])
 
 
 SNAPSHOT_FILES_SCHEMA = T.StructType([T.StructField("path", STR), T.StructField("body", STR),

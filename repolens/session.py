@@ -34,6 +34,8 @@ def build_session(master: str | None = None, app_name: str = "repolens",
         # parsed; a lower open cost lets Spark split a small table across all cores, while
         # splits of large tables stay capped by spark.sql.files.maxPartitionBytes.
         "spark.sql.files.openCostInBytes": str(1 << 20),
+        # Checkpoint files go when the tables that need them are no longer used.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -20,6 +20,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    fs, p = _fs(spark, path)
+    return int(fs.getFileStatus(p).getLen())
+
+
+def has_partitions(spark: SparkSession, folder: str, column: str) -> bool:
+    """Whether ``folder`` is a table that has partitions by ``column``."""
+    fs, p = _fs(spark, f"{folder.rstrip('/')}/{column}=*")
+    return bool(fs.globStatus(p))
+
+
 def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
     """Full paths of the files directly inside ``folder`` ending in ``suffix``."""
     fs, p = _fs(spark, folder)

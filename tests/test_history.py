@@ -95,20 +95,31 @@ def test_evolution_adds_column_with_default(spark):
     assert dict((r.meta_repo, r.open_issues) for r in out.collect()) == {"r": 0, "s": 7}
 
 
-def test_load_log_skips_files_already_loaded(spark):
+def test_load_log_skips_loaded_files_only(spark):
     table = H.HistoryTable(spark, new_work_dir(spark, "t-log") + "/h")
-    files = _three(spark)
-    assert table.new_files(files).count() == 3
-    first = files.where("landed_at < '2026-04-01'")
-    table.append_newer_than_mark(staging.stage(table.new_files(first), keep_lineage=True))
+    landed = _three(spark)
+    assert table.new_files(landed).count() == 3
+    # The first load sees a later file before an earlier one.
+    first = landed.where("path = 'a/3.json'")
+    table.append_new(staging.stage(table.new_files(first), keep_lineage=True))
     table.record_load(first)
-    new = table.new_files(files)
-    # The file at the recorded landing time is staged again; loading it again adds nothing.
-    assert sorted(r.path for r in new.collect()) == ["a/2.json", "a/3.json"]
-    table.append_newer_than_mark(staging.stage(new, keep_lineage=True))
+    new = table.new_files(landed)
+    assert sorted(r.path for r in new.collect()) == ["a/1.json", "a/2.json"]
+    table.append_new(staging.stage(new, keep_lineage=True))
     table.record_load(new)
-    assert [r.path for r in table.new_files(files).collect()] == ["a/3.json"]
-    assert sorted(r.stargazers_count for r in table.read().collect()) == [2, 3]
+    assert table.new_files(landed).count() == 0
     # The load log inside the table folder is not read as table rows.
-    raw = spark.read.parquet(table.path)
-    assert raw.count() == 3 and "landed_through" not in raw.columns
+    assert spark.read.parquet(table.path).columns.count("path") == 0
+
+
+def test_first_load_without_valid_rows_reads_as_empty(spark):
+    table = H.HistoryTable(spark, new_work_dir(spark, "t-none") + "/h")
+    table.append_new(staging.stage(files_df(spark, [("a.json", "", "2026-03-10 01:00:00")]), keep_lineage=True))
+    assert table.read().count() == 0 and table.read().columns == S.HISTORY_COLUMNS
+
+
+def test_name_changes_count_every_fetch(spark):
+    rows = [("o", "old", "2026-03-02T00:00:00Z"), ("o", "old", "2026-03-20T00:00:00Z"), ("o", "new", "2026-04-01T00:00:00Z")]
+    landed = files_df(spark, [(f"{i}.json", envelope(*r), "2026-05-01 00:00:00") for i, r in enumerate(rows)])
+    got = {r.meta_full_name: r for r in H.name_changes(staging.stage(landed)).collect()}
+    assert got["o/old"].first_fetched_at.day == 2 and got["o/old"].snapshots == 2 and len(got) == 2

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
 from repolens import schemas as S
 from repolens.operators import release as R
 from repolens.session import new_work_dir
@@ -154,3 +159,26 @@ def test_manifest_and_safety_scan_match_python(spark, odd):
             if hits:
                 want_findings[(c.name, "pattern", p)] = hits
     assert findings == want_findings
+
+
+def test_dataset_over_its_cap_is_one_whole_file(spark, monkeypatch):
+    small = dataclasses.replace(TOP, max_rows=2)
+    folder = new_work_dir(spark, "t-cap")
+    assert R.export_csv(_top_rows(spark, ["a", "b", "c"]), small, folder) == 3
+    files = {r.path: r.row_count for r in R.release_manifest(spark, folder).collect()}
+    assert files == {"repo_top.csv": 3}
+
+
+@pytest.mark.parametrize("value", [0.000123456789012345, 1e-9, 12345678.5, 0.5])
+def test_numbers_read_back_as_written(spark, value):
+    cell = spark.createDataFrame([(value,)], "x double").select(R.format_cell(F.col("x"), T.DoubleType())).first()[0]
+    assert float(cell) == value and "E" not in cell
+
+
+@pytest.mark.parametrize("column, text", [("generated_at", "yesterday"), ("repo_url", "")])
+def test_malformed_published_cells_fail(spark, column, text):
+    folder = new_work_dir(spark, "t-bad")
+    cells = R.contract_format(_top_rows(spark, ["x"]), TOP).withColumn(column, F.lit(text))
+    cells.coalesce(1).write.options(**R.CSV_WRITE_OPTIONS).csv(f"{folder}/{TOP.file_name}")
+    with pytest.raises(Exception, match=column):
+        R.read_published(spark, folder, TOP).collect()

@@ -110,3 +110,24 @@ def test_landing_folder_of_json_files(spark, tmp_path):
     assert [(r.path, r.body) for r in rows] == [(rel, body)]
     staged = staging.stage(files).first()
     assert staged.meta_owner == "007" and staged.owner_login == "007"
+
+
+def test_only_one_whole_object_is_a_snapshot(spark):
+    good = envelope("o", "r", "2026-03-10T00:00Z")
+    # Bodies broken on purpose for the test.
+    bodies = {"good": good, "two": good + good, "list": f"{good},{good}", "trailing": good + " xyz", "cut": good[:-5],
+              "typed": envelope("o", "r", "2026-03-10T00:00:00Z", {"stargazers_count": "many"}), "number": "1"}
+    landed = files_df(spark, [(k, v, "2026-04-01 00:00:00") for k, v in bodies.items()])
+    kept = {r.source_path: r for r in staging.stage(landed, keep_lineage=True).collect()}
+    assert set(kept) == {"good", "typed"}
+    assert kept["typed"].stargazers_count == 0 and kept["typed"].meta_repo == "r"
+    assert kept["good"].meta_fetched_at.isoformat() == "2026-03-10T00:00:00"
+    assert {r.reason for r in staging.rejects(landed).collect()} == {"invalid_json"}
+
+
+def test_normalized_view_tells_absent_from_null_and_keeps_objects(spark):
+    rows = [("a", envelope("o", "r", "2026-03-10T00:00:00Z", {"mirror_url": None, "custom_properties": {"x": None}}),
+             "2026-04-01 00:00:00")]
+    got = staging.normalize(files_df(spark, rows)).first()
+    assert got.mirror_url is None and got.temp_clone_token == ""
+    assert got.custom_properties_json == '{"x":null}'
