@@ -66,7 +66,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
         for doc_id, text in text_rows(batches):
             words = words_of(text)
             if is_held_out(doc_id):
-                counts.update(dict.fromkeys(set(words) - counts.keys(), 0))
+                counts.update({word: 0 for word in words if word not in counts})
             else:
                 counts.update(words)
             if len(counts) > 1_000_000:
