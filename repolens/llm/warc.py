@@ -21,7 +21,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolens.llm.frames import whole_text
+from repolens.llm.frames import stored, whole_text
 from repolens.session import new_work_dir
 
 RECORDS_PER_FILE = 3000
@@ -151,7 +151,8 @@ def archive_round_trip(pages: DataFrame, folder: str | None = None) -> DataFrame
     payload_digest, record_type, refers_to``.  An empty table gives an empty result."""
     spark = pages.sparkSession
     folder = write_archives(pages, folder or new_work_dir(spark, "archives"))
-    captures = assemble_captures(read_records(spark, folder, with_payload=False))
+    # The three sides of the join read this table, so that every archive is unpacked and hashed once.
+    captures = assemble_captures(stored(read_records(spark, folder, with_payload=False), "archive-records"))
 
     def page(name: str) -> Column:
         return F.regexp_extract(name, r"^<urn:capture:(-?\d*):", 1).try_cast("long")
