@@ -1,20 +1,18 @@
 """Scoring of texts with a probabilistic suffix tree.
 
-The tree predicts a word's next byte from the bytes before it.  Its states are contexts of up to
-``DEPTH`` bytes, counting a mark for the start of the word.  A context is a state only if it is
-frequent enough (``LEAST_SHARE`` of all positions) and if its next-byte distribution diverges from
-that of its suffix.  Distributions are smoothed towards the suffix's, down to a uniform one, so
-every text has a probability.  A byte is scored in the longest suffix of its context that is a
-state.
+The tree predicts a text's next word from the words before it.  Its states are contexts of up to
+``DEPTH`` words.  A context is a state if it occurs at least ``LEAST_COUNT`` times and if the words
+after it diverge from what its longest suffix among the states predicts.  A word is scored in the
+longest suffix of its context that is a state, smoothed towards the next shorter one, down to the
+word's own frequency.
 
 Words seen in training have a frequency of their own, less ``DISCOUNT`` occurrences each.  What
-that frees goes to all words as the tree spells them.  The tree therefore learns from each
-distinct word once: it has to know what new words look like, not what frequent ones do.
+that frees goes to all words as a second tree spells them, which predicts a word's next byte from
+up to ``SPELLING_DEPTH`` bytes before it.  It learns from each distinct word once: it has to know
+what new words look like, not what frequent ones do.
 
-The frequency bound limits the tree to ``DEPTH / LEAST_SHARE`` contexts at any corpus size, which
-is what allows broadcasting it.  Word counts have no such bound: they stay in a table, are scored
-there once per distinct word, and are joined to the documents.  The most frequent words, at most
-``1 / COMMON_SHARE`` of them, are looked up where the documents are read.
+Both trees grow with the corpus, so they are tables that are joined to what they score.  Words are
+known by 64-bit hashes there.
 """
 
 from __future__ import annotations
@@ -22,8 +20,6 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
-from math import log10
 
 import numpy as np
 import pyarrow as pa
@@ -33,16 +29,17 @@ from pyspark.sql import functions as F
 
 from repolens.llm.frames import stored, text_rows, whole_text
 
-DEPTH = 6
-LEAST_SHARE = 2e-5
-DIVERGENCE = 3.0
-SMOOTHING = 2.0
+DEPTH = 2
+SPELLING_DEPTH = 6
+LEAST_COUNT = 8
+DIVERGENCE = 0.5
 DISCOUNT = 0.7
-COMMON_SHARE = 2e-6
 FOLDS, HELD_OUT = 7, 2
-# No word holds white space: a space marks its start, a line end its end.  The end of a text
-# counts as a word of its own, which is empty.
-START, STOP = b" ", b"\n"
+SLICE = 100_000
+FACTOR = 0x9E3779B97F4A7C15
+# No word holds white space: a space ends each.  The end of a text counts as a word of its own,
+# which is empty.  What would lie before a text or a word is 0.
+STOP = b" "
 
 
 def is_held_out(doc_id: int | None) -> bool:
@@ -78,99 +75,125 @@ def word_counts(docs: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n")))
 
 
-def _positions(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All bytes of the marked words, the word of each, and its place in the word."""
-    data = np.frombuffer(b"".join(START + w + STOP for w in words), np.uint8)
-    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 2
-    word = np.repeat(np.arange(len(words)), lengths)
-    return data, word, np.arange(len(data)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+def _letters(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all words and their ends, where each word starts, and each byte's place in its word."""
+    data = np.frombuffer(b"".join(w + STOP for w in words), np.uint8)
+    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
+    starts = np.cumsum(lengths) - lengths
+    return data, starts, np.arange(len(data)) - np.repeat(starts, lengths)
 
 
-def _codes(data: np.ndarray, place: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each context length, the positions that have such a context and its bytes as a number."""
-    context = np.zeros(len(data), np.uint64)
-    at = np.flatnonzero(place > 0)
-    yield 0, at, context[at]
-    for depth in range(1, DEPTH + 1):
-        at = np.flatnonzero(place >= depth)
-        context[at] |= data[at - depth].astype(np.uint64) << np.uint64(8 * (depth - 1))
-        yield depth, at, context[at]
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    out = [np.empty(0, np.uint64)]
+    for at in range(0, len(words), SLICE):
+        data, starts, place = _letters(words[at:at + SLICE])
+        powers = np.full(place.max() + 1, FACTOR, np.uint64).cumprod()
+        out.append(np.add.reduceat(data * powers[place], starts))
+    return np.concatenate(out).view(np.int64)
 
 
-def context_counts(counts: DataFrame) -> DataFrame:
-    """``depth, context, next, n``: how often each byte follows each context in the distinct
-    training words."""
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_contexts(symbols: np.ndarray, place: np.ndarray, depth: int) -> list[pa.Array]:
+    """The symbols, then for each distance up to ``depth`` the symbols that far before them."""
+    before = [np.where(place >= d, np.roll(symbols, d), 0) for d in range(1, depth + 1)]
+    return [pa.array(s) for s in (symbols, *before)]
+
+
+def _names(start: int, stop: int) -> list[str]:
+    return [f"s{d}" for d in range(start, stop + 1)]
+
+
+def _fields(depth: int, kind: str) -> str:
+    return ", ".join(f"{name} {kind}" for name in _names(0, depth))
+
+
+def text_positions(docs: DataFrame) -> DataFrame:
+    """``row, doc_id, held_out, s0, s1...`` for each word of each document: ``s0`` is the word, the
+    others are the words before it, nearest first."""
+    names = ["row", "doc_id", "held_out", *_names(0, DEPTH)]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(found: list[tuple[int, int | None, int]], words: list[bytes]) -> pa.RecordBatch:
+            sizes = np.array([size for _, _, size in found], np.int64)
+            of = np.repeat(np.arange(len(found)), sizes)
+            place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            columns = [pa.array([row for row, _, _ in found], pa.int64()),
+                       pa.array([doc_id for _, doc_id, _ in found], pa.int64()),
+                       pa.array([is_held_out(doc_id) for _, doc_id, _ in found])]
+            return pa.RecordBatch.from_arrays(
+                [*(c.take(pa.array(of)) for c in columns), *_with_contexts(word_hashes(words), place, DEPTH)], names)
+
+        row, found, words = TaskContext.get().partitionId() << 40, [], []
+        for doc_id, text in text_rows(batches):
+            own = words_of(text)
+            found.append((row, doc_id, len(own)))
+            words += own
+            row += 1
+            if len(words) > SLICE:
+                yield rows(found, words)
+                found, words = [], []
+        if found:
+            yield rows(found, words)
+
+    return docs.mapInArrow(read, f"row long, doc_id long, held_out boolean, {_fields(DEPTH, 'long')}")
+
+
+def letter_positions(counts: DataFrame) -> DataFrame:
+    """``word, n, s0, s1...`` for each byte of each distinct word and its end; ``word`` is a hash."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, _, place = _positions(batch["word"].to_pylist())
-            for depth, at, context in _codes(data, place):
-                keys, total = np.unique((context << np.uint64(8)) | data[at], return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(keys), depth, np.int32)),
-                     pa.array((keys >> np.uint64(8)).astype(np.int64)),
-                     pa.array((keys & np.uint64(255)).astype(np.int32)),
-                     pa.array(total.astype(np.int64))], ["depth", "context", "next", "n"])
-
-    return (counts.where("n > 0").mapInArrow(expand, "depth int, context long, next int, n long")
-            .groupBy("depth", "context", "next").agg(F.sum("n").alias("n")))
-
-
-@dataclass
-class SuffixTree:
-    """States by depth: sorted contexts with their totals, and sorted context-and-byte counts."""
-
-    states: list[tuple[np.ndarray, np.ndarray]]
-    follows: list[tuple[np.ndarray, np.ndarray]]
-
-    def log_chances(self, words: list[bytes]) -> np.ndarray:
-        """The log10 probability of each word after any other."""
-        data, word, place = _positions(words)
-        chance = np.full(len(data), 1 / 256)
-        for (contexts, totals), (keys, counts), (_, at, context) in zip(
-                self.states, self.follows, _codes(data, place), strict=True):
-            if not len(contexts):
-                break
-            k = np.minimum(np.searchsorted(contexts, context), len(contexts) - 1)
-            known = contexts[k] == context
-            at, context, total = at[known], context[known], totals[k[known]]
-            key = (context << np.uint64(8)) | data[at]
-            k = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-            seen = np.where(keys[k] == key, counts[k], 0)
-            chance[at] = (seen + SMOOTHING * chance[at]) / (total + SMOOTHING)
-        inner = place > 0
-        return np.bincount(word[inner], weights=np.log10(chance[inner]), minlength=len(words))
-
-
-def grow_tree(contexts: DataFrame) -> SuffixTree:
-    """Choose the states among the frequent contexts.
-
-    A context stays if the information that it adds over its suffix, summed over its occurrences,
-    is at least ``DIVERGENCE`` nats per different next byte, and if a longer one that stays needs it.
+            words = batch["word"].to_pylist()
+            data, starts, place = _letters(words)
+            of = pa.array(np.repeat(np.arange(len(words)), np.diff(np.append(starts, len(data)))))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(word_hashes(words)).take(of), batch["n"].take(of),
+                 *_with_contexts(data.astype(np.int16), place, SPELLING_DEPTH)],
+                ["word", "n", *_names(0, SPELLING_DEPTH)])
+
+    return counts.mapInArrow(read, f"word long, n long, {_fields(SPELLING_DEPTH, 'short')}")
+
+
+def grow_tree(counts: DataFrame, root: DataFrame, depth: int, label: str) -> DataFrame:
+    """The chance of each symbol after each context: ``s0, s1...`` and the columns of ``root``.
+
+    ``counts`` has ``n``, the occurrences in training, for each ``s0`` after the ``depth`` symbols
+    before it; those to be scored only have 0.  ``root`` has the ``chance`` of each ``s0`` without
+    a context.
     """
-    totals = contexts.groupBy("depth", "context").agg(
-        F.sum("n").alias("total"), F.collect_list(F.struct("next", "n")).alias("follows"))
-    positions = contexts.where("depth = 0").agg(F.sum("n")).first()[0] or 0
-    found: list[dict[int, tuple[int, dict[int, int]]]] = [{} for _ in range(DEPTH + 1)]
-    for depth, context, total, follows in totals.where(
-            F.col("total") >= LEAST_SHARE * positions).toLocalIterator():
-        found[depth][context] = total, dict(follows)
-    needed: list[set[int]] = [set() for _ in range(DEPTH + 1)]
-    for depth in range(DEPTH, 0, -1):
-        suffix_of = (1 << 8 * (depth - 1)) - 1
-        for context, (total, follows) in found[depth].items():
-            above, counts = found[depth - 1][context & suffix_of]
-            gain = sum(n * np.log(n / total * above / counts[b]) for b, n in follows.items())
-            if context in needed[depth] or gain >= DIVERGENCE * len(follows):
-                needed[depth].add(context)
-                needed[depth - 1].add(context & suffix_of)
-    needed[0] |= found[0].keys()
-    states, follows = [], []
-    for depth in range(DEPTH + 1):
-        kept = sorted(needed[depth])
-        states.append((np.array(kept, np.uint64), np.array([found[depth][c][0] for c in kept], float)))
-        pairs = sorted((c << 8 | b, n) for c in kept for b, n in found[depth][c][1].items())
-        follows.append((np.array([k for k, _ in pairs], np.uint64), np.array([n for _, n in pairs], float)))
-    return SuffixTree(states, follows)
+    levels = [stored(counts, f"{label}-{depth}")]
+    for d in range(depth - 1, 0, -1):
+        levels.append(stored(levels[-1].groupBy(*_names(0, d)).agg(F.sum("n").alias("n")), f"{label}-{d}"))
+    known = root
+    for d, level in enumerate(reversed(levels), 1):
+        pairs = stored(level.join(known, _names(0, d - 1)), f"{label}-pairs-{d}")
+        # The information in nats that a context adds over its suffix, summed over its occurrences.
+        gain = F.sum(F.col("n") * F.log(F.col("n") / F.col("chance"))) - F.sum("n") * F.log(F.sum("n"))
+        states = (pairs.where("n > 0").groupBy(*_names(1, d))
+                  .agg(F.sum("n").alias("total"), F.count("*").alias("kinds"), gain.alias("gain"))
+                  .where((F.col("total") >= LEAST_COUNT) & (F.col("gain") >= DIVERGENCE * F.col("kinds")))
+                  .drop("gain"))
+        smoothed = (F.col("n") + F.col("kinds") * F.col("chance")) / (F.col("total") + F.col("kinds"))
+        known = (pairs.join(states, _names(1, d), "left")
+                 .withColumn("chance", F.coalesce(smoothed, "chance")).drop("n", "total", "kinds"))
+    return known
+
+
+def with_chances(positions: DataFrame, chances: DataFrame, depth: int, label: str) -> DataFrame:
+    """``positions`` with the other columns of ``chances``, joined by a hash of symbol and context."""
+    key, names = F.xxhash64(*_names(0, depth)).alias("event"), _names(0, depth)
+    return positions.select(key, *[c for c in positions.columns if c not in names]).join(
+        stored(chances.select(key, *[c for c in chances.columns if c not in names]), label), "event")
+
+
+def spelled_words(counts: DataFrame) -> DataFrame:
+    """``s0, n, spelled``: each word's hash, count, and chance as the tree of bytes spells it."""
+    letters = letter_positions(counts)
+    names = _names(0, SPELLING_DEPTH)
+    events = letters.groupBy(*names).agg(F.count_if(F.col("n") > 0).alias("n"))
+    root = counts.sparkSession.range(256).select(F.col("id").cast("short").alias("s0"), F.lit(1 / 256).alias("chance"))
+    chances = grow_tree(events, root, SPELLING_DEPTH, "letters")
+    return (with_chances(letters, chances, SPELLING_DEPTH, "letter-chances").groupBy(F.col("word").alias("s0"))
+            .agg(F.first("n").alias("n"), F.exp(F.sum(F.log("chance"))).alias("spelled")))
 
 
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -181,64 +204,19 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``n_known`` counts the tokens that occur in training.  A null text counts as empty: its only
     token is the end.
     """
-    spark = docs.sparkSession
     texts = docs.select(docs[id_col].cast("long").alias("doc_id"), whole_text(docs[text_col]).alias("text"))
     counts = stored(word_counts(texts), "word-counts")
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count_if(F.col("n") > 0).alias("words")).first()
-    tree = spark.sparkContext.broadcast(grow_tree(stored(context_counts(counts), "context-counts")))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chances = pa.array(tree.value.log_chances(batch["word"].to_pylist()))
-            yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], chances], ["word", "n", "chance"])
-
-    scored = stored(counts.mapInArrow(score, "word binary, n long, chance double"), "word-scores")
+    chance = F.col("spelled")
     if size.tokens:
-        own = F.greatest(F.lit(0.0), F.col("n") - DISCOUNT)
-        spelled = DISCOUNT * size.words * F.pow(F.lit(10.0), "chance")
-        scored = scored.withColumn("chance", F.log10((own + spelled) / size.tokens))
-    is_common = F.col("n") >= F.greatest(F.lit(1.0), F.lit(COMMON_SHARE * size.tokens))
-    common = spark.sparkContext.broadcast(
-        {bytes(w): (n, chance) for w, n, chance in scored.where(is_common).toLocalIterator()})
-    whole = size.tokens + size.words + 1
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, row = TaskContext.get().partitionId() << 40, 0
-        known = {w: (log10((n + 1) / whole), chance) for w, (n, chance) in common.value.items()}
-        names = ["row", "doc_id", "held_out", "n_tokens", "n_known", "base", "chance", "rare"]
-        rare_type = pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))
-        types = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), rare_type]
-        for batch in batches:
-            out = []
-            for doc_id, text in text_rows([batch]):
-                words = words_of(text)
-                base = chance = 0.0
-                seen, rare = 0, []
-                for word, times in Counter(words).items():
-                    if found := known.get(word):
-                        base += times * found[0]
-                        chance += times * found[1]
-                        seen += times
-                    else:
-                        rare.append({"word": word, "times": times})
-                out.append((part + row, doc_id, is_held_out(doc_id), len(words), seen, base, chance, rare))
-                row += 1
-            columns = list(zip(*out, strict=True)) or [[]] * len(names)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
-
-    documents = stored(texts.mapInArrow(
-        read, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, "
-              "chance double, rare array<struct<word:binary,times:long>>"), "document-words")
-    rare = (documents.select("row", F.inline("rare")).join(scored.where(~is_common), "word")
-            .groupBy("row").agg(
-                F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more_known"),
-                F.sum(F.col("times") * F.log10((F.col("n") + 1) / F.lit(whole))).alias("more_base"),
-                F.sum(F.col("times") * F.col("chance")).alias("more_chance")))
-
-    def total(a: str, b: str, name: str):
-        return (F.col(a) + F.coalesce(F.col(b), F.lit(0))).alias(name)
-
-    return documents.drop("rare").join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", total("n_known", "more_known", "n_known"),
-        F.lit(size.tokens).cast("long").alias("train_tokens"), total("base", "more_base", "base_score"),
-        total("chance", "more_chance", "score"))
+        chance = (F.greatest(F.lit(0.0), F.col("n") - DISCOUNT) + DISCOUNT * size.words * chance) / size.tokens
+    # A very long new word's chance may be too small for a double.
+    root = spelled_words(counts).select("s0", F.col("n").alias("seen"), F.greatest(chance, F.lit(1e-300)).alias("chance"))
+    positions = text_positions(texts)
+    events = positions.groupBy(*_names(0, DEPTH)).agg(F.count_if(~F.col("held_out")).alias("n"))
+    chances = grow_tree(events, stored(root, "word-chances"), DEPTH, "words")
+    return (with_chances(positions, chances, DEPTH, "event-chances").groupBy("row", "doc_id", "held_out").agg(
+        F.count("*").alias("n_tokens"), F.count_if(F.col("seen") > 0).alias("n_known"),
+        F.lit(size.tokens).cast("long").alias("train_tokens"),
+        F.sum(F.log10((F.col("seen") + 1) / F.lit(size.tokens + size.words + 1))).alias("base_score"),
+        F.sum(F.log10("chance")).alias("score")).drop("row"))

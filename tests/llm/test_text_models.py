@@ -133,6 +133,16 @@ def test_scores_are_probabilities_and_prefer_known_words(spark):
     assert suffix_model.score_documents(table(spark, rows).limit(0)).count() == 0
 
 
+def test_scores_depend_on_the_order_of_words(spark):
+    order = prose(7, 12)
+    rows = [(i, " ".join(order * 5)) for i in range(40)]
+    ids = [i for i in range(100, 200) if suffix_model.is_held_out(i)][:2]
+    rows += [(ids[0], " ".join(order * 3)), (ids[1], " ".join(random.Random(1).sample(order * 3, 36)))]
+    got = {r.doc_id: r for r in suffix_model.score_documents(table(spark, rows)).collect()}
+    assert got[ids[0]].base_score == pytest.approx(got[ids[1]].base_score)
+    assert got[ids[0]].score > got[ids[1]].score + 10
+
+
 def test_archives_round_trip(spark):
     page = "<p>é</p>\r\n\r\nWARC/1.1\r\n"
     rows = [(3, "http://a.example/x y", page), (1, None, page), (2, "http://b.example", None), (4, "", ""), (5, "u", "p")]
