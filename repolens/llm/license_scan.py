@@ -13,11 +13,16 @@ from pyspark.sql import functions as F
 
 from repolens.llm.frames import whole_text
 
-# Known licence sentences by identifier, as printed in the licences and their usual notices.
+# Known licence sentences by identifier, as printed in the licences and their usual notices.  A colon
+# ends a sentence, so what stands before and after it are two.
 SENTENCES = {
+    "spdx": ["SPDX-License-Identifier"],
+    "mit-id": ["MIT"],
+    "apache-id": ["Apache-2.0"],
+    "gpl3-id": ["GPL-3.0-only"],
     "mit-notice": ["Released under the MIT License", "Licensed under the MIT License",
                    "This project is licensed under the MIT License",
-                   "This software is released under the MIT License", "SPDX-License-Identifier: MIT"],
+                   "This software is released under the MIT License"],
     "mit-grant": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this "
                   "software and associated documentation files (the \"Software\"), to deal in the Software "
                   "without restriction, including without limitation the rights to use, copy, modify, merge, "
@@ -26,16 +31,15 @@ SENTENCES = {
     "mit-keep": ["The above copyright notice and this permission notice shall be included in all copies or "
                  "substantial portions of the Software"],
     "apache-notice": ["Licensed under the Apache License, Version 2.0",
-                      "Released under the Apache License, Version 2.0",
-                      "SPDX-License-Identifier: Apache-2.0"],
+                      "Released under the Apache License, Version 2.0"],
     "apache-grant": ["Licensed under the Apache License, Version 2.0 (the \"License\")"],
     "apache-comply": ["you may not use this file except in compliance with the License"],
     "gpl3-notice": ["This work is licensed under the GNU General Public License, version 3",
-                    "Licensed under the GNU General Public License, version 3",
-                    "SPDX-License-Identifier: GPL-3.0-only"],
-    "gpl-free": ["This program is free software: you can redistribute it and/or modify it under the terms "
-                 "of the GNU General Public License as published by the Free Software Foundation, either "
-                 "version 3 of the License, or (at your option) any later version"],
+                    "Licensed under the GNU General Public License, version 3"],
+    "gpl-free": ["This program is free software"],
+    "gpl3-later": ["you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+                   "published by the Free Software Foundation, either version 3 of the License, or (at your "
+                   "option) any later version"],
     "bsd-grant": ["Redistribution and use in source and binary forms, with or without modification, are "
                   "permitted provided that the following conditions are met"],
     "bsd-source": ["Redistributions of source code must retain the above copyright notice, this list of "
@@ -62,8 +66,11 @@ RULES = [
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("MIT", ["mit-grant", "mit-keep"]),
     ("Apache-2.0", ["apache-grant", "apache-comply"]),
-    ("GPL-3.0-or-later", ["gpl-free"]),
+    ("GPL-3.0-or-later", ["gpl-free", "gpl3-later"]),
     ("ISC", ["isc-grant"]),
+    ("MIT", ["spdx", "mit-id"]),
+    ("Apache-2.0", ["spdx", "apache-id"]),
+    ("GPL-3.0-only", ["spdx", "gpl3-id"]),
     ("MIT", ["mit-notice"]),
     ("Apache-2.0", ["apache-notice"]),
     ("GPL-3.0-only", ["gpl3-notice"]),
@@ -91,15 +98,15 @@ def _known() -> dict[str, str]:
 def _identifiers(sentences: Column) -> Column:
     """The identifiers of known sentences in order; ``OTHER`` stands for any other sentence.
 
-    Only sentences whose length could be a known one's are normalised.  Empty pieces are no
+    Only sentences that begin with the first word of a known one are normalised.  Empty pieces are no
     sentences and list marks such as "1." are skipped, as licence texts number their clauses.
     """
     known = _known()
     table = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
-    shortest = min(map(len, known))
+    first = "|".join(sorted({sentence.split()[0] for sentence in known}))
     filled = F.filter(sentences, lambda s: F.length(s) > 3)
     return F.transform(filled, lambda s: F.when(
-        (F.length(s) >= shortest) & s.rlike(r"(?i)licen|permi|redistribut|copyright|endorse"),
+        s.rlike(rf"(?i)^[^a-z0-9]*(?:{first})(?![a-z0-9])"),
         F.coalesce(F.try_element_at(table, _normal(s)), F.lit(OTHER))).otherwise(F.lit(OTHER)))
 
 
