@@ -6,7 +6,9 @@ less position in the passage).  So the shared q-grams are counted in bands of di
 overlap by half, bands that reach the bound are kept, and a banded alignment of those regions
 gives the true number of edits.
 
-Long benchmark items are searched in windows of ``WINDOW`` characters, so an excerpt is found too.
+Long benchmark items are searched in windows of ``WINDOW`` characters.  Overlapping windows of
+``EXCERPT`` characters, one every ``STEP``, find excerpts wherever they begin; the longer ones allow
+more edits in one place.
 The documents are never shuffled: the benchmark's q-gram index travels to them, in blocks of
 bounded size, each of which is one pass over the documents.
 """
@@ -28,6 +30,7 @@ from repolens.llm.frames import stored, text_rows, whole_text
 
 Q = 8
 WINDOW = 160
+EXCERPT, STEP = 80, 40
 EDIT_SHARE = 0.08
 LEAST_CHARS = 32
 BLOCK_CHARS = 20_000_000
@@ -91,9 +94,13 @@ def edits(passage: np.ndarray, text: np.ndarray, first: int, width: int) -> tupl
 
 @dataclass
 class Passages:
-    """Windows of benchmark items and an index of their q-grams."""
+    """Windows of benchmark items and an index of their q-grams.
+
+    ``starts`` are the windows' places in all items' texts one after the other.
+    """
 
     items: np.ndarray
+    starts: list[int]
     windows: list[np.ndarray]
     sizes: np.ndarray
     keys: np.ndarray
@@ -103,25 +110,34 @@ class Passages:
 
     @classmethod
     def of(cls, rows: list[tuple[int, str]]) -> Passages:
-        items, windows = [], []
+        items, starts, windows, before = [], [], [], 0
         for item, text in rows:
             points = plain(text)
-            for at in range(0, max(1, len(points) - WINDOW // 2), WINDOW):
-                # The last window ends with the item, so none is shorter than it need be.
-                stop = len(points) if len(points) - at < 1.5 * WINDOW else at + WINDOW
+            size = len(points)
+            # The last window ends with the item, so none is shorter than it need be.
+            bounds = {(at, size if size - at <= 1.5 * WINDOW else at + WINDOW)
+                      for at in range(0, max(1, size - WINDOW // 2), WINDOW)}
+            last = max(0, size - EXCERPT)
+            bounds |= {(at, min(size, at + EXCERPT)) for at in (*range(0, last, STEP), last)}
+            for at, stop in sorted(bounds):
                 items.append(item)
+                starts.append(before + at)
                 windows.append(points[at:stop])
+            before += size
         found = [grams(w) for w in windows]
         keys = np.concatenate([*found, np.empty(0, np.uint64)])
         order = np.argsort(keys, kind="stable")
         maybe = np.zeros(1 << FILTER_BITS, bool)
         maybe[keys & FILTER] = True
-        return cls(np.array(items, np.int64), windows, np.array([len(w) for w in windows], np.int64), keys[order],
+        return cls(np.array(items, np.int64), starts, windows, np.array([len(w) for w in windows], np.int64), keys[order],
                    np.repeat(np.arange(len(found)), [len(f) for f in found])[order],
                    np.concatenate([*(np.arange(len(f)) for f in found), np.empty(0, np.int64)])[order], maybe)
 
     def find(self, text: str) -> Iterator[tuple[int, int, int, int]]:
-        """``item, start, stop, edits`` of each window that ``text`` holds."""
+        """``item, start, stop, edits`` of each window that ``text`` holds.
+
+        Edits count in the longest windows only: one that overlaps another counted one has 0.
+        """
         points = plain(text)
         found = grams(points)
         at = np.flatnonzero(self.maybe[found & FILTER])
@@ -149,7 +165,15 @@ class Passages:
             wrong, start, stop = edits(self.windows[w], points, b * (k + 1) - int(sizes[w]), 2 * (k + 1))
             if wrong <= k and (w not in best or wrong < best[w][0]):
                 best[w] = wrong, start, stop
-        for w, (wrong, start, stop) in best.items():
+        counted: dict[int, list[tuple[int, int]]] = {}
+        for w in sorted(best, key=lambda w: (-int(sizes[w]), w)):
+            wrong, start, stop = best[w]
+            first, end = self.starts[w], self.starts[w] + int(sizes[w])
+            others = counted.setdefault(int(self.items[w]), [])
+            if any(first < b and a < end for a, b in others):
+                wrong = 0
+            else:
+                others.append((first, end))
             yield int(self.items[w]), start, stop, wrong
 
 
@@ -174,7 +198,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     """Benchmark items that documents hold: ``doc_id, item_id, start, stop, edits``.
 
     One row per document and item; the span covers all windows of the item that were found, in
-    code points, and ``edits`` adds up their edits.  Null texts count as empty.
+    code points, and ``edits`` adds up the edits of those that don't overlap.  Null texts count as empty.
     """
     schema = "doc_id long, item_id long, start long, stop long, edits long"
     texts = docs.select(docs[id_col].cast("long").alias("doc_id"), whole_text(docs[text_col]).alias("text"))

@@ -76,6 +76,21 @@ def test_passages_with_edits_are_found_and_others_are_not(spark):
     assert decontamination.find_passages(table(spark, docs), benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(("size", "start", "stop"), [(233, 0, 180), (394, 60, 340), (240, 160, 240), (400, 320, 400)])
+def test_excerpts_of_benchmark_items_are_found(size, start, stop):
+    item = " ".join(prose(3, 200))[:size]
+    text = f"{' '.join(prose(4))} {item[start:stop]} {' '.join(prose(5))}"
+    found = list(decontamination.Passages.of([(1, item), (2, " ".join(prose(6))[:size])]).find(text))
+    assert found and {f[0] for f in found} == {1} and sum(f[3] for f in found) == 0
+
+
+def test_edits_in_overlapping_windows_count_once():
+    item = " ".join(prose(3, 200))[:230]
+    text = item[:60] + "#######" + item[67:155] + "#######" + item[162:]
+    found = list(decontamination.Passages.of([(1, item)]).find(text))
+    assert (min(f[1] for f in found), max(f[2] for f in found), sum(f[3] for f in found)) == (0, 230, 14)
+
+
 def test_sequences_hold_every_token_once(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rows = [(i, " ".join(prose(i, 5 + 11 * i))) for i in range(40)] + [(50, None), (51, "é \n  x"), (52, "y " * 3000)]
