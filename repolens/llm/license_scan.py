@@ -59,6 +59,38 @@ SENTENCES = {
     "cc-by-sa-notice": ["Licensed under CC BY-SA 4.0", "This work is licensed under CC BY-SA 4.0"],
 }
 
+FSF = "as published by the Free Software Foundation"
+LATER = "of the License, or (at your option) any later version"
+MODIFY = "you can redistribute it and/or modify it under the terms of the GNU"
+SENTENCES |= {
+    "library-free": ["This library is free software"],
+    "gpl-terms": [f"{MODIFY} General Public License {FSF}"],
+    "lgpl-terms": [f"{MODIFY} Lesser General Public License {FSF}"],
+    "2-later": [f"either version 2 {LATER}"],
+    "2.1-later": [f"either version 2.1 {LATER}"],
+    "3-later": [f"either version 3 {LATER}"],
+    "gpl2-terms": [f"{MODIFY} General Public License version 2 {FSF}"],
+    "lgpl3-later": [f"{MODIFY} Lesser General Public License {FSF}, either version 3 {LATER}"],
+    "agpl3-later": [f"{MODIFY} Affero General Public License {FSF}, either version 3 {LATER}"],
+    "gpl-title": ["GNU General Public License"],
+    "lgpl-title": ["GNU Lesser General Public License"],
+    "agpl-title": ["GNU Affero General Public License"],
+    "2-date": ["Version 2, June 1991"],
+    "2.1-date": ["Version 2.1, February 1999"],
+    "3-date": ["Version 3, 29 June 2007"],
+    "agpl3-date": ["Version 3, 19 November 2007"],
+    "mpl-terms": ["This Source Code Form is subject to the terms of the Mozilla Public License, v"],
+    "mpl-version": ["2.0"],
+    "mpl-title": ["Mozilla Public License Version 2.0"],
+    "unlicense": ["This is free and unencumbered software released into the public domain"],
+    "cc0-title": ["CC0 1.0 Universal"],
+}
+# Licences that tags name by their SPDX identifier, besides those above.
+TAGS = {"GPL-2.0-only": ["GPL-2.0-only", "GPL-2.0"], "GPL-3.0-only": ["GPL-3.0"]} | {name: [name] for name in [
+    "GPL-2.0-or-later", "GPL-3.0-or-later", "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later",
+    "AGPL-3.0-only", "AGPL-3.0-or-later", "MPL-2.0", "Unlicense", "CC0-1.0", "BSD-2-Clause", "BSD-3-Clause", "ISC"]}
+SENTENCES |= {f"{name}-tag": texts for name, texts in TAGS.items()}
+
 # Licence rules: the sentences in their order.  Of rules that begin at one sentence, the first
 # that matches counts, so longer rules come first.
 RULES = [
@@ -77,6 +109,22 @@ RULES = [
     ("CC-BY-4.0", ["cc-by-notice"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-notice"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-notice"]),
+    ("GPL-2.0-or-later", ["gpl-free", "gpl-terms", "2-later"]),
+    ("GPL-3.0-or-later", ["gpl-free", "gpl-terms", "3-later"]),
+    ("GPL-2.0-only", ["gpl-free", "gpl2-terms"]),
+    ("LGPL-2.1-or-later", ["library-free", "lgpl-terms", "2.1-later"]),
+    ("LGPL-3.0-or-later", ["gpl-free", "lgpl3-later"]),
+    ("AGPL-3.0-or-later", ["gpl-free", "agpl3-later"]),
+    ("GPL-2.0-only", ["gpl-title", "2-date"]),
+    ("GPL-3.0-only", ["gpl-title", "3-date"]),
+    ("LGPL-2.1-only", ["lgpl-title", "2.1-date"]),
+    ("LGPL-3.0-only", ["lgpl-title", "3-date"]),
+    ("AGPL-3.0-only", ["agpl-title", "agpl3-date"]),
+    ("MPL-2.0", ["mpl-terms", "mpl-version"]),
+    ("MPL-2.0", ["mpl-title"]),
+    ("Unlicense", ["unlicense"]),
+    ("CC0-1.0", ["cc0-title"]),
+    *((name, ["spdx", f"{name}-tag"]) for name in TAGS),
 ]
 
 SENTENCE_END = r"[.:;!?]+(?=\s|$)"
@@ -84,7 +132,10 @@ OTHER = "-"
 
 
 def _normal(sentence: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^a-z0-9]+", " "))
+    """Lower-case words; "2.0+" is read as "or later", and a pointer to the licence file is left out."""
+    later = F.regexp_replace(F.lower(sentence), r"(?<=\d)\+", " or later")
+    words = F.trim(F.regexp_replace(later, r"[^a-z0-9]+", " "))
+    return F.regexp_replace(words, r" see (?:the )?(?:file )?licen[cs]e\b.*$", "")
 
 
 def _known() -> dict[str, str]:
@@ -135,7 +186,7 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     text = whole_text(docs[text_col])
     by_line = _identifiers(F.split(text, rf"{SENTENCE_END}|\n"))
     wrapped = _identifiers(F.split(F.regexp_replace(text, r"[\n#*/]+\s*", " "), SENTENCE_END))
-    maybe = text.rlike(r"(?i)licen|permission|redistribution")
+    maybe = text.rlike(r"(?i)licen|permission|redistribution|public domain|cc0")
     ids = docs.select(docs[id_col].alias("doc_id"),
                       F.when(maybe, F.array(by_line, wrapped))
                       .otherwise(F.array().cast("array<array<string>>")).alias("ids"))
