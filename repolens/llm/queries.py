@@ -18,8 +18,11 @@ from repolens.llm import (
     ngram_join,
     packing,
     quality,
+    ranked_search,
     secret_scan,
     suffix_model,
+    token_alignment,
+    token_counts,
     warc,
 )
 from repolens.llm.frames import stored
@@ -100,3 +103,33 @@ def quality_grades(spark: SparkSession, tables: str) -> DataFrame:
 def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     """Web pages after a round trip through WARC archives."""
     return warc.archive_round_trip(read_table(spark, tables, "pages"))
+
+
+def token_counts_of_documents(spark: SparkSession, tables: str, tokenizer: str | None = None) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is over 1024 tokens.
+
+    ``tokenizer`` is a tokenizer file; without it, the byte-level one in ``TOKENIZER_DIR`` is used.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_counts.count_tokens(read_table(spark, tables, "documents"), tokenizer)
+
+
+def documents_by_benchmark(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    index = stored(ranked_search.index_documents(read_table(spark, tables, "documents")), "search-index")
+    return ranked_search.search(index, ranked_search.query_terms(read_table(spark, tables, "benchmark")))
+
+
+def aligned_tokens(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers match in each document.
+
+    ``folder`` holds the tokenizer files; without it, ``TOKENIZER_DIR`` names it.
+    """
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    aligned = token_alignment.align_tokens(read_table(spark, tables, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                                           os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = stored(aligned.withColumn("row", F.monotonically_increasing_id())
+                     .withColumn("groups_sha256", digest).drop("groups"), "aligned-tokens")
+    graded = token_alignment.grade_links(aligned, token_alignment.link_counts(aligned), "row")
+    return graded.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_overlaps")
