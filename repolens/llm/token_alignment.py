@@ -121,7 +121,8 @@ def align_tokens(docs: DataFrame, first: str, second: str, id_col: str = "doc_id
             ids_b = [np.asarray(i, np.int64) for i in b.ids(texts)]
             for k, text in enumerate(spaced):
                 whole = text.encode()
-                if (b"".join(map(bytes_a.__getitem__, ids_a[k].tolist())) != whole
+                # Byte-level tokens always spell the text, so their number of bytes tells.
+                if (sizes_a[ids_a[k]].sum() != len(whole)
                         or b"".join(map(bytes_b.__getitem__, ids_b[k].tolist())) != whole):
                     ids_a[k] = ids_b[k] = np.zeros(0, np.int64)
             n_a, n_b = (np.array([len(i) for i in ids]) for ids in (ids_a, ids_b))
@@ -132,8 +133,8 @@ def align_tokens(docs: DataFrame, first: str, second: str, id_col: str = "doc_id
 
             # Ids in reading order: the a tokens of a group, then its b tokens.
             ends_a, ends_b = np.diff(group_a, append=-1) != 0, np.diff(group_b, append=-1) != 0
-            place_a = np.arange(len(all_a)) + np.searchsorted(group_b, group_a)
-            place_b = np.arange(len(all_b)) + np.searchsorted(group_a, group_b, "right")
+            place_a = np.arange(len(all_a)) + _starts(np.bincount(group_b))[group_a]
+            place_b = np.arange(len(all_b)) + _starts(np.bincount(group_a))[group_b + 1]
             words = np.empty(len(all_a) + len(all_b), object)
             words[place_a] = list(map(names_a.of.__getitem__, (all_a + ends_a * names_a.count).tolist()))
             words[place_b] = list(map(names_b.of.__getitem__, (all_b + ends_b * names_b.count).tolist()))
