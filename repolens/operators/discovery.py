@@ -2,8 +2,7 @@
 
 Search responses are paged per ``(search_run, query)``.  A page is terminal when it failed,
 is not a JSON object, has no items, or holds fewer items than requested; pages after the first
-terminal page are ignored, and a short page's items still count.  The per-query stop point is
-one aggregation (one row per query), joined back to the pages.
+terminal page are ignored, and a short page's items still count.
 """
 
 from __future__ import annotations
@@ -31,15 +30,14 @@ def search_hits(responses: DataFrame) -> DataFrame:
     pages = (responses.select("*", F.inline(F.array(F.struct(parsed.alias("_bodies")))))
              .withColumn("_b", F.get("_bodies", F.lit(0))))
     n_items = F.coalesce(F.size("_b.items"), F.lit(-1))
-    ok = F.coalesce(F.col("http_status") == 200, F.lit(False)) & is_one_object(F.col("_bodies"))
+    ok = (F.coalesce(F.col("http_status") == 200, F.lit(False))
+          & is_one_object(F.col("_bodies"), F.col("body")))
     pages = pages.withColumn("_counts", ok & (n_items > 0)).withColumn(
         "_terminal", ~F.col("_counts") | (n_items < F.col("per_page")))
-    group = ["search_run", "query"]
-    stops = (pages.where("_terminal").groupBy(*group)
-             .agg(F.min(F.struct("page", "response_id")).alias("_stop")))
-    kept = (pages.join(stops, group, "left")
-            .where(F.col("_stop").isNull() | (F.struct("page", "response_id") <= F.col("_stop")))
-            .where("_counts"))
+    place = F.struct("page", "response_id")
+    stop = F.min(F.when(F.col("_terminal"), place)).over(Window.partitionBy("search_run", "query"))
+    kept = (pages.withColumn("_stop", stop)
+            .where(F.col("_stop").isNull() | (place <= F.col("_stop"))).where("_counts"))
     items = kept.select("response_id", "search_run", "query", "page",
                         F.posexplode("_b.items").alias("pos", "item"))
     return (items.where(F.col("item.html_url").isNotNull() & (F.col("item.html_url") != ""))

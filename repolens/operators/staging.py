@@ -21,17 +21,24 @@ REASON = "reject_reason"
 INVALID_JSON, NOT_REPOSITORY, NO_FETCH_TIME = "invalid_json", "not_repository", "no_fetch_time"
 
 
+_END = "_end"
+
+
 def one_object(body: Column, schema: T.StructType) -> Column:
     """``body`` parsed as a list of the objects in it; use it with ``is_one_object``.
 
-    Reading the text between square brackets makes the parser reach its end, so text after the
-    object, a second object or a cut-off one is noticed.  Fields of a wrong type read as null.
+    The list ends with an object of our own that holds the length of ``body``.  It's only reached if the body
+    before it is whole, so text after the object, a second object or a cut-off one is noticed.  Fields of a wrong
+    type read as null.
     """
-    return F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(schema))
+    marked = T.StructType([*schema.fields, T.StructField(_END, T.LongType())])
+    end = F.concat(F.lit(f',{{"{_END}":'), F.length(body).cast("string"), F.lit("}]"))
+    return F.from_json(F.concat(F.lit("["), body, end), T.ArrayType(marked))
 
 
-def is_one_object(parsed: Column) -> Column:
-    return F.coalesce((F.size(parsed) == 1) & F.get(parsed, F.lit(0)).isNotNull(), F.lit(False))
+def is_one_object(parsed: Column, body: Column) -> Column:
+    return F.coalesce((F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull()
+                      & (F.get(parsed, F.lit(1))[_END] == F.length(body)), F.lit(False))
 
 
 def parse_envelopes(files: DataFrame, full: bool = False, added: dict | None = None,
@@ -47,7 +54,7 @@ def parse_envelopes(files: DataFrame, full: bool = False, added: dict | None = N
     df = (files.select(*others, F.inline(F.array(F.struct(parsed.alias("envs")))))
           .withColumn("env", F.get("envs", F.lit(0))))
     fetched = parse_utc_timestamp(F.col("env._meta.fetched_at"))
-    reason = (F.when(~is_one_object(F.col("envs")), F.lit(INVALID_JSON))
+    reason = (F.when(~is_one_object(F.col("envs"), F.col("body")), F.lit(INVALID_JSON))
               .when(~F.coalesce(F.col("env._meta.entity") == "repository", F.lit(False)),
                     F.lit(NOT_REPOSITORY))
               .when(fetched.isNull(), F.lit(NO_FETCH_TIME)))
@@ -137,7 +144,7 @@ def stage(files: DataFrame, keep_lineage: bool = False, added: dict | None = Non
 
 def rejects(files: DataFrame) -> DataFrame:
     """Files that staging drops, with the first reason that applies."""
-    return (parse_envelopes(files).where(F.col(REASON).isNotNull())
+    return (parse_envelopes(files, columns=[]).where(F.col(REASON).isNotNull())
             .select("path", "landed_at", F.col(REASON).alias("reason")))
 
 

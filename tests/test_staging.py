@@ -54,6 +54,17 @@ def test_rejects_reasons_and_law(spark):
     assert staging.rejects(files).count() + staging.stage(files).count() == files.count()
 
 
+def test_only_whole_objects_are_kept(spark):
+    good = envelope("o", "r", "2026-03-05T10:00:00Z")
+    # Bodies deliberately corrupted for the test.
+    broken = [good + end for end in ("]", "] xyz", f"] [{good}", f",{good}", f" {good}", ",", "}")]
+    broken += [f"[{good}]", "null", "7", '"text"', "", good[:-1], good + ',{"_end": 1}']
+    bodies = [good, f"  {good}\n", *broken]
+    files = files_df(spark, [(f"{i}.json", b, "2026-03-05 10:01:00") for i, b in enumerate(bodies)])
+    assert staging.stage(files).count() == 2
+    assert [r.reason for r in staging.rejects(files).collect()] == ["invalid_json"] * len(broken)
+
+
 def test_normalize_has_135_columns(spark):
     out = staging.normalize(_files(spark))
     assert len(out.columns) == 135
