@@ -1,10 +1,10 @@
 """Monthly repository history: newest fetch per key, current state, and the stored table.
 
-The history is a Parquet table partitioned by ``meta_snapshot_month``.  Three load rules are
-offered: append-only (a key's incoming winner is appended when it beats the stored one), the
-high-water mark (only rows newer than everything stored), and a keyed merge that rewrites the
-touched month partitions.  Reads keep the newest fetch per ``(meta_snapshot_month, meta_owner,
-meta_repo)`` (ties by the greater source path), so every rule reads back one row per key.
+The history is a Parquet table partitioned by ``meta_snapshot_month``, with numbered versions.  Three
+load rules are offered: append-only (a key's incoming winner is appended when it beats the stored
+one), the high-water mark (only rows newer than everything stored), and a keyed merge that rewrites
+the touched months.  Reads keep the newest fetch per ``(meta_snapshot_month, meta_owner, meta_repo)``
+(ties by the greater source path), so every rule reads back one row per key.
 
 "Newest per key" is a ``row_number() == 1`` window.  Spark plans it with a partial
 ``WindowGroupLimit`` before the shuffle, so a repository holding a large share of all rows
@@ -15,14 +15,19 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from repolens import schemas as S
 from repolens.sources import files
+from repolens.sources.versions import VersionLog
+
+MONTH = "meta_snapshot_month"
+
 
 def newest_first() -> list:
     """Newest fetch first, ties by the greater source path."""
@@ -82,44 +87,54 @@ def _default_for(dtype) -> F.Column:
 
 
 class HistoryTable:
-    """The stored history at ``path`` (Parquet, partitioned by snapshot month)."""
+    """The stored history at ``path``, as numbered versions.
+
+    Each write adds a folder ``load=<id>`` of Parquet files by month and never changes it.  A version lists the
+    folders of each month.  It is published as one small file that readers follow, so a write that stops half-way
+    changes nothing, and earlier versions can still be read.  Several writers can work at a time: one that rewrites
+    months starts again if another has changed them in the meantime.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._stored: DataFrame | None = None
+        self.versions = VersionLog(spark, self.path)
 
     # -- reading ------------------------------------------------------------------------------
-    def stored(self) -> DataFrame | None:
-        """All stored rows (every version), or None before the first load.
+    def version(self) -> int:
+        """Number of the newest version, 0 before the first load."""
+        return self.versions.latest()
 
-        Schemas of appended batches are merged, so columns added later read as their type's
-        default (0, '', false, empty list) in older rows.
+    def _content(self, version: int | None = None) -> dict:
+        """The folders of each month and the added columns of a version (the newest by default)."""
+        version = self.version() if version is None else version
+        return self.versions.read(version) if version else {"months": {}, "added": {}}
+
+    def stored(self, version: int | None = None) -> DataFrame | None:
+        """All stored rows of a version (the newest by default), or None without any.
+
+        Columns added by later loads read as their type's default (0, '', false, empty list) in
+        older rows.
         """
-        # Merging schemas reads every file footer (a distributed job); the result is kept
-        # until the next write to the table.
-        if self._stored is not None:
-            return self._stored
-        if not files.has_partitions(self.spark, self.path, "meta_snapshot_month"):
+        return self._rows_of(self._content(version))
+
+    def _rows_of(self, content: dict, months: list[str] | None = None) -> DataFrame | None:
+        folders = [f"{self.path}/{folder}/{MONTH}={month}" for month, of_month in content["months"].items()
+                   for folder in of_month if months is None or month in months]
+        if not folders:
             return None
-        df = self.spark.read.option("mergeSchema", "true").parquet(self.path)
-        known = set(S.HISTORY_COLUMNS) | {S.SOURCE_PATH}
-        extras = [f for f in df.schema.fields if f.name not in known]
-        cols = [F.col(c) for c in S.HISTORY_COLUMNS]
-        cols += [F.coalesce(F.col(f.name), _default_for(f.dataType)).alias(f.name) for f in extras]
-        self._stored = df.select(*cols, F.col(S.SOURCE_PATH))
-        return self._stored
+        added = T.StructType([T.StructField.fromJson(f) for f in content["added"].values()])
+        schema = T.StructType([*S.HISTORY_SCHEMA.fields, *added.fields, T.StructField(S.SOURCE_PATH, T.StringType())])
+        df = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        cols = [F.coalesce(F.col(f.name), _default_for(f.dataType)).alias(f.name) for f in added]
+        return df.select(*S.HISTORY_COLUMNS, *cols, S.SOURCE_PATH)
 
     def extra_columns(self) -> list[str]:
-        df = self.stored()
-        if df is None:
-            return []
-        known = set(S.HISTORY_COLUMNS) | {S.SOURCE_PATH}
-        return [c for c in df.columns if c not in known]
+        return list(self._content()["added"])
 
-    def read(self, lineage: bool = False) -> DataFrame:
+    def read(self, lineage: bool = False, version: int | None = None) -> DataFrame:
         """Newest row per key, none before the first load; ``lineage`` keeps ``source_path``."""
-        df = self.stored()
+        df = self.stored(version)
         if df is None:
             schema = T.StructType([*S.HISTORY_SCHEMA.fields, T.StructField(S.SOURCE_PATH, T.StringType())])
             df = self.spark.createDataFrame([], schema)
@@ -127,15 +142,26 @@ class HistoryTable:
         return rows if lineage else rows.drop(S.SOURCE_PATH)
 
     def high_water_mark(self) -> dt.datetime | None:
-        """Greatest stored fetch time; only the newest month partition is scanned."""
-        df = self.stored()
-        if df is None:
-            return None
-        latest = df.agg(F.max("meta_snapshot_month")).first()[0]
-        if latest is None:
+        """Greatest stored fetch time; only the newest month is scanned."""
+        content = self._content()
+        if not content["months"]:
             return None
-        return (df.where(F.col("meta_snapshot_month") == F.lit(latest))
-                .agg(F.max("meta_fetched_at")).first()[0])
+        return self._rows_of(content, [max(content["months"])]).agg(F.max("meta_fetched_at")).first()[0]
+
+    def changes(self, version: int) -> tuple[int, int]:
+        """Keys that a version has and the one before lacks, and keys whose row comes from another file."""
+        before, after = self._content(version - 1), self._content(version)
+        months = [m for m, folders in after["months"].items() if before["months"].get(m) != folders]
+        new, old = self._rows_of(after, months), self._rows_of(before, months)
+        if new is None:
+            return 0, 0
+        new = history_rows(new.select(*S.HISTORY_KEY, "meta_fetched_at", S.SOURCE_PATH))
+        if old is None:
+            return new.count(), 0
+        old = history_rows(old.select(*S.HISTORY_KEY, "meta_fetched_at", S.SOURCE_PATH))
+        both = new.join(old.select(*S.HISTORY_KEY, F.col(S.SOURCE_PATH).alias("_old")), S.HISTORY_KEY, "left")
+        row = both.agg(F.count_if(F.col("_old").isNull()), F.count_if(F.col("_old") != F.col(S.SOURCE_PATH))).first()
+        return row[0], row[1]
 
     # -- load log -----------------------------------------------------------------------------
     @property
@@ -162,13 +188,44 @@ class HistoryTable:
         landed.select("path").distinct().write.mode("append").parquet(self._log_path)
 
     # -- writing ------------------------------------------------------------------------------
-    def _write(self, rows: DataFrame) -> None:
-        if "landed_at" in rows.columns:
-            rows = rows.drop("landed_at")
+    def _write(self, rows: DataFrame, folder: str) -> dict:
+        """Write rows to a new folder of the table; returns its months and added columns."""
+        rows = rows.drop("landed_at")
+        known = {*S.HISTORY_COLUMNS, S.SOURCE_PATH}
         # Each month's rows meet in as few tasks as their size allows, which keeps files large.
-        rows = rows.hint("rebalance", F.col("meta_snapshot_month"))
-        rows.write.mode("append").partitionBy("meta_snapshot_month").parquet(self.path)
-        self._stored = None
+        (rows.hint("rebalance", F.col(MONTH)).write.partitionBy(MONTH).parquet(f"{self.path}/{folder}"))
+        return {"months": {m: [folder] for m in files.partitions(self.spark, f"{self.path}/{folder}", MONTH)},
+                "added": {f.name: f.jsonValue() for f in rows.schema if f.name not in known}}
+
+    def _append(self, rows: DataFrame) -> None:
+        """Publish a version with ``rows`` besides those of the newest version, whichever that is by then."""
+        new = self._write(rows, f"load={uuid.uuid4().hex}")
+        while True:
+            version = self.version()
+            content = self._content(version)
+            for month, folders in new["months"].items():
+                content["months"][month] = content["months"].get(month, []) + folders
+            content["added"] |= new["added"]
+            if self.versions.publish(version + 1, content):
+                return
+
+    def _replace(self, rows_from: Callable[[dict], DataFrame | None], months: list[str] | None = None) -> None:
+        """Publish a version in which ``rows_from(newest version)`` stands in place of some months (all by
+        default).  Starts again from the newest version when these have changed meanwhile."""
+        while True:
+            base = self._content()
+            rows = rows_from(base)
+            new = self._write(rows, f"load={uuid.uuid4().hex}") if rows is not None else {"months": {}, "added": {}}
+            replaced = base["months"] if months is None else months
+            while True:
+                version = self.version()
+                content = self._content(version)
+                if any(content["months"].get(m) != base["months"].get(m) for m in replaced):
+                    break
+                content["months"] |= new["months"]
+                content["added"] |= new["added"]
+                if self.versions.publish(version + 1, content):
+                    return
 
     def append_newer_than_mark(self, staged: DataFrame) -> dt.datetime:
         """High-water-mark load: append staged rows strictly newer than every stored row.
@@ -177,102 +234,76 @@ class HistoryTable:
         the mark used (the epoch before the first load).
         """
         mark = self.high_water_mark() or dt.datetime(1970, 1, 1)
-        newer = staged.where(F.col("meta_fetched_at") > F.lit(mark).cast("timestamp_ntz"))
-        self._write(newer)
+        self._append(staged.where(F.col("meta_fetched_at") > F.lit(mark).cast("timestamp_ntz")))
         return mark
 
+    def append_rows(self, staged: DataFrame) -> None:
+        """Append every staged row as it is; repeats and superseded rows resolve on read."""
+        self._append(staged)
+
     def append_new(self, staged: DataFrame) -> None:
         """Append-only load: each key's incoming winner is appended when it beats the stored
         winner (greater fetch time, or equal with a greater source path).
 
         Reloading the same files appends nothing; superseded rows stay stored and resolve on
-        read.  Only the month partitions present in the batch are read back.
+        read.  Only the months present in the batch are read back.
         """
-        if self.stored() is None:
-            self._write(history_rows(staged))
+        if not self._content()["months"]:
+            self._append(history_rows(staged))
             return
-        # The batch is used twice (its months, then its rows): keep it so the raw files are
-        # parsed once.
-        batch = history_rows(staged).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self._append_winners(batch)
-        finally:
-            batch.unpersist()
-
-    def _append_winners(self, batch: DataFrame) -> None:
-        stored = self.stored()
-        if stored is not None:
-            months = self._months(batch)
-            if not months:
-                return
-            best = (history_rows(stored.where(F.col("meta_snapshot_month").isin(months)))
-                    .select(*S.HISTORY_KEY, F.col("meta_fetched_at").alias("_s_ts"),
-                            F.col(S.SOURCE_PATH).alias("_s_path")))
-            ts, path = F.col("meta_fetched_at"), F.col(S.SOURCE_PATH)
-            wins = (F.col("_s_ts").isNull() | (ts > F.col("_s_ts"))
-                    | ((ts == F.col("_s_ts")) & (path > F.col("_s_path"))))
-            batch = batch.join(best, S.HISTORY_KEY, "left").where(wins).drop("_s_ts", "_s_path")
-        self._write(batch)
+        with self._batch(staged) as (batch, months):
+            stored = self._rows_of(self._content(), months)
+            if stored is not None:
+                best = history_rows(stored).select(*S.HISTORY_KEY, F.col("meta_fetched_at").alias("_s_ts"),
+                                                   F.col(S.SOURCE_PATH).alias("_s_path"))
+                ts, path = F.col("meta_fetched_at"), F.col(S.SOURCE_PATH)
+                wins = (F.col("_s_ts").isNull() | (ts > F.col("_s_ts"))
+                        | ((ts == F.col("_s_ts")) & (path > F.col("_s_path"))))
+                batch = batch.join(best, S.HISTORY_KEY, "left").where(wins).drop("_s_ts", "_s_path")
+            self._append(batch)
 
     def merge(self, staged: DataFrame) -> None:
-        """Keyed merge: the month partitions touched by the batch are rewritten with one row
-        per key, the newest of stored and incoming rows.
+        """Keyed merge: the months touched by the batch are rewritten with one row per key, the
+        newest of stored and incoming rows.
 
-        The merged partitions are first written to a staging folder made for this merge (so
-        the table is never read and overwritten by the same job), then swapped in with a
-        dynamic partition overwrite; other months are untouched.  Replaying a batch, or
-        merging batches in another order, gives the same table.
+        Replaying a batch, or merging batches in another order, gives the same table.
         """
-        batch = history_rows(staged.drop("landed_at") if "landed_at" in staged.columns else staged)
-        if self.stored() is None:
-            self._write(batch)
-            return
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self._merge_winners(batch)
-        finally:
-            batch.unpersist()
+        with self._batch(staged) as (batch, months):
+            def merged(base: dict) -> DataFrame:
+                stored = self._rows_of(base, months)
+                if stored is None:
+                    return batch
+                both = stored.unionByName(batch, allowMissingColumns=True)
+                extras = [f for f in both.schema if f.name not in S.HISTORY_COLUMNS and f.name != S.SOURCE_PATH]
+                return history_rows(both.withColumns(
+                    {f.name: F.coalesce(F.col(f.name), _default_for(f.dataType)) for f in extras}))
 
-    def _merge_winners(self, batch: DataFrame) -> None:
-        stored = self.stored()
-        if stored is None:
-            self._write(batch)
-            return
-        months = self._months(batch)
-        if not months:
-            return
-        touched = stored.where(F.col("meta_snapshot_month").isin(months))
-        both = touched.unionByName(batch, allowMissingColumns=True)
-        for f in touched.schema.fields:
-            if f.name not in S.HISTORY_COLUMNS and f.name != S.SOURCE_PATH:
-                both = both.withColumn(f.name, F.coalesce(F.col(f.name), _default_for(f.dataType)))
-        self._rewrite(history_rows(both))
+            self._replace(merged, months)
 
-    def compact(self, months: list | None = None) -> None:
-        """Rewrite month partitions (all, or ``months``) to one row per key.
+    def compact(self, months: list[str] | None = None) -> None:
+        """Rewrite months (``'YYYY-MM-01'``, all by default) to one row per key.
 
         Append-only loads keep superseded rows; compaction drops them without changing what
-        the table reads as.  Uses the same staging copy and partition swap as ``merge``.
+        the table reads as.
         """
-        stored = self.stored()
-        if stored is None:
-            return
-        if months is None:
-            months = self._months(stored)
-        if months:
-            self._rewrite(history_rows(stored.where(F.col("meta_snapshot_month").isin(months))))
-
-    def _rewrite(self, rows: DataFrame) -> None:
-        staging_dir = f"{self.path}_rewrite_{uuid.uuid4().hex[:12]}"
-        (rows.hint("rebalance", F.col("meta_snapshot_month")).write.mode("overwrite")
-         .partitionBy("meta_snapshot_month").parquet(staging_dir))
-        (self.spark.read.parquet(staging_dir).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("meta_snapshot_month")
-         .parquet(self.path))
-        self._stored = None
-        files.delete_own(self.spark, staging_dir)
-
-    @staticmethod
-    def _months(batch: DataFrame) -> list:
-        """Distinct snapshot months of a batch (a handful of values)."""
-        return [r[0] for r in batch.select("meta_snapshot_month").distinct().collect()]
+        def compacted(base: dict) -> DataFrame | None:
+            rows = self._rows_of(base, months)
+            return None if rows is None else history_rows(rows)
+
+        self._replace(compacted, months)
+
+    @contextmanager
+    def _batch(self, staged: DataFrame) -> Iterator[tuple[DataFrame, list[str]]]:
+        """The batch's newest row per key and its months.
+
+        A batch is used several times, so it is written beside the table for as long as that takes, and
+        the raw files are parsed once.
+        """
+        folder = f"{self.path}/_batches/{uuid.uuid4().hex}"
+        rows = history_rows(staged.drop("landed_at"))
+        rows.write.partitionBy(MONTH).parquet(folder)
+        months = files.partitions(self.spark, folder, MONTH)
+        try:
+            yield self.spark.read.schema(rows.schema).parquet(folder).select(*rows.columns), months
+        finally:
+            files.delete_own(self.spark, folder)

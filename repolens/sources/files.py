@@ -6,6 +6,9 @@ on local disks, HDFS and object stores.  Data never passes through the driver he
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -31,6 +34,46 @@ def has_partitions(spark: SparkSession, folder: str, column: str) -> bool:
     return bool(fs.globStatus(p))
 
 
+def partitions(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """Values of the partitions by ``column`` in ``folder``, as in the folder names."""
+    fs, p = _fs(spark, f"{folder.rstrip('/')}/{column}=*")
+    return sorted(str(s.getPath().getName()).split("=", 1)[1] for s in fs.globStatus(p) or [])
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of one small file."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def create_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file whole or not at all; returns False when it exists already.
+
+    The text goes to a file of another name first.  Renaming that one fails if ``path`` exists.
+    """
+    sc = spark.sparkContext
+    hadoop = sc._jvm.org.apache.hadoop.fs
+    folder, name = path.rsplit("/", 1)
+    fs, draft = _fs(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
+    stream = fs.create(draft, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    target = fs.makeQualified(hadoop.Path(path))
+    context = hadoop.FileContext.getFileContext(target.toUri(), sc._jsc.hadoopConfiguration())
+    try:
+        context.rename(fs.makeQualified(draft), target, sc._gateway.new_array(hadoop.Options.Rename, 0))
+    except Py4JJavaError as error:
+        fs.delete(draft, False)
+        if "FileAlreadyExistsException" in error.java_exception.getClass().getName():
+            return False
+        raise
+    return True
+
+
 def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
     """Full paths of the files directly inside ``folder`` ending in ``suffix``."""
     fs, p = _fs(spark, folder)

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,19 +29,16 @@ EPOCH = dt.datetime(1970, 1, 1)
 
 
 def append_in_landing_order(table: HistoryTable, files: DataFrame) -> None:
-    """High-water-mark append of one batch of files, applied in landing order."""
-    # Staged rows feed both the per-landing maxima and the kept rows: parse them once.
-    staged = staging.stage(files, keep_lineage=True).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        mark = table.high_water_mark() or EPOCH
-        prior = max_before(staged, "landed_at", "meta_fetched_at", "_prior")
-        limit = F.greatest(F.coalesce(F.col("_prior"), F.lit(mark).cast("timestamp_ntz")),
-                           F.lit(mark).cast("timestamp_ntz"))
-        kept = (staged.join(prior, "landed_at", "left")
-                .where(F.col("meta_fetched_at") > limit).drop("_prior"))
-        table._write(kept)
-    finally:
-        staged.unpersist()
+    """High-water-mark append of one batch of files, applied in landing order.
+
+    A first pass over the files reads only their fetch times, for the greatest one before each landing.
+    """
+    mark = table.high_water_mark() or EPOCH
+    times = staging.stage(files, keep_lineage=True, columns=[])
+    prior = max_before(times, "landed_at", "meta_fetched_at", "_prior")
+    limit = F.greatest(F.col("_prior"), F.lit(mark).cast("timestamp_ntz"))
+    table.append_rows(staging.stage(files, keep_lineage=True).join(prior, "landed_at", "left")
+                      .where(F.col("meta_fetched_at") > limit).drop("_prior"))
 
 
 def upsert(table: HistoryTable, files: DataFrame) -> None:
