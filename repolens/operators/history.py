@@ -307,3 +307,15 @@ class HistoryTable:
             yield self.spark.read.schema(rows.schema).parquet(folder).select(*rows.columns), months
         finally:
             files.delete_own(self.spark, folder)
+
+
+def compaction_report(table: HistoryTable, before: int, after: int) -> DataFrame:
+    """Rows of each month in two versions of a table: ``snapshot_month, rows_before, rows_after, rows_removed``."""
+    def counts(version: int, name: str) -> DataFrame:
+        rows = table.stored(version)
+        if rows is None:
+            return table.spark.createDataFrame([], f"snapshot_month date, {name} long")
+        return rows.groupBy(F.col(MONTH).alias("snapshot_month")).agg(F.count(F.lit(1)).alias(name))
+
+    return (counts(before, "rows_before").join(counts(after, "rows_after"), "snapshot_month", "left").fillna(0)
+            .withColumn("rows_removed", F.col("rows_before") - F.col("rows_after")))

@@ -42,6 +42,17 @@ def number_rows(df: DataFrame, order: list[Column], name: str, partitions: int |
             .drop("_part", "_offset", "_id"))
 
 
+def number_within(df: DataFrame, groups: list[str], order: list[Column], name: str) -> DataFrame:
+    """Add column ``name`` = position (1-based, bigint) of each row in ``order`` within its group.
+
+    All rows are numbered by group and ``order`` across tasks, so a group can be larger than a task; each
+    group's first number is then taken off.
+    """
+    numbered = number_rows(df, [*map(F.col, groups), *order], "_place")
+    first = numbered.groupBy(*groups).agg(F.min("_place").alias("_first"))
+    return numbered.join(first, groups).withColumn(name, F.col("_place") - F.col("_first") + 1).drop("_place", "_first")
+
+
 def max_before(df: DataFrame, order_col: str, value_col: str, name: str,
                buckets: int | None = None) -> DataFrame:
     """For each distinct ``order_col`` value: max of ``value_col`` over rows with a smaller one.

@@ -15,6 +15,7 @@ from repolens import schemas as S
 from repolens.operators import history as H
 from repolens.operators import marts as M
 from repolens.operators import staging
+from repolens.operators import timeline
 from repolens.operators.release import sort_columns
 from repolens.session import new_work_dir, use_utc
 from repolens.settings import DEFAULT, RunSettings
@@ -167,6 +168,34 @@ def history_upsert_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read()
 
 
+def history_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append every staged row to a history, compact it, and report the rows removed per month."""
+    wh = _wh(spark, tables_dir)
+    table = H.HistoryTable(spark, f"{wh.work_dir}/history")
+    table.append_rows(wh.staged())
+    before = table.version()
+    table.compact()
+    return H.compaction_report(table, before, table.version()).orderBy("snapshot_month")
+
+
+def history_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the files of each landing month into the history as a version of its own."""
+    wh = _wh(spark, tables_dir)
+    month = F.trunc("landed_at", "month")
+    # Parsed once; each month then reads its own partition.
+    staged = materialize(wh.staged().withColumn("landed_month", month), f"{wh.work_dir}/staged", ["landed_month"])
+    table = H.HistoryTable(spark, f"{wh.work_dir}/history")
+    rows, total = [], 0
+    for (landed,) in wh.files().select(month.alias("month")).distinct().orderBy("month").collect():
+        table.merge(staged.where(F.col("landed_month") == F.lit(landed)).drop("landed_month"))
+        version = table.version()
+        added, replaced = table.changes(version)
+        total += added
+        rows.append((version, landed, added, replaced, total))
+    return spark.createDataFrame(
+        rows, "version int, landed_month date, rows_added long, rows_replaced long, row_count long")
+
+
 def evolve_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History of files landed before the cutoff, then a batch that adds ``open_issues``.
 
@@ -292,6 +321,25 @@ def publish_topic_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _published(wh, "publish_topic_summary", M.publish_summary(rows, "topic"))
 
 
+# -- past states --------------------------------------------------------------------------------
+
+def _month_ends(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """The changes of languages, owners and topics, and the figures of each month, written as tables."""
+    periods = materialize(timeline.state_periods(wh.history()), f"{wh.work_dir}/state_periods")
+    values = materialize(timeline.value_months(periods), f"{wh.work_dir}/value_months")
+    return values, materialize(timeline.month_end_kpis(periods, values), f"{wh.work_dir}/month_end_kpis")
+
+
+def month_end_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The headline figures at the end of every past month; missed repositories keep their last known row."""
+    return _month_ends(_wh(spark, tables_dir, KPI_COLUMNS))[1].orderBy("snapshot_month")
+
+
+def dominance_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which languages, owners and topics held the most stars at the end of every past month."""
+    return timeline.dominance_trend(*_month_ends(_wh(spark, tables_dir, KPI_COLUMNS)))
+
+
 # -- dashboard queries --------------------------------------------------------------------------
 
 def monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
