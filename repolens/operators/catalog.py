@@ -50,6 +50,25 @@ def parse_repo_urls(scanned: DataFrame) -> DataFrame:
                     F.when(F.col("status") == VALID, second).alias("repo"), "status"))
 
 
+def clean_catalog(parsed: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Say which catalog entries to keep: ``line_no, url, verdict, clean_url``.
+
+    An entry is ``invalid`` if its URL names no repository, ``gone`` if the latest request for its repository found
+    none, and a ``repeat`` if an earlier line names the same repository, however it's spelled.  The URLs of the
+    others (``keep``) are written in one form, which is that of search hits.
+    """
+    pair = ["owner", "repo"]
+    latest = F.max_by(F.struct("http_status"), F.struct("requested_at", "attempt_id"))["http_status"]
+    gone = outcomes.groupBy(*pair).agg(latest.alias("_status")).where(F.col("_status") == 404).select(*pair, F.lit(True).alias("_gone"))
+    first = parsed.where(F.col("status") == VALID).groupBy(*pair).agg(F.min("line_no").alias("_first"))
+    rows = parsed.join(first.join(gone, pair, "left"), pair, "left")
+    verdict = (F.when(F.col("status") != VALID, "invalid").when(F.col("_gone"), "gone")
+               .when(F.col("line_no") > F.col("_first"), "repeat").otherwise("keep"))
+    url = F.concat(F.lit(f"https://{GITHUB_HOSTS[0]}/"), F.col("owner"), F.lit("/"), F.col("repo"))
+    return (rows.withColumn("verdict", verdict)
+            .select("line_no", "url", "verdict", F.when(F.col("verdict") == "keep", url).alias("clean_url")))
+
+
 def landing_prefix(run_month: dt.date) -> str:
     return f"extract_date={run_month.isoformat()}/"
 

@@ -15,11 +15,12 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from repolens import schemas as S
 from repolens.functions.columns import (days_since, freshness_bucket, is_active, is_stale,
                                         language_bucket, maturity_score, owner_group,
                                         popularity_score)
 from repolens.operators.history import newest_first, newest_per_key
-from repolens.operators.ordering import number_rows
+from repolens.operators.ordering import number_rows, number_within
 
 # Column order of the current-state mart as its consumers read it.
 REPO_LATEST_COLUMNS = [
@@ -96,7 +97,7 @@ def ranked_projection(ranked: DataFrame) -> DataFrame:
         "repo_popularity_score")
 
 
-def repo_top_rows(ranked: DataFrame) -> DataFrame:
+def repo_top_rows(ranked: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Published ranking columns from ranked inputs that carry ``html_url`` and ``description``."""
     return ranked.select(
         F.to_date("meta_fetched_at").alias("snapshot_date"),
@@ -108,7 +109,7 @@ def repo_top_rows(ranked: DataFrame) -> DataFrame:
         F.col("language").alias("primary_language"), "stargazers_count", "forks_count",
         "watchers_count", F.col("days_since_push").cast("long").alias("days_since_push"),
         "repo_popularity_score", F.col("archived").alias("is_archived"),
-        F.col("fork").alias("is_fork"))
+        F.col("fork").alias("is_fork"), *(extra or []))
 
 
 def repo_top(current: DataFrame, as_of: dt.date) -> DataFrame:
@@ -121,6 +122,39 @@ def repo_top(current: DataFrame, as_of: dt.date) -> DataFrame:
     return repo_top_rows(number_rows(inputs, rank_order(), "popularity_rank"))
 
 
+def ranking_before_and_after(staged: DataFrame, until: Column, as_of: dt.date) -> DataFrame:
+    """The published ranking from the files landed at or before ``until`` and that from all files.
+
+    ``after`` tells them apart.  Both states come from one pass over the staged rows, and their ranks from one
+    distributed numbering.
+    """
+    both = F.when(F.col("landed_at") <= until, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(True)))
+    rows = staged.select("*", F.explode(both).alias("after"))
+    history = newest_per_key(rows, [*S.HISTORY_KEY, "after"], newest_first())
+    current = newest_per_key(history, ["meta_full_name", "after"], newest_first())
+    inputs = ranking_inputs(current, as_of, extra=["html_url", "description", "after"])
+    ranked = number_within(inputs, ["after"], rank_order(), "popularity_rank")
+    return repo_top_rows(ranked, extra=["after"])
+
+
+def ranking_changes(rankings: DataFrame) -> DataFrame:
+    """Repositories that are new in the later ranking or differ in it, with the names of the differing columns.
+
+    Dates of snapshots aren't compared, and null equals null.  Reads ``ranking_before_and_after``, stored.
+    """
+    compared = sorted(set(rankings.columns) - {"after", "repo_full_name", "snapshot_date", "generated_at"})
+    old = rankings.where(~F.col("after")).select("repo_full_name", F.struct(*compared).alias("old"))
+    both = rankings.where("after").select("repo_full_name", F.struct(*compared).alias("new")).join(old, "repo_full_name", "left")
+    added = F.col("old").isNull()
+    differing = F.array_compact(F.array(*[F.when(~F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in compared]))
+    return (both.select(
+        "repo_full_name", F.when(added, "added").otherwise("changed").alias("change"),
+        F.when(added, F.array().cast("array<string>")).otherwise(differing).alias("changed_columns"),
+        F.col("old.popularity_rank").alias("old_rank"), F.col("new.popularity_rank").alias("new_rank"),
+        (F.col("new.stargazers_count") - F.col("old.stargazers_count")).alias("star_change"))
+        .where((F.col("change") == "added") | (F.size("changed_columns") > 0)))
+
+
 def top_ranked(current: DataFrame, as_of: dt.date, k: int, extra: list[str] | None = None) -> DataFrame:
     """The ``k`` best-ranked repositories: a top-k (per-partition heaps), not a full sort."""
     inputs = ranking_inputs(current, as_of, extra=extra)
@@ -129,11 +163,17 @@ def top_ranked(current: DataFrame, as_of: dt.date, k: int, extra: list[str] | No
     return top.withColumn("popularity_rank", F.row_number().over(Window.orderBy(*rank_order())).cast("long"))
 
 
+def topic_mentions(current: DataFrame) -> DataFrame:
+    """One row per topic occurrence; ``first_mention`` marks a repository's first of each topic."""
+    topics = F.when(F.size("topics") == 0, F.array(F.lit("no_topic"))).otherwise(F.col("topics"))
+    rows = current.withColumn("_topics", topics).select("*", F.posexplode("_topics").alias("_pos", "topic"))
+    return rows.select("meta_full_name", "topic", "meta_fetched_at", "archived", "stargazers_count", "forks_count",
+                       "watchers_count", (F.array_position("_topics", F.col("topic")) == F.col("_pos") + 1).alias("first_mention"))
+
+
 def explode_topics(current: DataFrame) -> DataFrame:
     """One row per topic occurrence; 'no_topic' for repositories without topics."""
-    topics = F.when(F.size("topics") == 0, F.array(F.lit("no_topic"))).otherwise(F.col("topics"))
-    return current.select("meta_full_name", F.explode(topics).alias("topic"), "meta_fetched_at",
-                          "archived", "stargazers_count", "forks_count", "watchers_count")
+    return topic_mentions(current).drop("first_mention")
 
 
 def language_summary(current: DataFrame, as_of: dt.date) -> DataFrame:
@@ -166,10 +206,10 @@ def owner_summary(current: DataFrame, as_of: dt.date) -> DataFrame:
                  F.max("meta_fetched_at").alias("snapshot_at")))
 
 
-def topic_summary(exploded: DataFrame) -> DataFrame:
-    return (exploded.groupBy("topic")
+def topic_summary(current: DataFrame) -> DataFrame:
+    return (topic_mentions(current).groupBy("topic")
             .agg(F.count(F.lit(1)).alias("repo_count"),
-                 F.count_distinct("meta_full_name").alias("repo_uniq_count"),
+                 F.count_if("first_mention").alias("repo_uniq_count"),
                  F.sum("stargazers_count").alias("total_stars"),
                  F.avg("stargazers_count").alias("avg_stars"),
                  upper_median("stargazers_count").alias("median_stars"),

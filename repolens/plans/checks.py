@@ -34,13 +34,13 @@ def _models(wh: Warehouse, names: set[str]) -> dict[str, DataFrame]:
         "popularity_ranking": lambda: M.ranked_projection(ranking()),
         "language_summary": lambda: M.language_summary(cur, as_of),
         "owner_summary": lambda: M.owner_summary(cur, as_of),
-        "topic_summary": lambda: M.topic_summary(M.explode_topics(cur)),
+        "topic_summary": lambda: M.topic_summary(cur),
         "site_kpis": lambda: M.site_kpis(cur, as_of),
         "repo_top": lambda: M.repo_top_rows(ranking()),
         "repo_trend_monthly": lambda: wh.trend(),
         "publish_language_summary": lambda: M.publish_summary(M.language_summary(cur, as_of), "language"),
         "publish_owner_summary": lambda: M.publish_summary(M.owner_summary(cur, as_of), "owner_group"),
-        "publish_topic_summary": lambda: M.publish_summary(M.topic_summary(M.explode_topics(cur)), "topic"),
+        "publish_topic_summary": lambda: M.publish_summary(M.topic_summary(cur), "topic"),
     }
     return {n: builders[n]() for n in names}
 

@@ -14,6 +14,7 @@ from repolens.operators import catalog as C
 from repolens.operators import discovery as D
 from repolens.session import new_work_dir, use_utc
 from repolens.settings import DEFAULT, RunSettings
+from repolens.sources.archive import SnapshotArchive
 from repolens.sources.catalog import catalog_scan as _catalog_scan
 from repolens.sources.files import exists, has_partitions
 from repolens.sources.snapshots import snapshot_files
@@ -38,6 +39,29 @@ def parse_repo_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.parse_repo_urls(_catalog(spark, tables_dir))
 
 
+def catalog_cleanup(spark: SparkSession, tables_dir: str, catalog_out: str | None = None) -> DataFrame:
+    """Rewrite the catalog without invalid, vanished and repeated repositories.
+
+    The cleaned catalog ``(line_no, url)`` is written in line order to ``catalog_out`` (a fresh work folder by
+    default), the dropped lines with their verdict to ``<catalog_out>_dropped``.
+    """
+    out = catalog_out or new_work_dir(spark, "clean-catalog") + "/url_catalog.parquet"
+    judged = C.clean_catalog(C.parse_repo_urls(_catalog(spark, tables_dir)), read_table(spark, tables_dir, "fetch_outcomes"))
+    judged = materialize(judged, new_work_dir(spark, "judged-catalog")).orderBy("line_no")
+    kept = F.col("verdict") == "keep"
+    materialize(judged.where(kept).select("line_no", F.col("clean_url").alias("url")), out)
+    materialize(judged.where(~kept).drop("clean_url"), f"{out}_dropped")
+    return judged
+
+
+def snapshot_archive(spark: SparkSession, tables_dir: str, archive_path: str | None = None) -> DataFrame:
+    """Pack the landed snapshot files into an archive by extract date; the files of each date."""
+    archive = SnapshotArchive(spark, archive_path or new_work_dir(spark, "snapshot-archive"))
+    files = snapshot_files(spark, tables_dir)
+    archive.add(files)
+    return archive.report(files).orderBy("extract_date")
+
+
 def search_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repository URLs of the counted search result pages."""
     return _hits(spark, tables_dir)

@@ -25,8 +25,8 @@ def _body(sql: str) -> str:
 
 
 def statement(name: str) -> str:
-    """The complete statement for query ``name``."""
-    body = _body(_text(name))
+    """The complete statement for query ``name``; ``{{other}}`` in it stands for another query's statement."""
+    body = re.sub(r"\{\{(\w+)\}\}", lambda m: statement(m[1]), _body(_text(name)))
     if body.upper().startswith("WITH ") or not _SHARED_NAMES.search(body):
         return body
     return _text(SHARED).rstrip() + "\n" + body

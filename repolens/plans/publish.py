@@ -37,6 +37,14 @@ def contract_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.union_all([R.contract_check(t[c.table], c) for c in S.CONTRACTS.values()])
 
 
+def release_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the next release changes in the published ranking, against the files the current one had."""
+    wh = Warehouse(spark, tables_dir, columns=RANK_COLUMNS)
+    released = R.current_build(read_table(spark, tables_dir, "releases")).select("generated_at").scalar()
+    rankings = M.ranking_before_and_after(wh.staged(), released, wh.settings.as_of)
+    return M.ranking_changes(materialize(rankings, f"{wh.work_dir}/rankings"))
+
+
 def contract_format(spark: SparkSession, tables_dir: str) -> DataFrame:
     """repo_top rendered as the text cells of its CSV file."""
     wh = Warehouse(spark, tables_dir, columns=RANK_COLUMNS)

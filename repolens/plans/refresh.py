@@ -46,7 +46,7 @@ def refresh_marts(wh: Warehouse, out_dir: str | None = None) -> dict[str, DataFr
     put("popularity_ranking", M.ranked_projection(ranked))
     lang = put("language_summary", M.language_summary(cur, as_of))
     owners = put("owner_summary", M.owner_summary(cur, as_of))
-    topics = put("topic_summary", M.topic_summary(M.explode_topics(cur)))
+    topics = put("topic_summary", M.topic_summary(cur))
     for name, rows in {
         "site_kpis": M.site_kpis(cur, as_of),
         "repo_top": M.repo_top_rows(ranked),

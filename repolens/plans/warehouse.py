@@ -270,7 +270,7 @@ def owner_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def topic_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-topic occurrence and distinct counts, star totals, mean and upper median."""
     wh = _wh(spark, tables_dir, TOPIC_COLUMNS)
-    return materialize(M.topic_summary(M.explode_topics(wh.current(shared=False))),
+    return materialize(M.topic_summary(wh.current(shared=False)),
                        f"{wh.work_dir}/topic_summary")
 
 
@@ -317,7 +317,7 @@ def publish_owner_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_topic_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _wh(spark, tables_dir, TOPIC_COLUMNS)
-    rows = M.topic_summary(M.explode_topics(wh.current(shared=False)))
+    rows = M.topic_summary(wh.current(shared=False))
     return _published(wh, "publish_topic_summary", M.publish_summary(rows, "topic"))
 
 
