@@ -29,6 +29,8 @@ CSV_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine":
                     "mode": "FAILFAST", "ignoreLeadingWhiteSpace": "false",
                     "ignoreTrailingWhiteSpace": "false", "nullValue": "\u0000",
                     "encoding": "UTF-8"}
+# Growth of a file in bytes and rows that is never sharp.
+SIZE_MARGIN, ROW_MARGIN = 262144, 1000
 NUMERIC = ("long", "integer", "short", "byte", "double", "float", "decimal")
 
 # Column names allowed in published datasets.
@@ -48,6 +50,13 @@ FORBIDDEN_PATTERNS = ["node_id", "owner_id", "organization_id", "homepage", "ema
                       "github_pat_", "AKIA", "-----BEGIN", "debug"]
 
 
+# Keys allowed in the metadata files of a release, and in each entry of the manifest's list of files.
+BUILD_META_KEYS = ["build_id", "generated_at", "snapshot_date", "source_run_date", "dbt_test_passed",
+                   "datasets_dir", "dataset_version", "git_commit", "git_branch", "exporter_version"]
+MANIFEST_KEYS = ["dataset_version", "generated_at", "snapshot_date", "files"]
+MANIFEST_FILE_KEYS = ["path", "sha256", "size_bytes", "row_count", "content_type"]
+
+
 # -- contracts ----------------------------------------------------------------------------------
 
 def contract_check(df: DataFrame, contract: S.Contract) -> DataFrame:
@@ -250,8 +259,13 @@ def build_sequence(releases: DataFrame) -> DataFrame:
     return b.withColumn("previous_build_id", F.lag("build_id").over(w))
 
 
-def growth_check(releases: DataFrame, release_files: DataFrame, size_margin: int = 262144,
-                 row_margin: int = 1000) -> DataFrame:
+def sharp_growth(new: Column, old: Column, margin: int) -> Column:
+    """More than twice a positive earlier value and more than ``margin`` above it; false for null."""
+    return F.coalesce((old > 0) & (new > 2 * old) & (new - old > margin), F.lit(False))
+
+
+def growth_check(releases: DataFrame, release_files: DataFrame, size_margin: int = SIZE_MARGIN,
+                 row_margin: int = ROW_MARGIN) -> DataFrame:
     """Per build and CSV present in it and its previous build: sharp growth flags."""
     seq = build_sequence(releases).where(F.col("previous_build_id").isNotNull())
     csv = release_files.where(F.col("content_type") == "text/csv").select(
@@ -260,17 +274,57 @@ def growth_check(releases: DataFrame, release_files: DataFrame, size_margin: int
     old = csv.select(F.col("build_id").alias("previous_build_id"), "path",
                      F.col("size_bytes").alias("old_size"), F.col("row_count").alias("old_rows"))
     j = seq.join(new, "build_id").join(old, ["previous_build_id", "path"])
-    size_fail = ((F.col("old_size") > 0) & (F.col("size_bytes") > 2 * F.col("old_size"))
-                 & (F.col("size_bytes") - F.col("old_size") > size_margin))
-    rows_fail = (F.col("row_count").isNotNull() & F.col("old_rows").isNotNull()
-                 & (F.col("old_rows") > 0) & (F.col("row_count") > 2 * F.col("old_rows"))
-                 & (F.col("row_count") - F.col("old_rows") > row_margin))
     return (j.select("build_id", "previous_build_id", "path",
-                     F.coalesce(size_fail, F.lit(False)).alias("size_fail"),
-                     F.coalesce(rows_fail, F.lit(False)).alias("rows_fail"))
+                     sharp_growth(F.col("size_bytes"), F.col("old_size"), size_margin).alias("size_fail"),
+                     sharp_growth(F.col("row_count"), F.col("old_rows"), row_margin).alias("rows_fail"))
             .withColumn("fails", F.col("size_fail") | F.col("rows_fail")))
 
 
+def unknown_metadata_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys of a release's metadata files that aren't allowed there: ``path, unknown_keys``."""
+    root = folder.rstrip("/")
+    text = spark.read.text([f"{root}/{S.BUILD_META_FILE}", f"{root}/{S.MANIFEST_FILE}"], wholetext=True)
+
+    def others(keys: Column, allowed: list[str]) -> Column:
+        return F.array_except(F.coalesce(keys, F.array().cast("array<string>")), F.array(*map(F.lit, allowed)))
+
+    keys = F.json_object_keys("value")
+    entries = F.from_json(F.get_json_object("value", "$.files"), "array<map<string,string>>")
+    of_manifest = F.array_union(others(keys, MANIFEST_KEYS),
+                                others(F.flatten(F.transform(entries, F.map_keys)), MANIFEST_FILE_KEYS))
+    path = F.col("_metadata.file_name")
+    return text.select(path.alias("path"), F.array_sort(F.when(path == S.MANIFEST_FILE, of_manifest).otherwise(
+        others(keys, BUILD_META_KEYS))).alias("unknown_keys"))
+
+
+def audit_files(spark: SparkSession, folder: str, manifest: DataFrame, previous_files: DataFrame,
+                refuse_empty: bool = False) -> DataFrame:
+    """Each file of a written release with what would make it be refused.
+
+    Rows and bytes are refused above their caps and after sharp growth (datasets only) against
+    ``previous_files``, those of the release before; with ``refuse_empty``, datasets without rows are too.
+    """
+    size = fsys.size_of(spark, f"{folder.rstrip('/')}/{S.MANIFEST_FILE}")
+    itself = spark.createDataFrame([(S.MANIFEST_FILE, size, "application/json", None)],
+                                   "path string, size_bytes long, content_type string, row_count long")
+    files = manifest.select(*itself.columns).unionByName(itself)
+    old = previous_files.select("path", F.col("size_bytes").alias("old_size"), F.col("row_count").alias("old_rows")).distinct()
+    rows, size = F.col("row_count"), F.col("size_bytes")
+    is_csv = F.col("content_type") == "text/csv"
+    over_rows = F.coalesce(rows > F.col("max_rows"), F.lit(False)) | sharp_growth(rows, F.col("old_rows"), ROW_MARGIN)
+    if refuse_empty:
+        over_rows = over_rows | (rows == 0)
+    over_size = F.coalesce(size > F.col("max_bytes"), F.lit(False)) | sharp_growth(size, F.col("old_size"), SIZE_MARGIN) & is_csv
+    caps = _caps(spark).unionByName(spark.createDataFrame(
+        [(S.MANIFEST_FILE, None, S.MANIFEST_MAX_BYTES)], "path string, max_rows long, max_bytes long"))
+    return (files.join(caps, "path", "left").join(old, "path", "left")
+            .join(unknown_metadata_keys(spark, folder), "path", "left")
+            .select("path", "content_type", "row_count", (is_csv & over_rows).alias("rows_refused"), "size_bytes",
+                    over_size.alias("size_refused"),
+                    F.coalesce("unknown_keys", F.array().cast("array<string>")).alias("unknown_keys"))
+            .orderBy("path"))
+
+
 def noop_check(releases: DataFrame, release_files: DataFrame) -> DataFrame:
     """Per build: its CSV file set equals the previous build's (path, hash, size, rows)."""
     seq = build_sequence(releases)

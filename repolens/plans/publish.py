@@ -53,12 +53,18 @@ def contract_format(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.contract_format(top.orderBy(*R.sort_columns(contract)), contract)
 
 
-def export_datasets(tables: dict[str, DataFrame], folder: str) -> DataFrame:
-    """Write the six datasets as CSV under ``folder``; one row per dataset with its header and
-    row count."""
+def _contracts(dataset: str | None) -> list[S.Contract]:
+    if dataset is not None and dataset not in S.CONTRACTS:
+        raise ValueError(f"no dataset {dataset}; there are {', '.join(S.CONTRACTS)}")
+    return [S.CONTRACTS[dataset]] if dataset else list(S.CONTRACTS.values())
+
+
+def export_datasets(tables: dict[str, DataFrame], folder: str, dataset: str | None = None) -> DataFrame:
+    """Write the six datasets, or one of them, as CSV under ``folder``; one row per dataset with
+    its header and row count."""
     spark = next(iter(tables.values())).sparkSession
     rows = []
-    for c in S.CONTRACTS.values():
+    for c in _contracts(dataset):
         n = R.export_csv(tables[c.table], c, folder)
         rows.append((c.name, ",".join(c.column_names), n))
     return spark.createDataFrame(rows, "dataset string, header string, row_count bigint")
@@ -93,10 +99,10 @@ def build_record(spark: SparkSession, build_id: str, generated_at: dt.datetime,
 
 
 def write_release_files(spark: SparkSession, tables: dict[str, DataFrame], folder: str,
-                        record: DataFrame, generated_at: dt.datetime,
-                        dataset_version: int) -> DataFrame:
-    """Write datasets, ``build_meta.json`` and ``manifest.json``; return the manifest."""
-    export_datasets(tables, folder)
+                        record: DataFrame, generated_at: dt.datetime, dataset_version: int,
+                        dataset: str | None = None) -> DataFrame:
+    """Write datasets (or one), ``build_meta.json`` and ``manifest.json``; return the manifest."""
+    export_datasets(tables, folder, dataset)
     meta = record.select(F.to_json(F.struct(*[
         R.format_cell(F.col(c), record.schema[c].dataType).alias(c)
         if c in ("generated_at", "snapshot_date", "source_run_date") else F.col(c)
@@ -184,7 +190,7 @@ def publish_release(spark: SparkSession, tables: dict[str, DataFrame], settings:
                     releases_root: str, previous_releases: DataFrame | None = None,
                     previous_files: DataFrame | None = None, build_id: str | None = None,
                     dry_run: bool = False, fail_on_empty: bool = False,
-                    block_on_safety: bool = False) -> DataFrame:
+                    block_on_safety: bool = False, dataset: str | None = None) -> DataFrame:
     """Write a build, audit it and promote it when every audit passes.
 
     The build goes to ``releases_root/builds/<build_id>``.  Audits: all data checks, the six
@@ -192,8 +198,14 @@ def publish_release(spark: SparkSession, tables: dict[str, DataFrame], settings:
     build; the no-op flag is reported only, and the safety scan blocks only on request.
     Promotion appends the manifest to ``releases_root/release_files`` and then the build record
     to ``releases_root/releases``.  Returns the build record with the audit outcome.
+
+    ``dataset`` writes just that one, with its metadata files.  That is for trials: a release always has all
+    datasets.  Files and totals over their caps are listed in ``<build folder>_over_budget``.
     """
     use_utc(spark)
+    contracts = _contracts(dataset)
+    if dataset and not dry_run:
+        raise ValueError("one dataset can only be exported in a dry run")
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     build_id = build_id or now.strftime("%Y%m%dT%H%M%SZ")
     folder = f"{releases_root.rstrip('/')}/builds/{build_id}"
@@ -203,15 +215,17 @@ def publish_release(spark: SparkSession, tables: dict[str, DataFrame], settings:
     if kpis.where(F.col("snapshot_date").isNotNull()).limit(1).count() == 0:
         raise ValueError("no current repositories: the KPI table has no snapshot date")
     record = build_record(spark, build_id, now, kpis, settings.run_month, passed, folder, settings)
-    manifest = write_release_files(spark, tables, folder, record, now, settings.dataset_version)
+    manifest = write_release_files(spark, tables, folder, record, now, settings.dataset_version, dataset)
 
     contracts_ok = all(r["ok"] for r in Q.union_all(
-        [R.contract_check(tables[c.table], c) for c in S.CONTRACTS.values()]).collect())
+        [R.contract_check(tables[c.table], c) for c in contracts]).collect())
     files = manifest.select(F.lit(build_id).alias("build_id"), *manifest.columns)
-    over_budget = (R.budget_check(files).limit(1).count() > 0
+    over_budget = (materialize(R.budget_check(files), f"{folder}_over_budget").limit(1).count() > 0
                    or fsys.size_of(spark, f"{folder}/{S.MANIFEST_FILE}") > S.MANIFEST_MAX_BYTES)
-    meta_ok = manifest.where(F.col("path") == S.BUILD_META_FILE).count() == 1
-    complete = R.release_completeness(record.select("build_id"), files).first()["complete"]
+    meta_ok = (manifest.where(F.col("path") == S.BUILD_META_FILE).count() == 1
+               and R.unknown_metadata_keys(spark, folder).where(F.size("unknown_keys") > 0).count() == 0)
+    expected = sorted([c.file_name for c in contracts] + [S.BUILD_META_FILE])
+    complete = R.release_completeness(record.select("build_id"), files, expected).first()["complete"]
     empty = fail_on_empty and manifest.where(F.col("row_count") == 0).limit(1).count() > 0
 
     prev_rel = (previous_releases if previous_releases is not None
@@ -225,7 +239,7 @@ def publish_release(spark: SparkSession, tables: dict[str, DataFrame], settings:
     noop = R.noop_check(all_rel, all_files).where(F.col("build_id") == build_id).first()["is_noop"]
     safe = True
     if block_on_safety:
-        safe = R.public_safety_scan(spark, folder, list(S.CONTRACTS.values())).limit(1).count() == 0
+        safe = R.public_safety_scan(spark, folder, contracts).limit(1).count() == 0
 
     promote = (passed and contracts_ok and not over_budget and meta_ok and complete
                and growth_ok and not empty and safe and not dry_run)
@@ -247,3 +261,19 @@ def site_release(spark: SparkSession, tables_dir: str, settings: RunSettings = D
     return publish_release(spark, t, settings, root,
                            read_table(spark, tables_dir, "releases").distinct(),
                            read_table(spark, tables_dir, "release_files").distinct())
+
+
+def release_dry_run(spark: SparkSession, tables_dir: str, dataset: str | None = None, refuse_empty: bool = False,
+                    settings: RunSettings = DEFAULT) -> DataFrame:
+    """Write and audit a release without publishing it: each file with what would make it be refused.
+
+    The trial goes to a work folder of its own.  ``dataset`` limits it to one dataset and its metadata files.
+    """
+    _, t = _publish_tables(spark, tables_dir)
+    releases = read_table(spark, tables_dir, "releases").distinct()
+    files = read_table(spark, tables_dir, "release_files").distinct()
+    trial = publish_release(spark, t, settings, new_work_dir(spark, "trial"), releases, files, dry_run=True,
+                            fail_on_empty=refuse_empty, dataset=dataset).first()
+    manifest = spark.read.parquet(f"{trial.datasets_dir}_files")
+    previous = files.join(R.current_build(releases).select("build_id"), "build_id", "left_semi")
+    return R.audit_files(spark, trial.datasets_dir, manifest, previous, refuse_empty)

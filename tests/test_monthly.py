@@ -10,12 +10,9 @@ from repolens.session import new_work_dir
 def test_two_monthly_runs_share_history(spark, tiny):
     history = new_work_dir(spark, "t-month") + "/history"
     first = {(r.step, r.metric): r.value for r in run_month(spark, tiny, history_path=history).collect()}
-    assert first[("release", "failed_checks")] == 0 or not first[("release", "promoted")]
-    assert first[("release", "promoted")] == int(first[("release", "checks_passed")] and
-                                                 first[("release", "contracts_ok")] and
-                                                 first[("release", "within_budget")] and
-                                                 first[("release", "complete")] and
-                                                 first[("release", "growth_ok")])
+    assert {metric: value for (step, metric), value in first.items() if step == "release"} == {
+        "failed_checks": 0, "checks_passed": 1, "contracts_ok": 1, "within_budget": 1, "complete": 1, "growth_ok": 1,
+        "is_noop": 0, "promoted": 1}
     table = HistoryTable(spark, history)
     stored = table.stored().count()
     second = {(r.step, r.metric): r.value for r in run_month(spark, tiny, history_path=history,

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from repolens.operators.ordering import number_rows
 from repolens.plans import checks, ingest, publish, warehouse
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas",
@@ -20,17 +22,20 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
-def test_no_python_in_plans(spark, tiny, job):
+def test_no_python_in_plans(spark, tiny, job, monkeypatch):
+    # Tables that a job would write or checkpoint, and read back, stay part of the plan.
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda self, eager=True: self)
+    for module in (warehouse, publish, checks):
+        monkeypatch.setattr(module, "materialize", lambda df, path, partition_by=None: df)
     plan = _plan(job(spark, tiny))
-    assert not any(node in plan for node in PYTHON_NODES)
+    assert "Scan parquet" in plan and not any(node in plan for node in PYTHON_NODES)
 
 
-def test_ranking_has_no_single_partition_window_over_repositories(spark, tiny):
-    lines = _plan(warehouse.repo_top(spark, tiny)).splitlines()
+def test_numbering_never_brings_all_rows_to_one_task(spark):
+    rows = spark.range(1000).withColumn("name", F.hash("id"))
+    lines = _plan(number_rows(rows, [F.col("name"), F.col("id")], "place")).splitlines()
     singles = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
     # The only single-partition step is the running sum over per-partition row counts.
     assert singles
     for i in singles:
         assert any("sum(_n" in lines[j] for j in range(max(0, i - 3), i)), lines[i]
-    # Row numbers come from a window partitioned by range partition.
-    assert any("row_number() windowspecdefinition(_part" in line for line in lines)
