@@ -31,8 +31,8 @@ def _path_segments(url: Column) -> Column:
     return F.filter(F.split(path, "/"), lambda s: s != "")
 
 
-def parse_repo_urls(scanned: DataFrame) -> DataFrame:
-    """Classify stripped catalog URLs as valid, invalid or malformed; split valid ones."""
+def with_repository(urls: DataFrame) -> DataFrame:
+    """Add ``owner``, ``repo`` and ``status`` to rows with a stripped ``url``: valid, invalid or malformed."""
     url = F.col("url")
     segs = F.col("_segs")
     invalid = (~F.coalesce(_authority(url).isin(GITHUB_HOSTS), F.lit(False))
@@ -43,11 +43,15 @@ def parse_repo_urls(scanned: DataFrame) -> DataFrame:
         run_together = run_together | F.coalesce(second.contains(marker), F.lit(False))
     malformed = (F.size(segs) > 2) | run_together
     status = F.when(invalid, INVALID).when(malformed, MALFORMED).otherwise(VALID)
-    return (scanned.withColumn("_segs", _path_segments(url))
+    return (urls.withColumn("_segs", _path_segments(url))
             .withColumn("status", status)
-            .select("line_no", "url",
-                    F.when(F.col("status") == VALID, F.element_at(segs, 1)).alias("owner"),
-                    F.when(F.col("status") == VALID, second).alias("repo"), "status"))
+            .withColumns({"owner": F.when(F.col("status") == VALID, F.element_at(segs, 1)),
+                          "repo": F.when(F.col("status") == VALID, second)}).drop("_segs"))
+
+
+def parse_repo_urls(scanned: DataFrame) -> DataFrame:
+    """Classify stripped catalog URLs as valid, invalid or malformed; split valid ones."""
+    return with_repository(scanned).select("line_no", "url", "owner", "repo", "status")
 
 
 def clean_catalog(parsed: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -107,6 +111,22 @@ def fetch_plan(parsed: DataFrame | None, files: DataFrame, run_month: dt.date, f
                     F.when(F.col("_landed"), F.lit("skip")).otherwise(F.lit("fetch")).alias("action")))
 
 
+def lost_snapshots(parsed: DataFrame, run_month: dt.date) -> DataFrame:
+    """Repository months for which files have landed and none is usable, from ``staging.parse_envelopes``.
+
+    ``reason`` is that of the file with the greatest path.  ``refetch``: the month is still the run month, so a forced
+    fetch can mend it; the plan skips it otherwise, because something has landed.
+    """
+    names = ["extract_date", "owner", "repo"]
+    pattern = "^extract_date=([^/]*)/owner=([^/]*)/repo=([^/]*)/[^/]*$"
+    return (parsed.where(F.col("path").rlike(pattern))
+            .groupBy(*[F.regexp_extract("path", pattern, i).alias(n) for i, n in enumerate(names, 1)])
+            .agg(F.count_distinct("path").alias("file_count"), F.max_by("reject_reason", "path").alias("reason"),
+                 F.bool_or(F.col("reject_reason").isNull()).alias("_usable"))
+            .where(~F.col("_usable"))
+            .select(*names, "file_count", "reason", (F.col("extract_date") == run_month.isoformat()).alias("refetch")))
+
+
 def saved_attempts(plan: DataFrame, outcomes: DataFrame) -> DataFrame:
     """For each planned 'fetch' pair with a 200 outcome: the successful attempt with the
     smallest id (``attempt_id``, ``requested_at``, ``payload``)."""

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from repolens.functions.columns import strip_unicode_space
+from repolens.operators.catalog import VALID, with_repository
 from repolens.operators.ordering import number_rows
 from repolens.operators.staging import is_one_object, one_object
 
@@ -92,6 +94,29 @@ def discovery_filter(candidates: DataFrame, phrase: str, as_of: dt.date, k: int,
                       "html_url", "updated_at", "stargazers_count")
 
 
+def search_query(query: Column) -> Column:
+    """The query without its ' pushed:>=' date, which moves with every run."""
+    return F.substring_index(query, " pushed:>=", 1)
+
+
+def discovery_yield(responses: DataFrame, hits: DataFrame, current: DataFrame) -> DataFrame:
+    """What each search query brings: runs, distinct URLs, those that no other query found, and how many of its
+    repositories are in the current state, with their stars."""
+    query = search_query(F.col("query")).alias("search_query")
+    runs = responses.groupBy(query).agg(F.count_distinct("search_run").alias("run_count"))
+    found = hits.select(query, "url").distinct().withColumn(
+        "_queries", F.count(F.lit(1)).over(Window.partitionBy("url")))
+    counts = found.groupBy("search_query").agg(F.count(F.lit(1)).alias("found_count"),
+                                               F.count_if(F.col("_queries") == 1).alias("only_here_count"))
+    names = (with_repository(found.select("search_query", strip_unicode_space(F.col("url")).alias("url")))
+             .where(F.col("status") == VALID)
+             .select("search_query", F.concat_ws("/", "owner", "repo").alias("meta_full_name")).distinct())
+    tracked = (names.join(current.select("meta_full_name", "stargazers_count"), "meta_full_name").groupBy("search_query")
+               .agg(F.count(F.lit(1)).alias("tracked_count"), F.sum("stargazers_count").alias("tracked_stars")))
+    return (runs.join(counts, "search_query", "left").join(tracked, "search_query", "left").fillna(0)
+            .select("search_query", "run_count", "found_count", "only_here_count", "tracked_count", "tracked_stars"))
+
+
 def discovery_report(found: DataFrame, added: DataFrame) -> DataFrame:
     """One row: URLs found, added to the catalog, and already present."""
     f = found.agg(F.count(F.lit(1)).alias("found"))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from repolens.operators import catalog as C
 from repolens.operators import discovery as D
+from repolens.operators import staging
+from repolens.plans.warehouse import Warehouse
 from repolens.session import new_work_dir, use_utc
 from repolens.settings import DEFAULT, RunSettings
 from repolens.sources.archive import SnapshotArchive
@@ -78,6 +80,17 @@ def catalog_new_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.new_urls(found, _catalog(spark, tables_dir)).select("url", "seen_order")
 
 
+def discovery_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The search queries by the repositories that they bring, alone or together with others."""
+    return D.discovery_yield(read_table(spark, tables_dir, "search_responses"), _hits(spark, tables_dir),
+                             Warehouse(spark, tables_dir, columns=["stargazers_count"]).current(shared=False))
+
+
+def lost_snapshots(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT) -> DataFrame:
+    """Repository months lost because every landed file is unusable, and the forced fetches that can mend them."""
+    return C.lost_snapshots(staging.parse_envelopes(snapshot_files(spark, tables_dir), columns=[]), settings.run_month)
+
+
 def discovery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """URLs found, added and already present in one discovery run."""
     found = D.distinct_hits(_hits(spark, tables_dir))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from repolens import schemas as S
 from repolens.operators import history as H
+from repolens.operators import identity
 from repolens.operators import marts as M
 from repolens.operators import staging
 from repolens.operators import timeline
@@ -21,7 +22,7 @@ from repolens.session import new_work_dir, use_utc
 from repolens.settings import DEFAULT, RunSettings
 from repolens.sources.snapshots import raw_snapshot_scan as _raw_scan
 from repolens.sources.snapshots import snapshot_files
-from repolens.sources.tables import materialize
+from repolens.sources.tables import materialize, read_table
 
 
 # History columns each family of jobs reads, so staging parses only those JSON fields.
@@ -34,6 +35,7 @@ KPI_COLUMNS = ["organization_login", "owner_login", "language", "topics", "starg
                "watchers_count", "forks_count", "pushed_at", "archived"]
 RANK_COLUMNS = ["language", "archived", "fork", "stargazers_count", "forks_count",
                 "watchers_count", "pushed_at", "html_url", "description"]
+PERIOD_COLUMNS = ["language", "license_key", "archived", "visibility", "default_branch"]
 HEALTH_COLUMNS = ["owner_login", "organization_login", "language", "license_name", "archived",
                   "disabled", "fork", "stargazers_count", "forks_count", "watchers_count",
                   "subscribers_count", "network_count", "open_issues_count", "created_at",
@@ -330,6 +332,34 @@ def _month_ends(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
     return values, materialize(timeline.month_end_kpis(periods, values), f"{wh.work_dir}/month_end_kpis")
 
 
+def repo_attribute_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From when to when each repository had its language, licence, archive flag, visibility and branch."""
+    wh = _wh(spark, tables_dir, PERIOD_COLUMNS)
+    return materialize(identity.attribute_periods(wh.history()), f"{wh.work_dir}/repo_attribute_periods")
+
+
+def merge_renamed_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Join each repository's snapshots under former and present names into one monthly history.
+
+    Writes the history, the current state of merged repositories, its headline figures, and the rows without an id, which
+    can't be merged, under ``out_dir`` (a fresh work folder by default).
+    """
+    wh = _wh(spark, tables_dir)
+    out = out_dir or wh.work_dir
+    columns = [*KPI_COLUMNS, "open_issues_count", "id", "full_name"]
+
+    def rows(files: DataFrame, former: bool) -> DataFrame:
+        return staging.stage(files, keep_lineage=True, columns=columns).withColumn("former", F.lit(former))
+
+    staged = materialize(rows(wh.files(), False).unionByName(rows(read_table(spark, tables_dir, "former_name_files"), True)),
+                         f"{out}/staged_names")
+    materialize(staged.where("id = 0"), f"{out}/rows_without_id")
+    merged = materialize(identity.merge_names(staged.where("id != 0")), f"{out}/merged_history")
+    current = materialize(merged.where("is_current"), f"{out}/merged_current_state")
+    materialize(M.site_kpis(current, wh.settings.as_of), f"{out}/merged_site_kpis")
+    return materialize(identity.renamed_history(merged), f"{out}/renamed_history")
+
+
 def month_end_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The headline figures at the end of every past month; missed repositories keep their last known row."""
     return _month_ends(_wh(spark, tables_dir, KPI_COLUMNS))[1].orderBy("snapshot_month")
