@@ -8,7 +8,8 @@ gives the true number of edits.
 
 Long benchmark items are searched in windows of ``WINDOW`` characters.  Overlapping windows of
 ``EXCERPT`` characters, one every ``STEP``, find excerpts wherever they begin; the longer ones allow
-more edits in one place.
+more edits in one place.  Items of fewer than ``LEAST_CHARS`` characters count only verbatim and as whole
+words, as a few edits would turn them into ordinary text.
 The documents are never shuffled: the benchmark's q-gram index travels to them, in blocks of
 bounded size, each of which is one pass over the documents.
 """
@@ -32,8 +33,9 @@ Q = 8
 WINDOW = 160
 EXCERPT, STEP = 80, 40
 EDIT_SHARE = 0.08
-LEAST_CHARS = 32
-BLOCK_CHARS = 20_000_000
+LEAST_CHARS, SHORTEST = 32, 16
+# An index takes about 18 bytes a character.
+BLOCK_CHARS = 10_000_000
 FILTER_BITS = 22
 FILTER = np.uint64((1 << FILTER_BITS) - 1)
 FACTOR = 0x9E3779B97F4A7C15
@@ -92,46 +94,65 @@ def edits(passage: np.ndarray, text: np.ndarray, first: int, width: int) -> tupl
     return int(cost[end]), int(start[end]), len(passage) + first + end
 
 
+def _windows(size: int) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
+    """Bounds of an item's windows and of its excerpts.  The last of each ends with the item, so none is
+    shorter than it need be."""
+    long = [(at, size if size - at <= 1.5 * WINDOW else at + WINDOW) for at in range(0, max(1, size - WINDOW // 2), WINDOW)]
+    last = max(0, size - EXCERPT)
+    excerpts = [(at, min(size, at + EXCERPT)) for at in (*range(0, last, STEP), last)]
+    return long, [bounds for bounds in excerpts if bounds not in long]
+
+
+def _spread(first: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """The ``times[i]`` numbers from ``first[i]`` on, for each i."""
+    return np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
+
+
 @dataclass
 class Passages:
-    """Windows of benchmark items and an index of their q-grams.
+    """An index of the q-grams of benchmark items, and the windows in which they count.
 
-    ``starts`` are the windows' places in all items' texts one after the other.
+    ``text`` holds all items one after the other, and the other places refer to it.  Each q-gram is
+    there once, however many windows cover it.  The windows of items come first, then the ``excerpts``, both in order.
     """
 
+    text: np.ndarray
     items: np.ndarray
-    starts: list[int]
-    windows: list[np.ndarray]
-    sizes: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
+    excerpts: int
     keys: np.ndarray
-    window: np.ndarray
-    place: np.ndarray
+    places: np.ndarray
     maybe: np.ndarray
 
     @classmethod
     def of(cls, rows: list[tuple[int, str]]) -> Passages:
-        items, starts, windows, before = [], [], [], 0
-        for item, text in rows:
-            points = plain(text)
-            size = len(points)
-            # The last window ends with the item, so none is shorter than it need be.
-            bounds = {(at, size if size - at <= 1.5 * WINDOW else at + WINDOW)
-                      for at in range(0, max(1, size - WINDOW // 2), WINDOW)}
-            last = max(0, size - EXCERPT)
-            bounds |= {(at, min(size, at + EXCERPT)) for at in (*range(0, last, STEP), last)}
-            for at, stop in sorted(bounds):
-                items.append(item)
-                starts.append(before + at)
-                windows.append(points[at:stop])
-            before += size
-        found = [grams(w) for w in windows]
+        texts = [plain(text) for _, text in rows]
+        begins = np.cumsum([0, *map(len, texts)])
+        windows = [[], []]
+        for (item, _), text, begin in zip(rows, texts, begins.tolist()):
+            for kind, bounds in zip(windows, _windows(len(text)), strict=True):
+                kind += [(item, begin + at, begin + stop) for at, stop in bounds]
+        found = [grams(text) for text in texts]
         keys = np.concatenate([*found, np.empty(0, np.uint64)])
+        places = _spread(begins[:-1], np.array([len(f) for f in found], np.int64)).astype(np.uint32)
         order = np.argsort(keys, kind="stable")
         maybe = np.zeros(1 << FILTER_BITS, bool)
         maybe[keys & FILTER] = True
-        return cls(np.array(items, np.int64), starts, windows, np.array([len(w) for w in windows], np.int64), keys[order],
-                   np.repeat(np.arange(len(found)), [len(f) for f in found])[order],
-                   np.concatenate([*(np.arange(len(f)) for f in found), np.empty(0, np.int64)])[order], maybe)
+        items, starts, stops = np.array([*windows[0], *windows[1]], np.int64).reshape(-1, 3).T
+        return cls(np.concatenate([*texts, np.empty(0, np.uint32)]), items, starts, stops, len(windows[0]),
+                   keys[order], places[order], maybe)
+
+    def _covering(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The windows that hold the q-grams at some places, and for each the number of its q-gram."""
+        windows, grams_of = [], []
+        for kind in (slice(0, self.excerpts), slice(self.excerpts, None)):
+            # Neither starts nor stops go back from one window to the next, so those of a place are neighbours.
+            low = np.searchsorted(self.stops[kind], places + Q)
+            times = np.maximum(0, np.searchsorted(self.starts[kind], places, "right") - low)
+            windows.append(_spread(low, times) + kind.start)
+            grams_of.append(np.repeat(np.arange(len(places)), times))
+        return np.concatenate(windows), np.concatenate(grams_of)
 
     def find(self, text: str) -> Iterator[tuple[int, int, int, int]]:
         """``item, start, stop, edits`` of each window that ``text`` holds.
@@ -143,15 +164,16 @@ class Passages:
         at = np.flatnonzero(self.maybe[found & FILTER])
         low, high = (np.searchsorted(self.keys, found[at], side) for side in ("left", "right"))
         times = high - low
-        entry = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
-        window, sizes = self.window[entry], self.sizes
-        allowed = (sizes * EDIT_SHARE).astype(np.int64)
+        places, at = self.places[_spread(low, times)].astype(np.int64), np.repeat(at, times)
+        window, gram = self._covering(places)
+        place, at, sizes = places[gram] - self.starts[window], at[gram], self.stops - self.starts
+        allowed = np.where(sizes < LEAST_CHARS, 0, sizes * EDIT_SHARE).astype(np.int64)
         least = sizes - Q + 1 - allowed * Q
         # Most windows share too few q-grams with the whole text to reach the bound in any band.
         likely = (np.bincount(window, minlength=len(sizes)) >= least)[window]
         if not likely.any():
             return
-        window, place, at = window[likely], self.place[entry[likely]], np.repeat(at, times)[likely]
+        window, place, at = window[likely], place[likely], at[likely]
         # A q-gram of the passage counts once for each band, however often the text repeats it.
         band = (at - place + sizes[window]) // (allowed[window] + 1)
         span = np.int64(len(points) + 2 * WINDOW + 2)
@@ -162,13 +184,16 @@ class Passages:
         for key in keys[shared >= least[keys // span]]:
             w, b = int(key // span), int(key % span)
             k = int(allowed[w])
-            wrong, start, stop = edits(self.windows[w], points, b * (k + 1) - int(sizes[w]), 2 * (k + 1))
+            passage = self.text[self.starts[w]:self.stops[w]]
+            wrong, start, stop = edits(passage, points, b * (k + 1) - int(sizes[w]), 2 * (k + 1))
+            if len(passage) < LEAST_CHARS and not _whole_words(points, start, stop):
+                continue
             if wrong <= k and (w not in best or wrong < best[w][0]):
                 best[w] = wrong, start, stop
         counted: dict[int, list[tuple[int, int]]] = {}
         for w in sorted(best, key=lambda w: (-int(sizes[w]), w)):
             wrong, start, stop = best[w]
-            first, end = self.starts[w], self.starts[w] + int(sizes[w])
+            first, end = int(self.starts[w]), int(self.stops[w])
             others = counted.setdefault(int(self.items[w]), [])
             if any(first < b and a < end for a, b in others):
                 wrong = 0
@@ -177,15 +202,22 @@ class Passages:
             yield int(self.items[w]), start, stop, wrong
 
 
+def _whole_words(points: np.ndarray, start: int, stop: int) -> bool:
+    """Whether neither end of a part lies within a word."""
+    def inside(at: int) -> bool:
+        return 0 < at < len(points) and chr(points[at - 1]).isalnum() and chr(points[at]).isalnum()
+
+    return not inside(start) and not inside(stop)
+
+
 def passage_blocks(benchmark: DataFrame, item_col: str = "item_id", text_col: str = "text") -> Iterator[Broadcast]:
     """The benchmark's passages in broadcasts of about ``BLOCK_CHARS`` characters each.
 
-    Items of fewer than ``LEAST_CHARS`` characters are too short to tell a copy from chance and
-    are left out.
+    Items of fewer than ``SHORTEST`` characters, such as "true or false", are ordinary text and are left out.
     """
     items = stored(benchmark.select(benchmark[item_col].cast("long").alias("item_id"),
                                     whole_text(benchmark[text_col]).alias("text"))
-                   .where(F.length("text") >= LEAST_CHARS).distinct(), "benchmark-items")
+                   .where(F.length("text") >= SHORTEST).distinct(), "benchmark-items")
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-total // BLOCK_CHARS)
     for block in range(blocks):
@@ -199,6 +231,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
     One row per document and item; the span covers all windows of the item that were found, in
     code points, and ``edits`` adds up the edits of those that don't overlap.  Null texts count as empty.
+    Rows that repeat an id count as one document, whose spans and edits are taken together.
     """
     schema = "doc_id long, item_id long, start long, stop long, edits long"
     texts = docs.select(docs[id_col].cast("long").alias("doc_id"), whole_text(docs[text_col]).alias("text"))
@@ -220,7 +253,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage, with all columns."""
+    """``docs`` without the documents that hold a benchmark passage, with all columns.
+
+    Documents with a null or empty text stay, and so do those with a null id, if their text is clean.
+    """
     def clean(block: Broadcast) -> Column:
         @F.pandas_udf("boolean")
         def holds_none(texts: pd.Series) -> pd.Series:

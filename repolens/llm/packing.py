@@ -12,87 +12,29 @@ ones, and the small pieces go where they fit best.
 
 from __future__ import annotations
 
-import json
-import os
 from collections.abc import Iterator
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from repolens.llm.frames import stored, text_rows, whole_text
+from repolens.llm.tokens import packed, tokens_of
 
 CAPACITY = 2048
 END_ID = 0
 ID = np.dtype("<u4")
 
-# How byte-level BPE tokenizers cut a text into words before they merge bytes.
-WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-def _byte_ranks(vocabulary: dict[str, int], merges: list) -> dict[bytes, int] | None:
-    """The vocabulary by bytes, if ids follow the order of merges; else None.
-
-    Tokenizer files spell bytes as characters: printable Latin-1 ones as themselves, the others as
-    the characters from 256 on.
-    """
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    spelled = {chr(b): b for b in printable}
-    spelled |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in printable)}
-    order = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in merges]
-    if order != sorted(order) or any(c not in spelled for token in vocabulary for c in token):
-        return None
-    return {bytes(spelled[c] for c in token): i for token, i in vocabulary.items()}
-
-
-class TextTokens:
-    """Token ids of texts as packed little-endian 32-bit numbers.
-
-    For a byte-level BPE tokenizer, tiktoken encodes with the vocabulary of the same file: the ids
-    are the same and take about a seventh of the time.  Other kinds use the tokenizer itself.
-    """
-
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        made = json.loads(self.tokenizer.to_str())
-        split, model = made.get("pre_tokenizer") or {}, made["model"]
-        ranks = None
-        if (split.get("type") == "ByteLevel" and split.get("use_regex", True)
-                and not split.get("add_prefix_space") and not made.get("normalizer")
-                and model["type"] == "BPE"):
-            special = {t["content"] for t in made.get("added_tokens", []) if t["special"]}
-            ranks = _byte_ranks({t: i for t, i in model["vocab"].items() if t not in special}, model["merges"])
-        self.bytes_encoding = ranks and tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks,
-                                                          special_tokens={})
-
-    def of(self, text: str) -> bytes:
-        if self.bytes_encoding:
-            return np.array(self.bytes_encoding.encode_ordinary(text), ID).tobytes()
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID).tobytes()
-
-
-_TOKENS: dict[str, TextTokens] = {}
-
-
-def tokens_of(path: str) -> TextTokens:
-    """The tokenizer of this Python worker, which serves many tasks."""
-    if path not in _TOKENS:
-        _TOKENS[path] = TextTokens(path)
-    return _TOKENS[path]
-
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """Pieces of tokenised documents: ``doc_id, piece, start, length, ids, part, nth``.
 
-    A document is its text's ids and then ``END_ID``; a null text is just that.  Documents longer
+    A document is its text's ids and then ``END_ID``; a null text is just that.  Strings of special tokens
+    inside a text become those tokens, as is the tokenizer's default.  Rows that repeat an id are packed each.  Documents longer
     than ``capacity`` are cut into pieces of that length, the first of which may be shorter.
     ``ids`` holds little-endian 32-bit numbers.  ``nth`` numbers the pieces of equal length in
     partition ``part`` from 0; both are meaningful once the result is stored.
@@ -106,7 +48,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, id_c
         for rows in batched(text_rows(batches), 256):
             out = []
             for doc_id, text in rows:
-                ids = tokens.of(text) + end
+                ids = packed(tokens.ids([text])[0]) + end
                 total, start, piece = len(ids) // 4, 0, 0
                 while start < total:
                     stop = start + ((total - start) % capacity or capacity)
@@ -259,7 +201,8 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         rows, "length long, first long, last long, each long, sequence long, offset0 long")
     before = by_part.select("part", "length", (F.sum("n").over(
         Window.partitionBy("length").orderBy("part")) - F.col("n")).alias("before"))
-    ranked = pieces.join(stored(before, "piece-ranks"), ["part", "length"]).withColumn(
+    # The ranks grow with the number of partitions, so they are merged and not broadcast.
+    ranked = pieces.join(stored(before, "piece-ranks").hint("merge"), ["part", "length"]).withColumn(
         "rank", F.col("before") + F.col("nth"))
     nth = F.col("rank") - F.col("first")
     found = ranked.join(F.broadcast(places.withColumnRenamed("length", "size")),

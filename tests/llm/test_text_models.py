@@ -8,6 +8,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from repolens.llm import decontamination, ngram_join, packing, quality, suffix_model, warc
 
@@ -91,14 +92,59 @@ def test_edits_in_overlapping_windows_count_once():
     assert (min(f[1] for f in found), max(f[2] for f in found), sum(f[3] for f in found)) == (0, 230, 14)
 
 
+def test_short_items_are_found_verbatim_as_whole_words():
+    passages = decontamination.Passages.of([(1, "What is two plus thirteen?"), (2, " ".join(prose(9)))])
+    assert len("What is two plus thirteen?") == 26
+    held = ["what is two\nplus Thirteen?", "So: What is two plus thirteen? Fifteen.", "xWhat is two plus thirteen? what is two plus thirteen?"]
+    assert [[f[0] for f in passages.find(t)] for t in held] == [[1]] * 3
+    for text in ("What is two plus thirty?", "xwhat is two plus thirteen?", "What is two plus thirteen", "What is plus thirteen?"):
+        assert not list(passages.find(text))
+    assert passages.find(held[1]).__next__()[1:] == (4, 30, 0)
+
+
+def plain_edits(passage, text):
+    """The fewest edits that turn a passage into any part of a text."""
+    row = [0] * (len(text) + 1)
+    for i, a in enumerate(passage, 1):
+        new = [i]
+        for j, b in enumerate(text, 1):
+            new.append(min(row[j - 1] + (a != b), row[j] + 1, new[-1] + 1))
+        row = new
+    return min(row)
+
+
+def test_whole_items_are_found_whenever_their_edits_allow():
+    rng = random.Random(11)
+    items = [(i, " ".join(prose(200 + i))[:rng.randint(40, 150)]) for i in range(12)]
+    passages, seen = decontamination.Passages.of(items), set()
+    for n in range(60):
+        item, letters = items[n % 12][0], list(items[n % 12][1])
+        for at in rng.sample(range(len(letters)), rng.randint(0, len(letters) // 8)):
+            letters[at] = rng.choice(["", "#", letters[at] + "#"])
+        text = " ".join(prose(n, 8)) + " " + "".join(letters) + " " + " ".join(prose(n + 1, 8))
+        within = plain_edits(items[item][1], text) <= int(len(items[item][1]) * decontamination.EDIT_SHARE)
+        found = {f[0] for f in passages.find(text)}
+        assert found <= {item} and (item in found or not within)
+        seen.add(within)
+    assert seen == {True, False}
+
+
+def test_indexes_are_small():
+    rows = [(i, " ".join(prose(i, 60))) for i in range(3000)]
+    index = decontamination.Passages.of(rows)
+    size = sum(x.nbytes for x in vars(index).values() if isinstance(x, np.ndarray)) - index.maybe.nbytes
+    assert size * decontamination.BLOCK_CHARS / len(index.text) < 200e6
+
+
 def test_sequences_hold_every_token_once(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rows = [(i, " ".join(prose(i, 5 + 11 * i))) for i in range(40)] + [(50, None), (51, "é \n  x"), (52, "y " * 3000)]
+    rows += [(53, "a <|endoftext|> b")]
     got = packing.pack_documents(table(spark, rows), path, capacity=256).collect()
-    tokens, sequences = packing.TextTokens(path), {}
+    tokens, sequences = Tokenizer.from_file(path), {}
     for i, text in rows:
         pieces = sorted((r for r in got if r.doc_id == i), key=lambda r: r.piece)
-        whole = tokens.tokenizer.encode(text or "", add_special_tokens=False).ids + [packing.END_ID]
+        whole = tokens.encode(text or "", add_special_tokens=False).ids + [packing.END_ID]
         assert np.frombuffer(b"".join(r.ids for r in pieces), packing.ID).tolist() == whole
         assert all(r.length == 256 for r in pieces[1:])
     for r in got:
