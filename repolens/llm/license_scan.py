@@ -54,7 +54,8 @@ SENTENCES = {
                   "without fee is hereby granted, provided that the above copyright notice and this "
                   "permission notice appear in all copies"],
     "cc-by-notice": ["Licensed under CC BY 4.0", "This work is licensed under CC BY 4.0",
-                     "This work is licensed under a Creative Commons Attribution 4.0 International License"],
+                     "This work is licensed under a Creative Commons Attribution 4.0 International License",
+                   "Licensed under a Creative Commons Attribution 4.0 International License"],
     "cc-by-nc-notice": ["Licensed under CC BY-NC 4.0", "This work is licensed under CC BY-NC 4.0"],
     "cc-by-sa-notice": ["Licensed under CC BY-SA 4.0", "This work is licensed under CC BY-SA 4.0"],
 }
@@ -127,15 +128,41 @@ RULES = [
     *((name, ["spdx", f"{name}-tag"]) for name in TAGS),
 ]
 
-SENTENCE_END = r"[.:;!?]+(?=\s|$)"
+# The point of a company's short form ends no sentence.
+SENTENCE_END = r"(?<!\b(?i:inc|ltd|corp|co))[.:;!?]+(?=\s|$)"
+# Licences that a notice or an SPDX tag names side by side get a notice or tag each.  Each pass splits one off.
+SIDE_BY_SIDE = [
+    (r"(SPDX-License-Identifier: *)\(?([\w.+-]+)(?: +WITH +[\w.-]+)?\)? +(?:OR|AND) +\(?", "$1$2\n$1"),
+    (r"(?i)\b((?:licensed|released|distributed) under )(?:either of )?(?:the terms of )?(?:the )?"
+     r"([^\n:;]{3,60}?),? (?:or|and) (?:the )?(?!later|any|newer|\()(?=[^\n:;]{0,40}licen[cs]e)", "$1the $2.\n$1the ")]
+MOST_LICENCES = 4
+# What varies in normalised sentences, and how the known ones have it.
+VARIABLE = [
+    (r" see (?:the )?(?:file )?licen[cs]e\b.*$", ""),
+    (r" at your option$", ""),
+    (r"^(?:this|the) \w+ is (?=(?:licensed|released) under )", ""),
+    (r"^distributed under ", "licensed under "),
+    (r" under the terms of (?=the (?:mit|apache) )", " under "),
+    (r"^neither the names? of .{1,200}? nor the names of (?:its|their|any) contributors ",
+     "neither the name of the copyright holder nor the names of its contributors "),
+]
 OTHER = "-"
 
 
 def _normal(sentence: Column) -> Column:
-    """Lower-case words; "2.0+" is read as "or later", and a pointer to the licence file is left out."""
+    """Lower-case words with variable parts as known sentences have them; "2.0+" is read as "or later"."""
     later = F.regexp_replace(F.lower(sentence), r"(?<=\d)\+", " or later")
     words = F.trim(F.regexp_replace(later, r"[^a-z0-9]+", " "))
-    return F.regexp_replace(words, r" see (?:the )?(?:file )?licen[cs]e\b.*$", "")
+    for pattern, usual in VARIABLE:
+        words = F.regexp_replace(words, pattern, usual)
+    return words
+
+
+def _one_by_one(text: Column) -> Column:
+    """The text with a notice or tag of its own for each of several licences named together."""
+    for pattern, each in SIDE_BY_SIDE * (MOST_LICENCES - 1):
+        text = F.regexp_replace(text, pattern, each)
+    return text
 
 
 def _known() -> dict[str, str]:
@@ -175,6 +202,15 @@ def _licences(identifiers: Column) -> Column:
     return F.array_compact(F.array(*found))
 
 
+def _parts_of_others(found: Column) -> Column:
+    """Licences that one reading of the text shows only as the beginning of a longer one in the other reading."""
+    pairs = {(short, long) for short, parts in RULES for long, more in RULES if len(more) > len(parts) and more[:len(parts)] == parts}
+    every = F.flatten(found)
+    return F.array_compact(F.array(*[
+        F.when(F.array_contains(every, long) & ~F.forall(found, lambda x: F.array_contains(x, short)), F.lit(short))
+        for short, long in sorted(pairs)]))
+
+
 def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: ``doc_id, licences, sentence_ids``.
 
@@ -183,14 +219,16 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     its line breaks taken as spaces, since licence texts are usually wrapped.  A null or empty
     text has no sentences and so no licence.
     """
-    text = whole_text(docs[text_col])
+    whole = whole_text(docs[text_col])
+    several = whole.rlike(r"SPDX-License-Identifier:[^\n]* (?:OR|AND) |(?i)(?:licensed|released|distributed) under [^\n]* (?:or|and) ")
+    text = F.when(several, _one_by_one(whole)).otherwise(whole)
     by_line = _identifiers(F.split(text, rf"{SENTENCE_END}|\n"))
     wrapped = _identifiers(F.split(F.regexp_replace(text, r"[\n#*/]+\s*", " "), SENTENCE_END))
-    maybe = text.rlike(r"(?i)licen|permission|redistribution|public domain|cc0")
+    maybe = whole.rlike(r"(?i)licen|permission|redistribution|public domain|cc0")
     ids = docs.select(docs[id_col].alias("doc_id"),
                       F.when(maybe, F.array(by_line, wrapped))
                       .otherwise(F.array().cast("array<array<string>>")).alias("ids"))
+    found = F.transform("ids", _licences)
     return ids.select(
-        "doc_id",
-        F.array_sort(F.array_distinct(F.flatten(F.transform("ids", _licences)))).alias("licences"),
+        "doc_id", F.array_sort(F.array_except(F.flatten(found), _parts_of_others(found))).alias("licences"),
         F.array_distinct(F.filter(F.flatten("ids"), lambda x: x != OTHER)).alias("sentence_ids"))

@@ -1,9 +1,9 @@
 """Removal of lines that many documents repeat.
 
-The index of lines is a set of sorted runs of line hashes, held in levels.  Documents arrive in
-batches.  A batch is anti-joined with the runs, the lines that no run holds are added as a run of
-its own, each with the document that keeps it, and whenever a level has ``fanout`` runs they are
-merged into one run of the next level.  So every line is in exactly one run.
+The index of lines is a set of sorted runs, held in levels.  A run has, for each line, the number of documents
+that hold it and the one with the largest id.  Documents arrive in batches.  A batch is anti-joined with the
+lines that the runs show to be repeated already, and the others are added as a run of its own.  Whenever a level has
+``fanout`` runs they are merged into one run of the next level, which adds up their counts.
 
 Lines are known by two independent 64-bit hashes, which together make chance matches between
 different lines negligible at any corpus size.
@@ -19,46 +19,66 @@ from pyspark.sql import functions as F
 from repolens.llm.frames import ASCII_SPACE, ascii_lower, stored, whole_text
 from repolens.session import new_work_dir
 from repolens.sources.tables import materialize
+from repolens.sources.versions import VersionLog
 
 KEY = ["h1", "h2"]
 
 
 class LineRuns:
-    """Levelled sorted runs of ``h1, h2, holder``: the document that keeps each known line."""
+    """Levelled sorted runs of ``h1, h2, n_docs, holder`` in ``folder``.
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, fanout: int = 3):
-        self.folder = folder or new_work_dir(spark, "line-runs")
-        self.fanout = fanout
-        self.levels: list[list[DataFrame]] = [[]]
-        self.written = 0
+    A line counts as repeated from ``min_docs`` documents on.  Opening the folder again goes on with its runs.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None = None, fanout: int = 3, min_docs: int = 5):
+        self.spark = spark
+        self.folder = (folder or new_work_dir(spark, "line-runs")).rstrip("/")
+        self.fanout, self.min_docs = fanout, min_docs
+        self.versions = VersionLog(spark, self.folder)
+        latest = self.versions.latest()
+        self.levels: list[list[str]] = self.versions.read(latest)["levels"] if latest else [[]]
 
     def runs(self) -> list[DataFrame]:
-        return [run for level in self.levels for run in level]
-
-    def _write(self, lines: DataFrame) -> DataFrame:
-        self.written += 1
-        ordered = lines.repartitionByRange(*KEY).sortWithinPartitions(*KEY)
-        return materialize(ordered, f"{self.folder}/run-{self.written:05d}")
-
-    def add(self, lines: DataFrame) -> DataFrame:
-        """Add the lines ``h1, h2, doc_id`` that no run holds yet; returns the new run."""
-        fresh = reduce(lambda left, run: left.join(run, KEY, "left_anti"), self.runs(), lines)
-        run = self._write(fresh.groupBy(*KEY).agg(F.max("doc_id").alias("holder")))
-        self.levels[0].append(run)
+        return [self._read(name) for level in self.levels for name in level]
+
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.folder}/{name}")
+
+    def _write(self, lines: DataFrame) -> str:
+        path = new_work_dir(self.spark, "run")
+        name = path.rsplit("/", 1)[-1]
+        materialize(lines.repartitionByRange(*KEY).sortWithinPartitions(*KEY), f"{self.folder}/{name}")
+        return name
+
+    def add(self, lines: DataFrame) -> None:
+        """Add the lines ``h1, h2, doc_id`` of documents that no earlier batch had."""
+        own = (lines.select(*KEY, "doc_id").distinct().groupBy(*KEY)
+               .agg(F.count(F.lit(1)).alias("n_docs"), F.max("doc_id").alias("holder")))
+        for run in self.runs():
+            # More documents change nothing for a line that is repeated, unless one has a larger id.
+            known = run.where(F.col("n_docs") >= self.min_docs).select(*KEY, F.col("holder").alias("largest"))
+            own = own.alias("l").join(known.alias("r"), (F.col("l.h1") == F.col("r.h1")) & (F.col("l.h2") == F.col("r.h2"))
+                                      & F.coalesce(F.col("l.holder") <= F.col("r.largest"), F.col("l.holder").isNull()), "left_anti")
+        self.levels[0].append(self._write(own))
         self._compact()
-        return run
+        self.versions.publish(self.versions.latest() + 1, {"levels": self.levels})
+
+    def _merged(self, runs: list[DataFrame]) -> DataFrame:
+        return reduce(DataFrame.unionByName, runs).groupBy(*KEY).agg(
+            F.sum("n_docs").alias("n_docs"), F.max("holder").alias("holder"))
 
     def _compact(self) -> None:
         for level in range(len(self.levels)):
             if len(self.levels[level]) >= self.fanout:
-                merged = self._write(reduce(DataFrame.unionByName, self.levels[level]))
+                merged = self._write(self._merged([self._read(name) for name in self.levels[level]]))
                 self.levels[level] = []
                 if level + 1 == len(self.levels):
                     self.levels.append([])
                 self.levels[level + 1].append(merged)
 
-    def all_lines(self) -> DataFrame:
-        return reduce(DataFrame.unionByName, self.runs())
+    def repeated(self) -> DataFrame:
+        """``h1, h2, holder`` of the repeated lines; ``holder`` is the largest id that holds the line."""
+        return self._merged(self.runs()).where(F.col("n_docs") >= self.min_docs).select(*KEY, "holder")
 
 
 def long_lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int) -> DataFrame:
@@ -83,28 +103,23 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Returns per row of ``docs``: ``doc_id, n_lines, n_dropped, kept_text``.  A null or empty text
     is one empty line.  Rows that repeat an id count as one document; rows without an id count as
-    one document below all others.  Batches run from the largest ids to the smallest, so the
-    first run that takes in a line names the document that keeps it.
+    one document below all others.  Batches run from the largest ids to the smallest, so once a line is
+    repeated, later batches needn't add it.
     """
     spark = docs.sparkSession
     lines = stored(long_lines(docs, id_col, text_col, min_chars), "long-lines")
-    shared = (lines.groupBy(*KEY, "doc_id").agg(F.lit(1).alias("one"))
-              .groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_docs"))
-              .where(F.col("n_docs") >= min_docs).select(*KEY))
-    repeated = stored(lines.join(shared, KEY, "left_semi"), "repeated-lines")
-
-    cuts = repeated.approxQuantile("doc_id", [i / batches for i in range(1, batches)], 0.01)
+    cuts = lines.approxQuantile("doc_id", [i / batches for i in range(1, batches)], 0.01) if batches > 1 else []
     bounds = [None, *sorted({int(c) for c in cuts}), None]
-    runs = LineRuns(spark)
+    runs = LineRuns(spark, min_docs=min_docs)
     for low, high in reversed(list(zip(bounds, bounds[1:]))):
-        part = repeated
+        part = lines
         if high is not None:
             part = part.where((F.col("doc_id") <= high) | F.col("doc_id").isNull())
         if low is not None:
             part = part.where(F.col("doc_id") > low)
         runs.add(part)
 
-    dropped = (repeated.join(runs.all_lines(), KEY)
+    dropped = (lines.join(stored(runs.repeated(), "repeated-lines"), KEY)
                .where(~F.col("doc_id").eqNullSafe(F.col("holder")))
                .groupBy("doc_id", "body").agg(F.sort_array(F.collect_set("pos")).alias("drops")))
     text = whole_text(docs[text_col])
