@@ -34,8 +34,8 @@ WINDOW = 160
 EXCERPT, STEP = 80, 40
 EDIT_SHARE = 0.08
 LEAST_CHARS, SHORTEST = 32, 16
-# An index takes about 18 bytes a character.
-BLOCK_CHARS = 10_000_000
+# An index takes about 35 bytes a character.
+BLOCK_CHARS = 5_000_000
 FILTER_BITS = 22
 FILTER = np.uint64((1 << FILTER_BITS) - 1)
 FACTOR = 0x9E3779B97F4A7C15
@@ -112,17 +112,23 @@ def _spread(first: np.ndarray, times: np.ndarray) -> np.ndarray:
 class Passages:
     """An index of the q-grams of benchmark items, and the windows in which they count.
 
-    ``text`` holds all items one after the other, and the other places refer to it.  Each q-gram is
-    there once, however many windows cover it.  The windows of items come first, then the ``excerpts``, both in order.
+    ``text`` holds all items one after the other, and the other places refer to it.  The ``places`` of the different
+    q-grams ``keys`` begin at ``first``; ``covers`` has for each the first and the number of the windows that hold it,
+    and then the same of excerpts.
+    A window has its ``sizes``, the edits ``allowed`` in it and the ``least`` q-grams that it then shares.
     """
 
     text: np.ndarray
     items: np.ndarray
     starts: np.ndarray
     stops: np.ndarray
-    excerpts: int
+    sizes: np.ndarray
+    allowed: np.ndarray
+    least: np.ndarray
     keys: np.ndarray
+    first: np.ndarray
     places: np.ndarray
+    covers: list[tuple[np.ndarray, np.ndarray]]
     maybe: np.ndarray
 
     @classmethod
@@ -139,19 +145,27 @@ class Passages:
         order = np.argsort(keys, kind="stable")
         maybe = np.zeros(1 << FILTER_BITS, bool)
         maybe[keys & FILTER] = True
-        items, starts, stops = np.array([*windows[0], *windows[1]], np.int64).reshape(-1, 3).T
-        return cls(np.concatenate([*texts, np.empty(0, np.uint32)]), items, starts, stops, len(windows[0]),
-                   keys[order], places[order], maybe)
-
-    def _covering(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The windows that hold the q-grams at some places, and for each the number of its q-gram."""
-        windows, grams_of = [], []
-        for kind in (slice(0, self.excerpts), slice(self.excerpts, None)):
+        items, starts, stops = np.array([*windows[0], *windows[1]], np.int64).reshape(-1, 3).T.copy()
+        sizes = stops - starts
+        allowed = np.where(sizes < LEAST_CHARS, 0, sizes * EDIT_SHARE).astype(np.int64)
+        keys, places = keys[order], places[order]
+        first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.empty(0, np.int64)
+        covers = []
+        for begin, end in ((0, len(windows[0])), (len(windows[0]), len(items))):
             # Neither starts nor stops go back from one window to the next, so those of a place are neighbours.
-            low = np.searchsorted(self.stops[kind], places + Q)
-            times = np.maximum(0, np.searchsorted(self.starts[kind], places, "right") - low)
-            windows.append(_spread(low, times) + kind.start)
-            grams_of.append(np.repeat(np.arange(len(places)), times))
+            low = np.searchsorted(stops[begin:end], places + np.int64(Q))
+            times = np.maximum(0, np.searchsorted(starts[begin:end], places, "right") - low)
+            covers.append(((low + begin).astype(np.uint32), times.astype(np.uint8)))
+        return cls(np.concatenate([*texts, np.empty(0, np.uint32)]), items, starts, stops, sizes, allowed,
+                   sizes - Q + 1 - allowed * Q, keys[first], np.append(first, len(keys)), places, covers, maybe)
+
+    def _covering(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The windows that hold some q-grams, and for each the number of its q-gram."""
+        windows, grams_of = [], []
+        for first, times in self.covers:
+            times = times[entries].astype(np.int64)
+            windows.append(_spread(first[entries].astype(np.int64), times))
+            grams_of.append(np.repeat(np.arange(len(entries)), times))
         return np.concatenate(windows), np.concatenate(grams_of)
 
     def find(self, text: str) -> Iterator[tuple[int, int, int, int]]:
@@ -161,19 +175,22 @@ class Passages:
         """
         points = plain(text)
         found = grams(points)
+        if not len(self.keys):
+            return
         at = np.flatnonzero(self.maybe[found & FILTER])
-        low, high = (np.searchsorted(self.keys, found[at], side) for side in ("left", "right"))
-        times = high - low
-        places, at = self.places[_spread(low, times)].astype(np.int64), np.repeat(at, times)
-        window, gram = self._covering(places)
-        place, at, sizes = places[gram] - self.starts[window], at[gram], self.stops - self.starts
-        allowed = np.where(sizes < LEAST_CHARS, 0, sizes * EDIT_SHARE).astype(np.int64)
-        least = sizes - Q + 1 - allowed * Q
+        number = np.minimum(np.searchsorted(self.keys, found[at]), len(self.keys) - 1)
+        there = self.keys[number] == found[at]
+        at, number = at[there], number[there]
+        low, times = self.first[number], self.first[number + 1] - self.first[number]
+        entry = _spread(low, times)
+        window, gram = self._covering(entry)
+        sizes, allowed, least = self.sizes, self.allowed, self.least
         # Most windows share too few q-grams with the whole text to reach the bound in any band.
         likely = (np.bincount(window, minlength=len(sizes)) >= least)[window]
         if not likely.any():
             return
-        window, place, at = window[likely], place[likely], at[likely]
+        window, gram = window[likely], gram[likely]
+        place, at = self.places[entry[gram]] - self.starts[window], np.repeat(at, times)[gram]
         # A q-gram of the passage counts once for each band, however often the text repeats it.
         band = (at - place + sizes[window]) // (allowed[window] + 1)
         span = np.int64(len(points) + 2 * WINDOW + 2)

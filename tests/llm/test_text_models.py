@@ -132,7 +132,8 @@ def test_whole_items_are_found_whenever_their_edits_allow():
 def test_indexes_are_small():
     rows = [(i, " ".join(prose(i, 60))) for i in range(3000)]
     index = decontamination.Passages.of(rows)
-    size = sum(x.nbytes for x in vars(index).values() if isinstance(x, np.ndarray)) - index.maybe.nbytes
+    arrays = [x for x in vars(index).values() if isinstance(x, np.ndarray)] + [x for pair in index.covers for x in pair]
+    size = sum(x.nbytes for x in arrays) - index.maybe.nbytes
     assert size * decontamination.BLOCK_CHARS / len(index.text) < 200e6
 
 
