@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
+import re
+import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -11,6 +15,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from repolens.llm import decontamination, ngram_join, packing, quality, suffix_model, warc
+from repolens.sources.tables import read_table
 
 WORDS = [a + b for a in ("ba", "ko", "li", "mu", "ne", "ti") for b in ("ra", "so", "ven", "dor", "pi", "")]
 
@@ -205,6 +210,31 @@ def test_scores_depend_on_the_order_of_words(spark):
     assert got[ids[0]].score > got[ids[1]].score + 10
 
 
+def test_base_scores_match_plain_counts_and_contexts_help(spark, odd, monkeypatch):
+    docs = read_table(spark, odd, "documents").select("doc_id", "text")
+    words = {r.doc_id: [*re.findall(r"[^ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), r.text or "")), None] for r in docs.collect()}
+    held = {i for i in words if zlib.crc32(str(i).encode()) % 7 == 2}
+    counts = Counter(w for i, x in words.items() if i not in held for w in x)
+    total = counts.total()
+    got = {r.doc_id: r for r in suffix_model.score_documents(docs).collect()}
+    for i, x in words.items():
+        base = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in x)
+        r = got[i]
+        assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (i in held, len(x), sum(w in counts for w in x), total)
+        assert r.base_score == pytest.approx(base)
+    grow = suffix_model.grow_tree
+
+    def without_contexts(counts, root, depth, label):
+        with monkeypatch.context() as patch:
+            if label == "words":
+                patch.setattr(suffix_model, "LEAST_COUNT", 10**9)
+            return grow(counts, root, depth, label)
+
+    monkeypatch.setattr(suffix_model, "grow_tree", without_contexts)
+    flat = {r.doc_id: r.score for r in suffix_model.score_documents(docs).collect()}
+    assert sum(got[i].score for i in held) > sum(flat[i] for i in held)
+
+
 def test_archives_round_trip(spark):
     page = "<p>é</p>\r\n\r\nWARC/1.1\r\n"
     rows = [(3, "http://a.example/x y", page), (1, None, page), (2, "http://b.example", None), (4, "", ""), (5, "u", "p")]
