@@ -13,7 +13,6 @@ from repolens.operators import quality as Q
 from repolens.operators.ordering import number_rows
 from repolens.plans.warehouse import (HEALTH_COLUMNS, KPI_COLUMNS, LANGUAGE_COLUMNS, OWNER_COLUMNS, RANK_COLUMNS,
                                       TOPIC_COLUMNS, TREND_COLUMNS, Warehouse)
-from repolens.sources.tables import materialize
 
 
 # History columns that each checked table is built from.
@@ -26,8 +25,8 @@ COLUMNS = {"repo_latest": [], "repo_health": HEALTH_COLUMNS, "popularity_ranking
 def _models(spark: SparkSession, tables_dir: str, checked: dict[str, set[str]]) -> tuple[dict[str, DataFrame], dt.date]:
     """The tables to check, by name, and the day that counts are taken as of.
 
-    ``checked`` names the columns checked in each table.  Only the history columns behind them are parsed, and a table
-    that others are made from is written once.
+    ``checked`` names the columns checked in each table.  Only the history columns behind them are parsed, and
+    repositories are ranked once.
     """
     needed = {c for name, columns in checked.items() for c in COLUMNS.get(name, []) + [
         c for c in columns if name not in COLUMNS or name == "repo_latest"]}
@@ -36,19 +35,16 @@ def _models(spark: SparkSession, tables_dir: str, checked: dict[str, set[str]])
     if checked.keys() & {"history", "repo_trend_monthly"}:
         wh.share_history()
 
-    def written(name: str, rows: DataFrame) -> DataFrame:
-        return materialize(rows, f"{wh.work_dir}/{name}")
-
     @cache
     def ranking() -> DataFrame:
         inputs = M.ranking_inputs(wh.current(), as_of, extra=["html_url", "description"])
-        return written("ranked", number_rows(inputs, M.rank_order(), "popularity_rank"))
+        return number_rows(inputs, M.rank_order(), "popularity_rank")
 
     @cache
     def summary(kind: str) -> DataFrame:
-        rows = (M.topic_summary(wh.current()) if kind == "topic"
+        # Left unwritten, so that only the aggregates that a check reads are computed.
+        return (M.topic_summary(wh.current()) if kind == "topic"
                 else getattr(M, f"{kind}_summary")(wh.current(), as_of))
-        return written(f"{kind}_summary", rows)
 
     def present(name: str, rows: DataFrame) -> DataFrame:
         return rows.select([c for c in rows.columns if c in checked[name]])

@@ -25,7 +25,7 @@ def _plan(df) -> str:
 def test_no_python_in_plans(spark, tiny, job, monkeypatch):
     # Tables that a job would write or checkpoint, and read back, stay part of the plan.
     monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda self, eager=True: self)
-    for module in (warehouse, publish, checks):
+    for module in (warehouse, publish):
         monkeypatch.setattr(module, "materialize", lambda df, path, partition_by=None: df)
     plan = _plan(job(spark, tiny))
     assert "Scan parquet" in plan and not any(node in plan for node in PYTHON_NODES)
