@@ -11,6 +11,7 @@ different lines negligible at any corpus size.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,8 +46,7 @@ class LineRuns:
         return self.spark.read.parquet(f"{self.folder}/{name}")
 
     def _write(self, lines: DataFrame) -> str:
-        path = new_work_dir(self.spark, "run")
-        name = path.rsplit("/", 1)[-1]
+        name = f"run-{uuid.uuid4().hex}"
         materialize(lines.repartitionByRange(*KEY).sortWithinPartitions(*KEY), f"{self.folder}/{name}")
         return name
 
