@@ -1,25 +1,24 @@
 """Scoring of texts with a probabilistic suffix tree.
 
-The tree predicts a text's next word from the words before it.  Its states are contexts of up to
-``DEPTH`` words.  A context is a state if it occurs at least ``LEAST_COUNT`` times and if the words
-after it diverge from what its longest suffix among the states predicts.  A word is scored in the
-longest suffix of its context that is a state, smoothed towards the next shorter one, down to the
-word's own frequency.
-
-Words seen in training have a frequency of their own, less ``DISCOUNT`` occurrences each.  What
-that frees goes to all words as a second tree spells them, which predicts a word's next byte from
-up to ``SPELLING_DEPTH`` bytes before it.  It learns from each distinct word once: it has to know
-what new words look like, not what frequent ones do.
-
-Both trees grow with the corpus, so they are tables that are joined to what they score.  Words are
-known by 64-bit hashes there.
+The tree predicts a text's next byte from the bytes before it, across the ends of words.  Its states
+are contexts of up to ``DEPTH`` bytes.  A context is a state if it occurs at least ``LEAST_COUNT``
+times and if the bytes after it diverge from what its longest suffix among the states predicts.  A
+byte is scored in the longest suffix of its context that is a state, smoothed towards the next
+shorter one, down to the byte's own frequency.
+
+Texts are read as words in lower case with a space after each.  A further space ends the text, and
+counts as a word of its own, which is empty.
+
+The tree and the counts of words grow with the corpus, so no task holds them whole.  Documents are
+joined into chunks of about ``CHUNK`` bytes.  A chunk asks once for each different window of bytes
+and each different word in it.  What it asks is dealt out by key, first to count the training
+documents, then to look up the answers, which go back to the chunk.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,17 +28,16 @@ from pyspark.sql import functions as F
 
 from repolens.llm.frames import stored, text_rows, whole_text
 
-DEPTH = 2
-SPELLING_DEPTH = 6
+DEPTH = 5
 LEAST_COUNT = 8
 DIVERGENCE = 0.5
-DISCOUNT = 0.7
 FOLDS, HELD_OUT = 7, 2
-SLICE = 100_000
+CHUNK = 1 << 23
+SLICE = 1 << 21
 FACTOR = 0x9E3779B97F4A7C15
-# No word holds white space: a space ends each.  The end of a text counts as a word of its own,
-# which is empty.  What would lie before a text or a word is 0.
-STOP = b" "
+# A key is a window of DEPTH + 1 bytes, the last one lowest, or a word's hash with this bit set.
+WORD = 1 << 62
+SPACE = ord(" ")
 
 
 def is_held_out(doc_id: int | None) -> bool:
@@ -47,125 +45,177 @@ def is_held_out(doc_id: int | None) -> bool:
     return zlib.crc32(b"" if doc_id is None else str(doc_id).encode()) % FOLDS == HELD_OUT
 
 
-def words_of(text: str) -> list[bytes]:
-    """The words of a text between ASCII white space, A-Z in lower case, then its end."""
-    return [*text.encode("utf-8", "replace").lower().split(), b""]
+def plain_line(text: str) -> bytes:
+    """The words of a text between ASCII white space, A-Z in lower case, and its end, a space after each."""
+    return b" ".join([*text.encode("utf-8", "replace").lower().split(), b""]) + b" "
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``word, n`` for each word of all documents; ``n`` counts the training documents' only."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(counts: Counter) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()),
-                                               pa.array(counts.values(), pa.int64())], ["word", "n"])
+def line_parts(line: bytes) -> Iterator[bytes]:
+    """A line in parts of whole words and about ``SLICE`` bytes, each after the ``DEPTH`` bytes before it.
 
-        counts: Counter = Counter()
-        for doc_id, text in text_rows(batches):
-            words = words_of(text)
-            if is_held_out(doc_id):
-                counts.update({word: 0 for word in words if word not in counts})
-            else:
-                counts.update(words)
-            if len(counts) > 1_000_000:
-                yield rows(counts)
-                counts = Counter()
-        yield rows(counts)
-
-    return (docs.mapInArrow(count, "word binary, n long")
-            .groupBy("word").agg(F.sum("n").alias("n")))
-
-
-def _letters(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bytes of all words and their ends, where each word starts, and each byte's place in its word."""
-    data = np.frombuffer(b"".join(w + STOP for w in words), np.uint8)
-    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    starts = np.cumsum(lengths) - lengths
-    return data, starts, np.arange(len(data)) - np.repeat(starts, lengths)
-
-
-def word_hashes(words: list[bytes]) -> np.ndarray:
-    """A 64-bit hash of each word."""
-    out = [np.empty(0, np.uint64)]
-    for at in range(0, len(words), SLICE):
-        data, starts, place = _letters(words[at:at + SLICE])
-        powers = np.full(place.max() + 1, FACTOR, np.uint64).cumprod()
-        out.append(np.add.reduceat(data * powers[place], starts))
-    return np.concatenate(out).view(np.int64)
-
-
-def _with_contexts(symbols: np.ndarray, place: np.ndarray, depth: int) -> list[pa.Array]:
-    """The symbols, then for each distance up to ``depth`` the symbols that far before them."""
-    before = [np.where(place >= d, np.roll(symbols, d), 0) for d in range(1, depth + 1)]
-    return [pa.array(s) for s in (symbols, *before)]
+    What would lie before the line is 0.
+    """
+    padded, start = bytes(DEPTH) + line, 0
+    while start < len(line):
+        stop = line.find(b" ", start + SLICE) + 1 or len(line)
+        yield padded[start:stop + DEPTH]
+        start = stop
+
+
+def text_chunks(texts: DataFrame) -> DataFrame:
+    """``chunk, rows, doc_ids, sizes, data``: the parts of many documents, one after the other."""
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def chunk(found: list[tuple[int, int | None, bytes]]) -> pa.RecordBatch:
+            rows, doc_ids, parts = zip(*found, strict=True)
+            return pa.RecordBatch.from_pydict(
+                {"chunk": [first + number], "rows": [rows], "doc_ids": [doc_ids], "sizes": [[*map(len, parts)]],
+                 "data": [pa.compress(b"".join(parts), "zstd", asbytes=True)]}, pa.schema([("chunk", pa.int64()), *((c, pa.list_(pa.int64())) for c in (
+                     "rows", "doc_ids", "sizes")), ("data", pa.binary())]))
+
+        first, number, size, found = TaskContext.get().partitionId() << 40, 0, 0, []
+        for row, (doc_id, text) in enumerate(text_rows(batches), first):
+            for part in line_parts(plain_line(text)):
+                found.append((row, doc_id, part))
+                size += len(part)
+                if size >= CHUNK:
+                    yield chunk(found)
+                    number, size, found = number + 1, 0, []
+        if found:
+            yield chunk(found)
+
+    return texts.mapInArrow(
+        join, "chunk long, rows array<long>, doc_ids array<long>, sizes array<long>, data binary")
+
+
+def chunk_keys(sizes: np.ndarray, compressed: bytes) -> Iterator[tuple[slice, list[tuple[np.ndarray, np.ndarray]]]]:
+    """A few parts of a chunk at a time: which ones, then their keys of bytes and their keys of words, each
+    with the number of keys in each part."""
+    data = np.frombuffer(pa.decompress(compressed, int(sizes.sum()), "zstd", asbytes=True), np.uint8)
+    ends = np.cumsum(sizes)
+    cuts = [0, *(np.flatnonzero(np.diff(ends // SLICE)) + 1), len(sizes)]
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        starts = ends[a:b] - sizes[a:b] - (ends[a] - sizes[a])
+        line = data[ends[a] - sizes[a]:ends[b - 1]]
+        own = np.ones(len(line), bool)
+        own[(starts[:, None] + np.arange(DEPTH)).ravel()] = False
+        windows = line.astype(np.int64)
+        for d in range(1, DEPTH + 1):
+            windows[d:] |= line[:-d].astype(np.int64) << (8 * d)
+        letters, line = sizes[a:b] - DEPTH, line[own]
+        stops = np.flatnonzero(line == SPACE)
+        words = np.diff(np.searchsorted(stops, np.append(0, np.cumsum(letters))))
+        yield slice(a, b), [(windows[own], letters), (word_keys(line, stops), words)]
+
+
+def word_keys(line: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The key of each word of ``line``, which end with the spaces at ``stops``."""
+    lengths = np.diff(stops, prepend=-1)
+    starts = stops + 1 - lengths
+    powers = np.full(lengths.max(), FACTOR, np.uint64).cumprod()
+    hashes = np.add.reduceat(line * powers[np.arange(len(line)) - np.repeat(starts, lengths)], starts)
+    hashes ^= hashes >> np.uint64(32)
+    return ((hashes * np.uint64(FACTOR)) >> np.uint64(2)).view(np.int64) | WORD
+
+
+def summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in order, and the sum of each one's counts."""
+    every, n = np.concatenate(keys), np.concatenate(counts)
+    order = np.argsort(every)
+    every = every[order]
+    first = np.flatnonzero(np.diff(every, prepend=-1))
+    return every[first], np.add.reduceat(n[order], first)
+
+
+def packed(values: np.ndarray) -> bytes:
+    """8-byte values with all first bytes first, then all second ones: like bytes together compress well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
+def _ask(buckets: int) -> Callable:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk, doc_ids, sizes, data in text_rows(batches):
+            keys, counts = [], []
+            trained = np.array([not is_held_out(doc_id) for doc_id in doc_ids])
+            for part, kinds in chunk_keys(np.array(sizes), data):
+                for found, lengths in kinds:
+                    learnt = np.repeat(trained[part], lengths)
+                    for own, weight in ((found[learnt], 1), (found[~learnt], 0)):
+                        own, n = np.unique(own, return_counts=True)
+                        keys.append(own)
+                        counts.append(n * weight)
+            every, n = summed(keys, counts)
+            bucket = every % buckets
+            order = np.argsort(bucket, kind="stable")
+            used, first = np.unique(bucket[order], return_index=True)
+            yield pa.RecordBatch.from_pydict({
+                "bucket": used, "chunk": np.full(len(used), chunk),
+                "keys": [packed(every[own]) for own in np.split(order, first[1:])],
+                "counts": [packed(n[own]) for own in np.split(order, first[1:])]})
+
+    return ask
+
+
+def _count(asked: pa.Table) -> pa.Table:
+    keys, n = summed(*([unpacked(x, np.int64) for x in asked[c].to_pylist()] for c in ("keys", "counts")))
+    return pa.table({"key": keys, "n": n})
+
+
+def _answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+    known = known.sort_by("key")
+    keys, values = known["key"].to_numpy(), known["value"].to_numpy()
+    found = [packed(values[np.searchsorted(keys, unpacked(x, np.int64))]) for x in asked["keys"].to_pylist()]
+    return pa.table({"bucket": asked["bucket"], "chunk": asked["chunk"], "answers": pa.array(found, pa.binary())})
+
+
+def _score(buckets: int, base: float) -> Callable:
+    """Sums the answers over each part of a chunk; ``base`` is what the plain model divides by."""
+    def score(chunks: pa.Table, answers: pa.Table) -> pa.Table:
+        (chunk,) = chunks.to_pylist()
+        parts = []
+        for _, kinds in chunk_keys(np.array(chunk["sizes"]), chunk["data"]):
+            for found, lengths in kinds:
+                keys, at = np.unique(found, return_inverse=True)
+                parts.append((keys, at.astype(np.int32), lengths))
+        every = np.unique(np.concatenate([keys for keys, _, _ in parts]))
+        values, bucket = np.empty(len(every)), every % buckets
+        for own, found in zip(answers["bucket"].to_pylist(), answers["answers"].to_pylist(), strict=True):
+            values[bucket == own] = unpacked(found, np.float64)
+
+        def sums(kind: int, value: Callable) -> np.ndarray:
+            return np.concatenate([
+                np.add.reduceat(value(values[np.searchsorted(every, keys)])[at], np.cumsum(lengths) - lengths)
+                for keys, at, lengths in parts[kind::2]])
+
+        return pa.table({
+            "row": chunk["rows"], "doc_id": pa.array(chunk["doc_ids"], pa.int64()),
+            "n_tokens": np.concatenate([lengths for _, _, lengths in parts[1::2]]),
+            "n_known": sums(1, lambda n: (n > 0).astype(np.int64)),
+            "base_score": sums(1, lambda n: np.log10((n + 1) / base)), "score": sums(0, lambda chance: chance)})
+
+    return score
 
 
 def _names(start: int, stop: int) -> list[str]:
     return [f"s{d}" for d in range(start, stop + 1)]
 
 
-def _fields(depth: int, kind: str) -> str:
-    return ", ".join(f"{name} {kind}" for name in _names(0, depth))
-
-
-def text_positions(docs: DataFrame) -> DataFrame:
-    """``row, doc_id, held_out, s0, s1...`` for each word of each document: ``s0`` is the word, the
-    others are the words before it, nearest first."""
-    names = ["row", "doc_id", "held_out", *_names(0, DEPTH)]
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(found: list[tuple[int, int | None, int]], words: list[bytes]) -> pa.RecordBatch:
-            sizes = np.array([size for _, _, size in found], np.int64)
-            of = np.repeat(np.arange(len(found)), sizes)
-            place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            columns = [pa.array([row for row, _, _ in found], pa.int64()),
-                       pa.array([doc_id for _, doc_id, _ in found], pa.int64()),
-                       pa.array([is_held_out(doc_id) for _, doc_id, _ in found])]
-            return pa.RecordBatch.from_arrays(
-                [*(c.take(pa.array(of)) for c in columns), *_with_contexts(word_hashes(words), place, DEPTH)], names)
-
-        row, found, words = TaskContext.get().partitionId() << 40, [], []
-        for doc_id, text in text_rows(batches):
-            own = words_of(text)
-            found.append((row, doc_id, len(own)))
-            words += own
-            row += 1
-            if len(words) > SLICE:
-                yield rows(found, words)
-                found, words = [], []
-        if found:
-            yield rows(found, words)
-
-    return docs.mapInArrow(read, f"row long, doc_id long, held_out boolean, {_fields(DEPTH, 'long')}")
-
-
-def letter_positions(counts: DataFrame) -> DataFrame:
-    """``word, n, s0, s1...`` for each byte of each distinct word and its end; ``word`` is a hash."""
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = batch["word"].to_pylist()
-            data, starts, place = _letters(words)
-            of = pa.array(np.repeat(np.arange(len(words)), np.diff(np.append(starts, len(data)))))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(word_hashes(words)).take(of), batch["n"].take(of),
-                 *_with_contexts(data.astype(np.int16), place, SPELLING_DEPTH)],
-                ["word", "n", *_names(0, SPELLING_DEPTH)])
-
-    return counts.mapInArrow(read, f"word long, n long, {_fields(SPELLING_DEPTH, 'short')}")
-
+def grow_tree(counts: DataFrame, depth: int = DEPTH) -> DataFrame:
+    """``s0, s1..., chance``: the chance of each byte ``s0`` after each context, nearest byte first.
 
-def grow_tree(counts: DataFrame, root: DataFrame, depth: int, label: str) -> DataFrame:
-    """The chance of each symbol after each context: ``s0, s1...`` and the columns of ``root``.
-
-    ``counts`` has ``n``, the occurrences in training, for each ``s0`` after the ``depth`` symbols
-    before it; those to be scored only have 0.  ``root`` has the ``chance`` of each ``s0`` without
-    a context.
+    ``counts`` has ``n``, the occurrences in training, for each ``s0`` after the ``depth`` bytes
+    before it; those to be scored only have 0.
     """
-    levels = [stored(counts, f"{label}-{depth}")]
-    for d in range(depth - 1, 0, -1):
-        levels.append(stored(levels[-1].groupBy(*_names(0, d)).agg(F.sum("n").alias("n")), f"{label}-{d}"))
-    known = root
+    levels = [counts]
+    for d in range(depth - 1, -1, -1):
+        levels.append(stored(levels[-1].groupBy(*_names(0, d)).agg(F.sum("n").alias("n")), f"tree-counts-{d}"))
+    total = levels[-1].agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    known = levels.pop().select("s0", ((F.col("n") + 1) / (total + 256)).alias("chance"))
     for d, level in enumerate(reversed(levels), 1):
-        pairs = stored(level.join(known, _names(0, d - 1)), f"{label}-pairs-{d}")
+        pairs = stored(level.join(known, _names(0, d - 1)), f"tree-pairs-{d}")
         # The information in nats that a context adds over its suffix, summed over its occurrences.
         gain = F.sum(F.col("n") * F.log(F.col("n") / F.col("chance"))) - F.sum("n") * F.log(F.sum("n"))
         states = (pairs.where("n > 0").groupBy(*_names(1, d))
@@ -178,45 +228,36 @@ def grow_tree(counts: DataFrame, root: DataFrame, depth: int, label: str) -> Dat
     return known
 
 
-def with_chances(positions: DataFrame, chances: DataFrame, depth: int, label: str) -> DataFrame:
-    """``positions`` with the other columns of ``chances``, joined by a hash of symbol and context."""
-    key, names = F.xxhash64(*_names(0, depth)).alias("event"), _names(0, depth)
-    return positions.select(key, *[c for c in positions.columns if c not in names]).join(
-        stored(chances.select(key, *[c for c in chances.columns if c not in names]), label), "event")
-
-
-def spelled_words(counts: DataFrame) -> DataFrame:
-    """``s0, n, spelled``: each word's hash, count, and chance as the tree of bytes spells it."""
-    letters = letter_positions(counts)
-    names = _names(0, SPELLING_DEPTH)
-    events = letters.groupBy(*names).agg(F.count_if(F.col("n") > 0).alias("n"))
-    root = counts.sparkSession.range(256).select(F.col("id").cast("short").alias("s0"), F.lit(1 / 256).alias("chance"))
-    chances = grow_tree(events, root, SPELLING_DEPTH, "letters")
-    return (with_chances(letters, chances, SPELLING_DEPTH, "letter-chances").groupBy(F.col("word").alias("s0"))
-            .agg(F.first("n").alias("n"), F.exp(F.sum(F.log("chance"))).alias("spelled")))
-
-
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``.
 
     ``score`` is the tree's log10 probability of the text, ``base_score`` that of a model that
     counts words and adds one to each count.  Both learn from the documents that aren't held out.
     ``n_known`` counts the tokens that occur in training.  A null text counts as empty: its only
-    token is the end.
+    token is the end.  Rows that repeat an id are scored one by one.
     """
     texts = docs.select(docs[id_col].cast("long").alias("doc_id"), whole_text(docs[text_col]).alias("text"))
-    counts = stored(word_counts(texts), "word-counts")
-    size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count_if(F.col("n") > 0).alias("words")).first()
-    chance = F.col("spelled")
-    if size.tokens:
-        chance = (F.greatest(F.lit(0.0), F.col("n") - DISCOUNT) + DISCOUNT * size.words * chance) / size.tokens
-    # A very long new word's chance may be too small for a double.
-    root = spelled_words(counts).select("s0", F.col("n").alias("seen"), F.greatest(chance, F.lit(1e-300)).alias("chance"))
-    positions = text_positions(texts)
-    events = positions.groupBy(*_names(0, DEPTH)).agg(F.count_if(~F.col("held_out")).alias("n"))
-    chances = grow_tree(events, stored(root, "word-chances"), DEPTH, "words")
-    return (with_chances(positions, chances, DEPTH, "event-chances").groupBy("row", "doc_id", "held_out").agg(
-        F.count("*").alias("n_tokens"), F.count_if(F.col("seen") > 0).alias("n_known"),
-        F.lit(size.tokens).cast("long").alias("train_tokens"),
-        F.sum(F.log10((F.col("seen") + 1) / F.lit(size.tokens + size.words + 1))).alias("base_score"),
-        F.sum(F.log10("chance")).alias("score")).drop("row"))
+    chunks = stored(text_chunks(texts), "text-chunks")
+    # An odd number deals windows out by all their bytes and not just by the last ones.
+    buckets = chunks.count() | 1
+    asked = stored(chunks.select("chunk", "doc_ids", "sizes", "data").mapInArrow(
+        _ask(buckets), "bucket long, chunk long, keys binary, counts binary"), "asked-keys")
+    totals = stored(asked.groupBy("bucket").applyInArrow(_count, "key long, n long"), "key-counts")
+
+    words = totals.where(F.col("key") >= WORD)
+    size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count_if(F.col("n") > 0).alias("words")).first()
+    symbols = [F.shiftright("key", 8 * d).bitwiseAND(255).cast("short").alias(f"s{d}") for d in range(DEPTH + 1)]
+    tree = grow_tree(totals.where(F.col("key") < WORD).select(*symbols, "n"))
+    window = sum((F.shiftleft(F.col(f"s{d}").cast("long"), 8 * d) for d in range(1, DEPTH + 1)), F.col("s0").cast("long"))
+    known = (tree.select(window.alias("key"), F.log10("chance").cast("float").cast("double").alias("value"))
+             .union(words.select("key", F.col("n").cast("double"))).withColumn("bucket", F.col("key") % buckets))
+    answers = (asked.select("bucket", "chunk", "keys").groupBy("bucket").cogroup(known.groupBy("bucket"))
+               .applyInArrow(_answer, "bucket long, chunk long, answers binary"))
+    parts = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+        _score(buckets, size.tokens + size.words + 1),
+        "row long, doc_id long, n_tokens long, n_known long, base_score double, score double")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % FOLDS == HELD_OUT
+    return parts.groupBy("row", "doc_id").agg(
+        held_out.alias("held_out"), F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
+        F.lit(size.tokens).cast("long").alias("train_tokens"), F.sum("base_score").alias("base_score"),
+        F.sum("score").alias("score")).drop("row")

@@ -222,15 +222,7 @@ def test_base_scores_match_plain_counts_and_contexts_help(spark, odd, monkeypatc
         r = got[i]
         assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (i in held, len(x), sum(w in counts for w in x), total)
         assert r.base_score == pytest.approx(base)
-    grow = suffix_model.grow_tree
-
-    def without_contexts(counts, root, depth, label):
-        with monkeypatch.context() as patch:
-            if label == "words":
-                patch.setattr(suffix_model, "LEAST_COUNT", 10**9)
-            return grow(counts, root, depth, label)
-
-    monkeypatch.setattr(suffix_model, "grow_tree", without_contexts)
+    monkeypatch.setattr(suffix_model, "LEAST_COUNT", 10**9)
     flat = {r.doc_id: r.score for r in suffix_model.score_documents(docs).collect()}
     assert sum(got[i].score for i in held) > sum(flat[i] for i in held)
 
