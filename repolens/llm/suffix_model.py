@@ -22,6 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ DEPTH = 5
 LEAST_COUNT = 8
 DIVERGENCE = 0.5
 FOLDS, HELD_OUT = 7, 2
-CHUNK = 1 << 23
+CHUNK = 12 << 20
 SLICE = 1 << 21
 FACTOR = 0x9E3779B97F4A7C15
 # A key is a window of DEPTH + 1 bytes, the last one lowest, or a word's hash with this bit set.
@@ -69,7 +70,7 @@ def text_chunks(texts: DataFrame) -> DataFrame:
             rows, doc_ids, parts = zip(*found, strict=True)
             return pa.RecordBatch.from_pydict(
                 {"chunk": [first + number], "rows": [rows], "doc_ids": [doc_ids], "sizes": [[*map(len, parts)]],
-                 "data": [pa.compress(b"".join(parts), "zstd", asbytes=True)]}, pa.schema([("chunk", pa.int64()), *((c, pa.list_(pa.int64())) for c in (
+                 "data": [zstandard.compress(b"".join(parts))]}, pa.schema([("chunk", pa.int64()), *((c, pa.list_(pa.int64())) for c in (
                      "rows", "doc_ids", "sizes")), ("data", pa.binary())]))
 
         first, number, size, found = TaskContext.get().partitionId() << 40, 0, 0, []
@@ -90,7 +91,7 @@ def text_chunks(texts: DataFrame) -> DataFrame:
 def chunk_keys(sizes: np.ndarray, compressed: bytes) -> Iterator[tuple[slice, list[tuple[np.ndarray, np.ndarray]]]]:
     """A few parts of a chunk at a time: which ones, then their keys of bytes and their keys of words, each
     with the number of keys in each part."""
-    data = np.frombuffer(pa.decompress(compressed, int(sizes.sum()), "zstd", asbytes=True), np.uint8)
+    data = np.frombuffer(zstandard.decompress(compressed), np.uint8)
     ends = np.cumsum(sizes)
     cuts = [0, *(np.flatnonzero(np.diff(ends // SLICE)) + 1), len(sizes)]
     for a, b in zip(cuts[:-1], cuts[1:], strict=True):
@@ -127,12 +128,12 @@ def summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray
 
 
 def packed(values: np.ndarray) -> bytes:
-    """8-byte values with all first bytes first, then all second ones: like bytes together compress well."""
-    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """8-byte values, compressed with all first bytes first, then all second ones, as like bytes are close then."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes())
 
 
 def unpacked(data: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T).view(kind).ravel()
 
 
 def _ask(buckets: int) -> Callable:
