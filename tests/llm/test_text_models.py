@@ -8,10 +8,12 @@ import random
 import re
 import zlib
 from collections import Counter
+from functools import cache
 from itertools import combinations
 
 import numpy as np
 import pytest
+import zstandard
 from tokenizers import Tokenizer
 
 from repolens.llm import decontamination, ngram_join, packing, quality, suffix_model, warc
@@ -210,6 +212,50 @@ def test_scores_depend_on_the_order_of_words(spark):
     assert got[ids[0]].score > got[ids[1]].score + 10
 
 
+def test_scores_match_a_tree_grown_in_python(spark):
+    rows = [(i, " ".join(prose(i % 25, 60))) for i in range(40)] + [(50, None), (51, "\x00 É\t\nB"), (51, ""), (None, "ba")]
+    depth = suffix_model.DEPTH
+    after = {}
+    for i, text in rows:
+        line = bytes(depth) + suffix_model.plain_line(text or "")
+        for at in range(depth, len(line) if not suffix_model.is_held_out(i) else 0):
+            for d in range(depth + 1):
+                after.setdefault(line[at - d:at], Counter())[line[at]] += 1
+
+    @cache
+    def chance(context, byte):
+        n = after.get(context, Counter())
+        if not context:
+            return (n[byte] + 1) / (n.total() + 256)
+        gain = sum(k * math.log(k / n.total() / chance(context[1:], b)) for b, k in n.items())
+        if n.total() < suffix_model.LEAST_COUNT or gain < suffix_model.DIVERGENCE * len(n):
+            return chance(context[1:], byte)
+        return (n[byte] + len(n) * chance(context[1:], byte)) / (n.total() + len(n))
+
+    want = []
+    for i, text in rows:
+        line = bytes(depth) + suffix_model.plain_line(text or "")
+        want.append((i or -1, sum(math.log10(chance(line[at - depth:at], line[at])) for at in range(depth, len(line)))))
+    got = sorted((r.doc_id or -1, r.score) for r in suffix_model.score_documents(table(spark, rows)).collect())
+    assert [i for i, _ in got] == sorted(i for i, _ in want)
+    # Some rows repeat an id, so compare in the order of id and score.
+    assert [x for _, x in got] == pytest.approx([x for _, x in sorted(want)], rel=1e-5)
+
+
+def test_long_texts_in_parts_have_the_keys_of_the_whole(monkeypatch):
+    line = suffix_model.plain_line(" ".join(prose(3, 500)) + " " + "x" * 300 + " end")
+
+    def keys():
+        parts = [*suffix_model.line_parts(line)]
+        found = suffix_model.chunk_keys(np.array([*map(len, parts)]), zstandard.compress(b"".join(parts)))
+        return len(parts), [np.concatenate(kind).tolist() for kind in zip(*([k for k, _ in kinds] for _, kinds in found))]
+
+    whole = keys()
+    monkeypatch.setattr(suffix_model, "SLICE", 100)
+    cut = keys()
+    assert whole[0] == 1 and cut[0] > 10 and whole[1] == cut[1]
+
+
 def test_base_scores_match_plain_counts_and_contexts_help(spark, odd, monkeypatch):
     docs = read_table(spark, odd, "documents").select("doc_id", "text")
     words = {r.doc_id: [*re.findall(r"[^ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), r.text or "")), None] for r in docs.collect()}
