@@ -2,8 +2,8 @@
 
 The history is a Parquet table partitioned by ``meta_snapshot_month``, with numbered versions.  Three
 load rules are offered: append-only (a key's incoming winner is appended when it beats the stored
-one), the high-water mark (only rows newer than everything stored), and a keyed merge that rewrites
-the touched months.  Reads keep the newest fetch per ``(meta_snapshot_month, meta_owner, meta_repo)``
+one), the high-water mark (only rows newer than everything stored), and a keyed merge after which the
+touched months hold one row per key.  Reads keep the newest fetch per ``(meta_snapshot_month, meta_owner, meta_repo)``
 (ties by the greater source path), so every rule reads back one row per key.
 
 "Newest per key" is a ``row_number() == 1`` window.  Spark plans it with a partial
@@ -27,6 +27,8 @@ from repolens.sources import files
 from repolens.sources.versions import VersionLog
 
 MONTH = "meta_snapshot_month"
+# A merge adds a folder to each month it touches.  It rewrites a month that has this many, so that reads stay fast.
+MERGED_FOLDERS = 16
 
 
 def newest_first() -> list:
@@ -86,11 +88,28 @@ def _default_for(dtype) -> F.Column:
     return F.lit(None).cast(dtype)
 
 
+def _with_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """``rows`` with fetch time and source path of their key's newest stored row (null without one), and
+    whether they beat it: a greater fetch time, or an equal one with a greater source path."""
+    best = history_rows(stored).select(*S.HISTORY_KEY, F.col("meta_fetched_at").alias("_s_ts"),
+                                       F.col(S.SOURCE_PATH).alias("_s_path"))
+    ts, path = F.col("meta_fetched_at"), F.col(S.SOURCE_PATH)
+    wins = (F.col("_s_ts").isNull() | (ts > F.col("_s_ts"))
+            | ((ts == F.col("_s_ts")) & (path > F.col("_s_path"))))
+    return rows.join(best, S.HISTORY_KEY, "left").withColumn("_wins", wins)
+
+
+def _winners(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The rows of ``batch`` that beat their key's newest stored row."""
+    return batch if stored is None else _with_stored(batch, stored).where("_wins").select(*batch.columns)
+
+
 class HistoryTable:
     """The stored history at ``path``, as numbered versions.
 
     Each write adds a folder ``load=<id>`` of Parquet files by month and never changes it.  A version lists the
-    folders of each month.  It is published as one small file that readers follow, so a write that stops half-way
+    folders of each month, and how many of them merged loads have left with one row per key: among those, only a key's
+    newest row counts.  It is published as one small file that readers follow, so a write that stops half-way
     changes nothing, and earlier versions can still be read.  Several writers can work at a time: one that rewrites
     months starts again if another has changed them in the meantime.
     """
@@ -108,15 +127,21 @@ class HistoryTable:
     def _content(self, version: int | None = None) -> dict:
         """The folders of each month and the added columns of a version (the newest by default)."""
         version = self.version() if version is None else version
-        return self.versions.read(version) if version else {"months": {}, "added": {}}
+        return {"months": {}, "added": {}, "merged": {}} | (self.versions.read(version) if version else {})
 
     def stored(self, version: int | None = None) -> DataFrame | None:
         """All stored rows of a version (the newest by default), or None without any.
 
         Columns added by later loads read as their type's default (0, '', false, empty list) in
-        older rows.
+        older rows.  Rows that a merge has replaced are left out.
         """
-        return self._rows_of(self._content(version))
+        content = self._content(version)
+        months, merged = content["months"], content["merged"]
+        one_per_key = self._rows_of(content | {"months": {m: months[m][:n] for m, n in merged.items()}})
+        others = self._rows_of(content | {"months": {m: of_month[merged.get(m, 0):] for m, of_month in months.items()}})
+        if one_per_key is None:
+            return others
+        return history_rows(one_per_key) if others is None else history_rows(one_per_key).unionByName(others)
 
     def _rows_of(self, content: dict, months: list[str] | None = None) -> DataFrame | None:
         folders = [f"{self.path}/{folder}/{MONTH}={month}" for month, of_month in content["months"].items()
@@ -134,7 +159,7 @@ class HistoryTable:
 
     def read(self, lineage: bool = False, version: int | None = None) -> DataFrame:
         """Newest row per key, none before the first load; ``lineage`` keeps ``source_path``."""
-        df = self.stored(version)
+        df = self._rows_of(self._content(version))
         if df is None:
             schema = T.StructType([*S.HISTORY_SCHEMA.fields, T.StructField(S.SOURCE_PATH, T.StringType())])
             df = self.spark.createDataFrame([], schema)
@@ -151,16 +176,18 @@ class HistoryTable:
     def changes(self, version: int) -> tuple[int, int]:
         """Keys that a version has and the one before lacks, and keys whose row comes from another file."""
         before, after = self._content(version - 1), self._content(version)
-        months = [m for m, folders in after["months"].items() if before["months"].get(m) != folders]
-        new, old = self._rows_of(after, months), self._rows_of(before, months)
+        # Rows in folders that both versions have are the same in both.
+        written = {m: [f for f in folders if f not in before["months"].get(m, [])] for m, folders in after["months"].items()}
+        new = self._rows_of(after | {"months": written})
         if new is None:
             return 0, 0
         new = history_rows(new.select(*S.HISTORY_KEY, "meta_fetched_at", S.SOURCE_PATH))
+        old = self._rows_of(before, [m for m, folders in written.items() if folders])
         if old is None:
             return new.count(), 0
-        old = history_rows(old.select(*S.HISTORY_KEY, "meta_fetched_at", S.SOURCE_PATH))
-        both = new.join(old.select(*S.HISTORY_KEY, F.col(S.SOURCE_PATH).alias("_old")), S.HISTORY_KEY, "left")
-        row = both.agg(F.count_if(F.col("_old").isNull()), F.count_if(F.col("_old") != F.col(S.SOURCE_PATH))).first()
+        row = _with_stored(new, old).agg(
+            F.count_if(F.col("_s_ts").isNull()),
+            F.count_if(F.col("_wins") & (F.col("_s_path") != F.col(S.SOURCE_PATH)))).first()
         return row[0], row[1]
 
     # -- load log -----------------------------------------------------------------------------
@@ -209,21 +236,29 @@ class HistoryTable:
             if self.versions.publish(version + 1, content):
                 return
 
-    def _replace(self, rows_from: Callable[[dict], DataFrame | None], months: list[str] | None = None) -> None:
-        """Publish a version in which ``rows_from(newest version)`` stands in place of some months (all by
-        default).  Starts again from the newest version when these have changed meanwhile."""
+    def _resolve(self, rows_from: Callable[[dict, list[str]], DataFrame | None], months: list[str] | None = None,
+                 rewritten: Callable[[dict, str], bool] = lambda base, month: True) -> None:
+        """Publish a version in which some months (all by default) hold one row per key.
+
+        ``rows_from(newest version, rewritten months)`` stands in place of the months that are ``rewritten`` and
+        is added to the others.  Starts again from the newest version when the former have changed meanwhile.
+        """
         while True:
             base = self._content()
-            rows = rows_from(base)
+            resolved = list(base["months"]) if months is None else months
+            replaced = [m for m in resolved if rewritten(base, m)]
+            rows = rows_from(base, replaced)
             new = self._write(rows, f"load={uuid.uuid4().hex}") if rows is not None else {"months": {}, "added": {}}
-            replaced = base["months"] if months is None else months
             while True:
                 version = self.version()
                 content = self._content(version)
                 if any(content["months"].get(m) != base["months"].get(m) for m in replaced):
                     break
-                content["months"] |= new["months"]
+                for month, folders in new["months"].items():
+                    kept = [] if month in replaced else content["months"].get(month, [])
+                    content["months"][month] = kept + folders
                 content["added"] |= new["added"]
+                content["merged"] |= {m: len(content["months"][m]) for m in resolved if m in content["months"]}
                 if self.versions.publish(version + 1, content):
                     return
 
@@ -252,33 +287,23 @@ class HistoryTable:
             self._append(history_rows(staged))
             return
         with self._batch(staged) as (batch, months):
-            stored = self._rows_of(self._content(), months)
-            if stored is not None:
-                best = history_rows(stored).select(*S.HISTORY_KEY, F.col("meta_fetched_at").alias("_s_ts"),
-                                                   F.col(S.SOURCE_PATH).alias("_s_path"))
-                ts, path = F.col("meta_fetched_at"), F.col(S.SOURCE_PATH)
-                wins = (F.col("_s_ts").isNull() | (ts > F.col("_s_ts"))
-                        | ((ts == F.col("_s_ts")) & (path > F.col("_s_path"))))
-                batch = batch.join(best, S.HISTORY_KEY, "left").where(wins).drop("_s_ts", "_s_path")
-            self._append(batch)
+            self._append(_winners(batch, self._rows_of(self._content(), months)))
 
     def merge(self, staged: DataFrame) -> None:
-        """Keyed merge: the months touched by the batch are rewritten with one row per key, the
-        newest of stored and incoming rows.
+        """Keyed merge: the months touched by the batch then hold one row per key, the newest of
+        stored and incoming rows.
 
-        Replaying a batch, or merging batches in another order, gives the same table.
+        Only the incoming rows that replace a stored one or have a new key are written, so a few late files
+        don't rewrite the months that they belong to.  Replaying a batch, or merging batches in another order,
+        gives the same table.
         """
         with self._batch(staged) as (batch, months):
-            def merged(base: dict) -> DataFrame:
-                stored = self._rows_of(base, months)
-                if stored is None:
-                    return batch
-                both = stored.unionByName(batch, allowMissingColumns=True)
-                extras = [f for f in both.schema if f.name not in S.HISTORY_COLUMNS and f.name != S.SOURCE_PATH]
-                return history_rows(both.withColumns(
-                    {f.name: F.coalesce(F.col(f.name), _default_for(f.dataType)) for f in extras}))
+            def merged(base: dict, crowded: list[str]) -> DataFrame:
+                rows = _winners(batch, self._rows_of(base, months))
+                stored = self._rows_of(base, crowded)
+                return rows if stored is None else history_rows(stored.unionByName(rows, allowMissingColumns=True))
 
-            self._replace(merged, months)
+            self._resolve(merged, months, lambda base, m: len(base["months"].get(m, [])) >= MERGED_FOLDERS)
 
     def compact(self, months: list[str] | None = None) -> None:
         """Rewrite months (``'YYYY-MM-01'``, all by default) to one row per key.
@@ -286,11 +311,11 @@ class HistoryTable:
         Append-only loads keep superseded rows; compaction drops them without changing what
         the table reads as.
         """
-        def compacted(base: dict) -> DataFrame | None:
-            rows = self._rows_of(base, months)
+        def compacted(base: dict, rewritten: list[str]) -> DataFrame | None:
+            rows = self._rows_of(base, rewritten)
             return None if rows is None else history_rows(rows)
 
-        self._replace(compacted, months)
+        self._resolve(compacted, months)
 
     @contextmanager
     def _batch(self, staged: DataFrame) -> Iterator[tuple[DataFrame, list[str]]]:
@@ -301,10 +326,11 @@ class HistoryTable:
         """
         folder = f"{self.path}/_batches/{uuid.uuid4().hex}"
         rows = history_rows(staged.drop("landed_at"))
-        rows.write.partitionBy(MONTH).parquet(folder)
-        months = files.partitions(self.spark, folder, MONTH)
+        # Not by month: each task would write a small file for every month.
+        rows.write.parquet(folder)
+        batch = self.spark.read.schema(rows.schema).parquet(folder)
         try:
-            yield self.spark.read.schema(rows.schema).parquet(folder).select(*rows.columns), months
+            yield batch, sorted(m for (m,) in batch.select(F.col(MONTH).cast("string")).distinct().collect())
         finally:
             files.delete_own(self.spark, folder)
 

@@ -97,3 +97,38 @@ def test_compacting_again_removes_nothing(spark, odd):
     files = table.stored().count()
     table.compact()
     assert table.stored().count() == files
+
+
+def written(table, version):
+    """Rows in the files that a version has added."""
+    before, after = (
+        {f"{table.path}/{folder}" for of_month in table.versions.read(v)["months"].values() for folder in of_month}
+        if v else set() for v in (version - 1, version))
+    return sum(table.spark.read.parquet(folder).count() for folder in after - before)
+
+
+def test_a_merge_writes_only_what_it_changes(spark):
+    table = HistoryTable(spark, new_work_dir(spark, "t-few") + "/h")
+    table.merge(staged(spark, *[(f"r{i}", 5) for i in range(9)]))
+    # One row is replaced, one is new, and one is older than the stored one.
+    table.merge(staged(spark, ("r0", 6), ("r1", 4), ("x", 1)))
+    assert written(table, 1) == 9 and written(table, 2) == 2
+    assert table.changes(1) == (9, 0) and table.changes(2) == (1, 1)
+    want = sorted([("r0", 6), ("x", 1), *[(f"r{i}", 5) for i in range(1, 9)]])
+    assert stars(table) == want and table.stored().count() == 10
+    # Rows appended later are stored beside the merged ones until the next merge.
+    table.append_rows(staged(spark, ("r0", 7), ("r1", 3)))
+    assert table.stored().count() == 12 and table.changes(3) == (0, 1)
+    table.merge(staged(spark, ("x", 1)))
+    assert table.stored().count() == 10 and table.changes(4) == (0, 0)
+
+
+def test_merges_rewrite_a_month_of_many_folders(spark, monkeypatch):
+    monkeypatch.setattr("repolens.operators.history.MERGED_FOLDERS", 2)
+    table = HistoryTable(spark, new_work_dir(spark, "t-many") + "/h")
+    for day in range(1, 6):
+        table.merge(staged(spark, ("a", day), (f"b{day}", day)))
+        assert table.changes(day) == (1 + (day == 1), int(day > 1))
+        assert stars(table) == [("a", day), *[(f"b{d}", d) for d in range(1, day + 1)]]
+        assert len(table.versions.read(day)["months"]["2026-03-01"]) <= 2
+    assert stars(table, 2) == [("a", 2), ("b1", 1), ("b2", 2)]
